@@ -7,20 +7,20 @@ order time after its midnight is in the future.
 
 from __future__ import annotations
 
-import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from supplystar.jobs.warehouse import core_tables, mart_tables, raw_export, typed_staging
+from supplystar.jobs import pipeline
+from supplystar.jobs.common import AS_OF, HISTORY_TABLE, rules
+from supplystar.jobs.warehouse import raw_export, typed_staging
 from supplystar.plans.staging import RETYPED, STAGING_COLUMNS
-from supplystar.quality import suites
+from supplystar.operators.ordering import scratch_folder
+from supplystar.quality import details, history, suites
 from supplystar.quality.checks import Check, check_columns, column_types, evaluate
 from supplystar.sources.tables import read_table
 
-AS_OF = dt.date(2025, 1, 1)
-RULES_TABLE = "expectation_rules"
 STAGING_SUITE = "staging_suite"
 
 # The time layout a raw order time must match to count as ISO text.
@@ -35,11 +35,6 @@ STAGING_RELATIONSHIPS = [
 ]
 
 
-def rules(spark: SparkSession, folder: str, check_type: str | None = None) -> DataFrame:
-    r = read_table(spark, folder, RULES_TABLE)
-    return r if check_type is None else r.where(F.col("check_type") == check_type)
-
-
 def _staging_checks(spark: SparkSession, folder: str, checks: list[Check]) -> DataFrame:
     return check_columns(evaluate(typed_staging(spark, folder), checks, STAGING_SUITE, "order_lines"))
 
@@ -119,15 +114,18 @@ def validate_staging(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_core_keys(spark: SparkSession, folder: str) -> DataFrame:
-    return suites.validate_core_keys(core_tables(spark, folder))
+    """The 35 key checks over the built core tables."""
+    return suites.validate_core_keys(pipeline.core_of(pipeline.layers(spark, folder)))
 
 
 def validate_mart_keys(spark: SparkSession, folder: str) -> DataFrame:
-    return suites.validate_mart_keys(mart_tables(spark, folder))
+    """The 25 key checks over the built mart tables."""
+    return suites.validate_mart_keys(pipeline.mart_of(pipeline.layers(spark, folder)))
 
 
 def validate_mart_values(spark: SparkSession, folder: str) -> DataFrame:
-    return suites.validate_mart_values(mart_tables(spark, folder), AS_OF)
+    """The 52 corrected value checks over the built mart tables."""
+    return suites.validate_mart_values(pipeline.mart_of(pipeline.layers(spark, folder)), AS_OF)
 
 
 def run_checkpoint(spark: SparkSession, folder: str) -> DataFrame:
@@ -147,3 +145,32 @@ def run_checkpoint(spark: SparkSession, folder: str) -> DataFrame:
     per_suite = suites.gate_verdict(results)
     overall = suites.gate_verdict(results.withColumn("suite", F.lit("ALL")))
     return per_suite.unionByName(overall)
+
+
+def violation_details(spark: SparkSession, folder: str) -> DataFrame:
+    """For each failed staging rule, its twenty commonest offending values."""
+    checks = suites.rules_to_checks(rules(spark, folder), AS_OF)
+    return details.violation_details(typed_staging(spark, folder), checks)
+
+
+def quality_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Checks run, passed, failed and errored per stored run and table."""
+    return history.quality_summary(read_table(spark, folder, HISTORY_TABLE))
+
+
+def check_failure_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Per check over all stored runs: failures, last failure and current streak."""
+    return history.check_failure_history(read_table(spark, folder, HISTORY_TABLE))
+
+
+def store_check_results(spark: SparkSession, folder: str) -> DataFrame:
+    """Append the stored history into a fresh results store twice and read it back.
+
+    The second append is a retry of the first; the store holds each distinct
+    result once.
+    """
+    store = scratch_folder(spark, "check-results")
+    results = read_table(spark, folder, HISTORY_TABLE)
+    history.store_results(results, store)
+    history.store_results(results, store)
+    return history.read_store(spark, store)

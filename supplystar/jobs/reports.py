@@ -1,15 +1,32 @@
-"""Report jobs over the warehouse layers, built from the raw export in the
-input folder (typed, modelled, then reported on in one Spark plan)."""
+"""Report jobs over the warehouse layers.
+
+The layers are built from the raw export in the input folder and published
+once per session (see :func:`supplystar.jobs.pipeline.layers`); reports read
+the published tables.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from supplystar.jobs.quality import AS_OF
-from supplystar.jobs.warehouse import core_tables, mart_tables, raw_export, typed_staging
+from supplystar.jobs import pipeline
+from supplystar.jobs.common import AS_OF
+from supplystar.jobs.warehouse import raw_export
 from supplystar.plans import reports
 
 
+def core_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    return pipeline.core_of(pipeline.layers(spark, folder))
+
+
+def mart_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    return pipeline.mart_of(pipeline.layers(spark, folder))
+
+
+def typed_staging(spark: SparkSession, folder: str) -> DataFrame:
+    return pipeline.layers(spark, folder)[pipeline.pipeline.STAGING_TABLE]
+
+
 def sales_by_market_month(spark: SparkSession, folder: str) -> DataFrame:
     m = mart_tables(spark, folder)
     return reports.sales_by_market_month(m["fct_sales_items"], m["dim_location"], m["dim_date"])
