@@ -23,3 +23,15 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read input table ``name`` from ``folder``."""
     return spark.read.parquet(table_path(folder, name))
+
+
+def stream_source(folder: str, name: str) -> tuple[str, str | None]:
+    """(folder to watch, file-name pattern) for reading table ``name`` as a stream.
+
+    A table stored as one ``name.parquet`` file is watched as that file name
+    inside ``folder``; a table stored as a folder is watched whole.
+    """
+    path = table_path(folder, name)
+    if path.endswith(".parquet") and ("://" in folder or os.path.isfile(path)):
+        return folder, os.path.basename(path)
+    return path, None

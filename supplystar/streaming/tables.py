@@ -1,0 +1,86 @@
+"""Upsert sinks for streams: copy-on-write rewrites of the partitions a batch touches.
+
+A stream's micro-batch carries new or changed rows. :func:`upsert_partitions`
+reads the table's partitions those rows fall into, merges them with the
+batch by a caller-given rule, stages the merged rows, and replaces exactly
+those partitions (dynamic partition overwrite). Merges are idempotent, so a
+batch replayed after a failure yields the same table; partitions the batch
+does not touch are never rewritten.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from supplystar.operators.ordering import scratch_folder
+
+
+def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A partitioned Parquet table with a declared schema; empty if absent."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def upsert_partitions(
+    rows: DataFrame,
+    path: str,
+    schema: T.StructType,
+    partition_col: str,
+    merge: Callable[[DataFrame, DataFrame], DataFrame],
+) -> None:
+    """Merge ``rows`` into the partitions of table ``path`` that they touch.
+
+    ``merge(existing, incoming)`` returns the new content of the touched
+    partitions; both inputs and the output follow ``schema``.
+    """
+    spark = rows.sparkSession
+    columns = [f.name for f in schema.fields]
+    incoming = rows.select(*columns)
+    touched = incoming.select(partition_col).distinct()
+    existing = read_partitioned(spark, path, schema).select(*columns).join(touched, partition_col, "left_semi")
+    merged = merge(existing, incoming).select(*columns)
+    staged_path = scratch_folder(spark, "upsert")
+    merged.write.mode("overwrite").parquet(staged_path)
+    staged = spark.read.schema(schema).parquet(staged_path).select(*columns)
+    (
+        staged.repartition(partition_col)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(partition_col)
+        .parquet(path)
+    )
+
+
+def first_per_key(keys: list[str], order: list[str]) -> Callable[[DataFrame, DataFrame], DataFrame]:
+    """Merge rule: union, then keep per key the row smallest under ``order``."""
+
+    def merge(existing: DataFrame, incoming: DataFrame) -> DataFrame:
+        both = existing.unionByName(incoming)
+        first = F.min_by(F.struct(*[F.col(c) for c in both.columns]), F.struct(*[F.col(c) for c in order]))
+        return both.groupBy(*keys).agg(first.alias("__row")).select("__row.*")
+
+    return merge
+
+
+def replace_keys(keys: list[str]) -> Callable[[DataFrame, DataFrame], DataFrame]:
+    """Merge rule: incoming rows replace existing rows with the same key."""
+
+    def merge(existing: DataFrame, incoming: DataFrame) -> DataFrame:
+        kept = existing.join(incoming.select(*keys), keys, "left_anti")
+        return kept.unionByName(incoming)
+
+    return merge
+
+
+def with_bucket(df: DataFrame, key: str, buckets: int, name: str = "bucket") -> DataFrame:
+    """Add a hash bucket of ``key``, the partition column of keyed state tables."""
+    return df.withColumn(name, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
