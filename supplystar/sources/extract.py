@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from supplystar.functions import casts
+from supplystar.operators.ordering import checkpoint_folder
 from supplystar.plans.staging import STAGING_SCHEMA
 
 # Unquoted field texts that mean NULL.
@@ -148,38 +149,63 @@ def parse_extract(lines: DataFrame, schema: T.StructType = STAGING_SCHEMA) -> tu
 
     Typed rows carry the staging columns plus ``source_file`` and
     ``source_line``; quarantine rows carry file, first line, reason and the
-    record text.
+    record text. The assembled records and the verdicts are checkpointed, so
+    each is computed once although two outputs read them.
     """
-    records = assemble_records(lines).withColumn("__fields", split_fields(F.col("record")))
+    checkpoint_folder(lines.sparkSession)
+    # records feed both the headers and the bodies: freeze them once
+    records = assemble_records(lines).withColumn("__fields", split_fields(F.col("record"))).checkpoint(eager=True)
     headers = records.where(F.col("source_line") == 1).select(
         F.col("source_file").alias("__hfile"), _header_names(F.col("record")).alias("__header")
     )
     body = records.where(F.col("source_line") > 1).join(headers, F.col("source_file") == F.col("__hfile"), "left")
     fits = F.size("__fields") == F.size("__header")
-    mapped = body.withColumn(
-        "__values", F.when(fits, F.map_from_arrays(F.col("__header"), F.col("__fields")))
-    )
-    raw_cols = {f.name: F.element_at(F.col("__values"), F.lit(f.name)) for f in schema.fields}
-    typed = {f.name: _convert(raw_cols[f.name], f.dataType) for f in schema.fields}
-    missing = [F.when(~F.array_contains(F.col("__header"), F.lit(f.name)), F.lit(f.name)) for f in schema.fields]
-    failed = [
-        F.when(raw_cols[f.name].isNotNull() & typed[f.name].isNull(), F.lit(f.name)) for f in schema.fields
-    ]
-    reason = (
-        F.when(F.col("__header").isNull(), F.lit("no header"))
-        .when(~fits, F.concat(F.lit("expected "), F.size("__header").cast("string"), F.lit(" fields, found "), F.size("__fields").cast("string")))
-        .when(F.size(F.array_compact(F.array(*missing))) > 0, F.concat(F.lit("missing column: "), F.array_join(F.array_compact(F.array(*missing)), ",")))
-        .when(F.size(F.array_compact(F.array(*failed))) > 0, F.concat(F.lit("bad value: "), F.array_join(F.array_compact(F.array(*failed)), ",")))
-    )
-    checked = mapped.select(
+    # raw texts by name, then converted values, each carried as one struct
+    # column so the plan stays narrow; every value is looked up and converted
+    # once per record
+    by_name = F.map_from_arrays(F.col("__header"), F.col("__fields"))
+    raw = body.select(
         "source_file",
         "source_line",
         "record",
-        reason.alias("reason"),
-        *[typed[f.name].alias(f.name) for f in schema.fields],
+        "__header",
+        fits.alias("__fits"),
+        F.size("__header").alias("__n_header"),
+        F.size("__fields").alias("__n_fields"),
+        F.when(fits, F.struct(*[F.element_at(by_name, F.lit(f.name)).alias(f.name) for f in schema.fields])).alias(
+            "__raw"
+        ),
     )
+    typed = raw.select(
+        "*",
+        F.struct(*[_convert(F.col(f"__raw.{f.name}"), f.dataType).alias(f.name) for f in schema.fields]).alias("__t"),
+    )
+    missing = F.array_compact(
+        F.array(*[F.when(~F.array_contains(F.col("__header"), F.lit(f.name)), F.lit(f.name)) for f in schema.fields])
+    )
+    failed = F.array_compact(
+        F.array(
+            *[
+                F.when(F.col(f"__raw.{f.name}").isNotNull() & F.col(f"__t.{f.name}").isNull(), F.lit(f.name))
+                for f in schema.fields
+            ]
+        )
+    )
+    reason = (
+        F.when(F.col("__header").isNull(), F.lit("no header"))
+        .when(
+            ~F.col("__fits"),
+            F.format_string("expected %d fields, found %d", F.col("__n_header"), F.col("__n_fields")),
+        )
+        .when(F.size(missing) > 0, F.concat(F.lit("missing column: "), F.array_join(missing, ",")))
+        .when(F.size(failed) > 0, F.concat(F.lit("bad value: "), F.array_join(failed, ",")))
+    )
+    checked = typed.select("source_file", "source_line", "record", reason.alias("reason"), "__t")
+    checked = checked.checkpoint(eager=True)
     good = checked.where(F.col("reason").isNull()).select(
-        *[f.name for f in schema.fields], "source_file", F.col("source_line").cast("bigint")
+        *[F.col(f"__t.{f.name}").alias(f.name) for f in schema.fields],
+        "source_file",
+        F.col("source_line").cast("bigint"),
     )
     bad = checked.where(F.col("reason").isNotNull()).select(
         "source_file", F.col("source_line").cast("bigint"), "reason", "record"
