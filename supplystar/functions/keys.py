@@ -57,7 +57,7 @@ def _double_text_final(s: Column, sci: Column, sign: Column, lead: Column, frac:
         F.when(nfrac > 0, F.concat(F.lit("."), frac)).otherwise(F.lit("")),
         F.lit("e"),
         F.when(e < 0, F.lit("-")).otherwise(F.lit("+")),
-        F.lpad(F.abs(e).cast("string"), 2, "0"),
+        F.when(F.abs(e) < 10, F.concat(F.lit("0"), F.abs(e).cast("string"))).otherwise(F.abs(e).cast("string")),
     )
     small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -e - 1), lead, frac)
     large = F.when(nfrac <= e, F.concat(sign, lead, frac, F.repeat(F.lit("0"), e - nfrac))).otherwise(
@@ -74,7 +74,8 @@ def double_text(x: Column) -> Column:
     exponent is below -4 or at least 15 use an exponent of at least two
     digits (1e-05, 1e+15), the rest is positional (0.0005, 46.51742911855216).
     NaN and infinities keep Spark's spelling. Spark's own double-to-text cast
-    supplies the shortest digits; this only re-lays them out.
+    supplies the shortest digits; this only re-lays them out. (For subnormal
+    magnitudes below 2.2e-308 the JVM may print one digit more than needed.)
 
     For many columns at once prefer :func:`with_double_texts`, which stages
     the work in projections and keeps generated code small.

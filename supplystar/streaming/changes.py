@@ -6,11 +6,13 @@ restarted query neither loses nor repeats input. Sinks are idempotent
 per micro-batch:
 
 * the change store keeps each change once (its earliest-arrived copy),
-  partitioned by commit day; a batch rewrites only the days it touches;
+  partitioned by a hash bucket of the change id, so every copy of a change
+  meets the others in one partition; a batch rewrites only the buckets it
+  touches;
 * the item state comes from Spark's state store (deduplicate by change id,
   then per item the change count and the change with the greatest lsn) and
   is upserted into a table partitioned by a hash bucket of the item id;
-* hourly counts are recomputed for the commit days a batch touched, from the
+* hourly counts are recomputed for the commit hours a batch touched, from the
   change store, so late changes update their hour's counts.
 
 Effects follow lsn order, not arrival order, so the results do not depend on
@@ -24,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from supplystar.operators.ordering import checkpoint_folder
 from supplystar.streaming.tables import first_per_key, read_partitioned, replace_keys, upsert_partitions, with_bucket
 
 AFTER_SCHEMA = T.StructType(
@@ -49,7 +52,8 @@ CHANGE_SCHEMA = T.StructType(
         T.StructField("after", AFTER_SCHEMA),
     ]
 )
-STORE_SCHEMA = T.StructType([*CHANGE_SCHEMA.fields, T.StructField("commit_day", T.StringType())])
+STORE_SCHEMA = T.StructType([*CHANGE_SCHEMA.fields, T.StructField("bucket", T.IntegerType())])
+STORE_BUCKETS = 64
 
 HOURLY_SCHEMA = T.StructType(
     [
@@ -101,7 +105,7 @@ def _first_copies(batch: DataFrame) -> DataFrame:
 
 def hourly_counts(changes: DataFrame) -> DataFrame:
     """Distinct changes and items per commit hour and operation."""
-    return changes.groupBy(F.date_trunc("hour", F.col("commit_ts")).cast("timestamp_ntz").alias("window_start"), "op").agg(
+    return changes.groupBy(_hour().alias("window_start"), "op").agg(
         F.count(F.lit(1)).alias("changes"), F.countDistinct("order_item_id").alias("items")
     )
 
@@ -122,20 +126,35 @@ def start_change_store(
     """Keep every change once in ``store`` (and hourly counts in ``hourly``)."""
 
     def sink(batch: DataFrame, epoch_id: int) -> None:
-        firsts = _first_copies(batch).withColumn("commit_day", _commit_day())
-        upsert_partitions(firsts, store, STORE_SCHEMA, "commit_day", first_per_key(["change_id"], ["arrival_ts"]))
+        spark = batch.sparkSession
+        firsts = with_bucket(_first_copies(batch), "change_id", STORE_BUCKETS)
         if hourly is not None:
-            spark = batch.sparkSession
-            days = firsts.select("commit_day").distinct()
-            changes = read_partitioned(spark, store, STORE_SCHEMA).join(days, "commit_day", "left_semi")
-            counts = hourly_counts(changes).withColumn("commit_day", _commit_day("window_start"))
-            upsert_partitions(counts, hourly, HOURLY_SCHEMA, "commit_day", lambda existing, incoming: incoming)
+            # hours of this batch's changes and of the copies they may replace
+            stored = read_partitioned(spark, store, STORE_SCHEMA).join(
+                firsts.select("change_id", "bucket"), ["change_id", "bucket"], "left_semi"
+            )
+            hours = (
+                firsts.select(_hour().alias("window_start"))
+                .unionByName(stored.select(_hour().alias("window_start")))
+                .distinct()
+                .checkpoint(eager=True)
+            )
+        upsert_partitions(firsts, store, STORE_SCHEMA, "bucket", first_per_key(["change_id"], ["arrival_ts"]))
+        if hourly is not None:
+            changes = read_partitioned(spark, store, STORE_SCHEMA).where(F.col("commit_ts").isNotNull())
+            touched = changes.join(hours.withColumnRenamed("window_start", "__h"), _hour() == F.col("__h"), "left_semi")
+            counts = hourly_counts(touched).withColumn("commit_day", _commit_day("window_start"))
+            upsert_partitions(counts, hourly, HOURLY_SCHEMA, "commit_day", replace_keys(["window_start", "op"], hours))
 
     writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
+def _hour() -> F.Column:
+    return F.date_trunc("hour", F.col("commit_ts")).cast("timestamp_ntz")
+
+
 def start_item_state(stream: DataFrame, state: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Keep the current state of every changed item in ``state``.
 

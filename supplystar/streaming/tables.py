@@ -71,11 +71,17 @@ def first_per_key(keys: list[str], order: list[str]) -> Callable[[DataFrame, Dat
     return merge
 
 
-def replace_keys(keys: list[str]) -> Callable[[DataFrame, DataFrame], DataFrame]:
-    """Merge rule: incoming rows replace existing rows with the same key."""
+def replace_keys(keys: list[str], scope: DataFrame | None = None) -> Callable[[DataFrame, DataFrame], DataFrame]:
+    """Merge rule: incoming rows replace existing rows with the same key.
+
+    With ``scope`` (rows of key values), every existing row whose key is in
+    the scope is dropped, whether or not an incoming row replaces it.
+    """
 
     def merge(existing: DataFrame, incoming: DataFrame) -> DataFrame:
         kept = existing.join(incoming.select(*keys), keys, "left_anti")
+        if scope is not None:
+            kept = kept.join(scope.select(*[c for c in scope.columns if c in keys]), [c for c in scope.columns if c in keys], "left_anti")
         return kept.unionByName(incoming)
 
     return merge
