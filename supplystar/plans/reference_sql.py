@@ -1,6 +1,7 @@
-"""Reference SQL (DuckDB dialect) stating what each warehouse query returns.
+"""Reference SQL (DuckDB dialect) stating what each query returns.
 
-Each query's SQL lives in ``sql/<query>.sql`` and may name the typed staging
+Each query's SQL lives in ``sql/<query>.sql`` beside the query's code (the
+plans, quality and streaming packages) and may name the typed staging
 table (``staging``), the core tables (``core_<table>``) and the mart tables by
 their names. :func:`reference_sql` prefixes the definitions of those tables as
 common table expressions, so the text runs against the raw input tables
@@ -37,15 +38,25 @@ LAYER_TABLES = [
 ]
 
 
+SQL_PACKAGES = ["supplystar.plans", "supplystar.quality", "supplystar.streaming"]
+
+
 def load(name: str) -> str:
     """Text of ``sql/<name>.sql`` without comment lines."""
-    text = resources.files("supplystar.plans").joinpath("sql", f"{name}.sql").read_text(encoding="utf-8")
-    return "\n".join(line for line in text.splitlines() if not line.lstrip().startswith("--")).strip()
+    for package in SQL_PACKAGES:
+        path = resources.files(package).joinpath("sql", f"{name}.sql")
+        if path.is_file():
+            text = path.read_text(encoding="utf-8")
+            return "\n".join(line for line in text.splitlines() if not line.lstrip().startswith("--")).strip()
+    raise KeyError(f"no reference SQL for {name}")
 
 
 def available() -> list[str]:
-    folder = resources.files("supplystar.plans").joinpath("sql")
-    return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql") and p.name[:-4] != "staging")
+    names = set()
+    for package in SQL_PACKAGES:
+        folder = resources.files(package).joinpath("sql")
+        names |= {p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql")}
+    return sorted(names - {"staging"})
 
 
 def reference_sql(name: str) -> str:
