@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from supplystar.jobs import pipeline
 from supplystar.jobs.common import AS_OF
 from supplystar.jobs.warehouse import raw_export
-from supplystar.plans import reports
+from supplystar.plans import reports, star
 
 
 def core_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -138,3 +138,14 @@ def approx_shipping_days_quantiles(spark: SparkSession, folder: str) -> DataFram
 def approx_item_sales_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     c = core_tables(spark, folder)
     return reports.approx_item_sales_quantiles(c["order_items"], c["products"], c["categories"], c["departments"])
+
+
+def star_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Completed-order sales, items and customers per market, year and customer segment."""
+    return star.star_query(
+        "fct_sales_items",
+        mart_tables(spark, folder),
+        by=["location.market", "order_date.year", "customer.customer_segment"],
+        measures={"sales": ("sum", "sales"), "items": ("count", "order_item_id"), "customers": ("count_distinct", "customer_key")},
+        where={"order_status.order_status_name": ["COMPLETE", "CLOSED"]},
+    )
