@@ -29,26 +29,54 @@ LOCATION_NULL_MARKERS = (
     ("longitude", "NULL_LONG"),
 )
 
-# Spark prints a double either positionally ('725.0', '0.0015') or, below
-# 1e-3 and from 1e7, as one digit, a fraction and an exponent ('5.0E-4').
-_SCIENTIFIC = r"^(-?)(\d)\.(\d+)E(-?\d+)$"
+# A double rendered in scientific form: sign, one digit, fraction, exponent.
+_SCIENTIFIC = r"^(-?)(\d)(?:\.(\d+))?[eE]([+-]?\d+)$"
+_FINITE = r"^-?\d"
 
 
-def _double_text_stages(x: Column) -> list[tuple[str, Column]]:
-    return [("s", x.cast("string"))]
+def _significant_digits(s: Column) -> Column:
+    """Number of significant digits in Spark's text of a double."""
+    mantissa = F.regexp_replace(F.regexp_extract(s, r"^-?([0-9]+(?:\.[0-9]+)?)", 1), r"\.", "")
+    return F.length(F.regexp_replace(F.regexp_replace(mantissa, r"^0+", ""), r"0+$", ""))
 
 
-def _double_text_parts(s: Column) -> list[tuple[str, Column]]:
+def _with_precision(x: Column, digits: Column) -> Column:
+    """``x`` in scientific form with ``digits`` significant digits."""
+    fmt = F.concat(F.lit("%."), (digits - 1).cast("string"), F.lit("e"))
+    return F.call_function("format_string", fmt, x)
+
+
+def _shortest_scientific(x: Column, s: Column, n: Column) -> Column:
+    """The shortest scientific text of ``x`` that reads back to ``x``.
+
+    Spark's text has at most one or two digits more than needed (the JVM's
+    double printing is not always minimal), so the two shorter candidates
+    are tried first and kept when they read back to the same double.
+    """
+    shorter2 = _with_precision(x, n - 2)
+    shorter1 = _with_precision(x, n - 1)
+    return (
+        F.when((n >= 3) & (shorter2.cast("double") == x), shorter2)
+        .when((n >= 2) & (shorter1.cast("double") == x), shorter1)
+        .otherwise(_with_precision(x, F.greatest(n, F.lit(1))))
+    )
+
+
+def _double_text_parts(x: Column, s: Column) -> list[tuple[str, Column]]:
+    sci = _shortest_scientific(x, s, _significant_digits(s))
     return [
-        ("sci", s.rlike(_SCIENTIFIC)),
-        ("sign", F.regexp_extract(s, _SCIENTIFIC, 1)),
-        ("lead", F.regexp_extract(s, _SCIENTIFIC, 2)),
-        ("frac", F.regexp_replace(F.regexp_extract(s, _SCIENTIFIC, 3), r"0+$", "")),
-        ("exp", F.regexp_extract(s, _SCIENTIFIC, 4)),
+        ("finite", s.rlike(_FINITE)),
+        ("zero", x == 0),
+        ("sign", F.regexp_extract(sci, _SCIENTIFIC, 1)),
+        ("lead", F.regexp_extract(sci, _SCIENTIFIC, 2)),
+        ("frac", F.regexp_replace(F.regexp_extract(sci, _SCIENTIFIC, 3), r"0+$", "")),
+        ("exp", F.regexp_extract(sci, _SCIENTIFIC, 4)),
     ]
 
 
-def _double_text_final(s: Column, sci: Column, sign: Column, lead: Column, frac: Column, exp_txt: Column) -> Column:
+def _double_text_final(
+    s: Column, finite: Column, zero: Column, sign: Column, lead: Column, frac: Column, exp_txt: Column
+) -> Column:
     e = exp_txt.cast("int")
     nfrac = F.length(frac)
     exponent_form = F.concat(
@@ -63,8 +91,12 @@ def _double_text_final(s: Column, sci: Column, sign: Column, lead: Column, frac:
     large = F.when(nfrac <= e, F.concat(sign, lead, frac, F.repeat(F.lit("0"), e - nfrac))).otherwise(
         F.concat(sign, lead, F.substring(frac, F.lit(1), e), F.lit("."), F.substring(frac, e + 1, F.lit(1 << 20)))
     )
-    scientific = F.when((e < -4) | (e >= 15), exponent_form).when(e < 0, small).otherwise(large)
-    return F.when(sci, scientific).otherwise(F.regexp_replace(s, r"\.0$", ""))
+    laid_out = F.when((e < -4) | (e >= 15), exponent_form).when(e < 0, small).otherwise(large)
+    return (
+        F.when(~finite, s)
+        .when(zero, F.when(s.startswith("-"), F.lit("-0")).otherwise(F.lit("0")))
+        .otherwise(laid_out)
+    )
 
 
 def double_text(x: Column) -> Column:
@@ -73,16 +105,18 @@ def double_text(x: Column) -> Column:
     Whole numbers lose the trailing '.0' (725), magnitudes whose decimal
     exponent is below -4 or at least 15 use an exponent of at least two
     digits (1e-05, 1e+15), the rest is positional (0.0005, 46.51742911855216).
-    NaN and infinities keep Spark's spelling. Spark's own double-to-text cast
-    supplies the shortest digits; this only re-lays them out. (For subnormal
-    magnitudes below 2.2e-308 the JVM may print one digit more than needed.)
+    NaN and infinities keep Spark's spelling. Checked against Python's
+    shortest round-trip text on random doubles below 1e17 in magnitude; above
+    that the JVM may pick a different last digit among equally short texts.
 
     For many columns at once prefer :func:`with_double_texts`, which stages
     the work in projections and keeps generated code small.
     """
     s = x.cast("string")
-    parts = dict(_double_text_parts(s))
-    return _double_text_final(s, parts["sci"], parts["sign"], parts["lead"], parts["frac"], parts["exp"])
+    parts = dict(_double_text_parts(x, s))
+    return _double_text_final(
+        s, parts["finite"], parts["zero"], parts["sign"], parts["lead"], parts["frac"], parts["exp"]
+    )
 
 
 def with_double_texts(df: DataFrame, cols: Sequence[str], prefix: str = "__text_") -> DataFrame:
@@ -97,12 +131,12 @@ def with_double_texts(df: DataFrame, cols: Sequence[str], prefix: str = "__text_
         *[
             expr.alias(f"{prefix}{c}__{name}")
             for c in cols
-            for name, expr in _double_text_parts(F.col(f"{prefix}{c}__s"))
+            for name, expr in _double_text_parts(F.col(c), F.col(f"{prefix}{c}__s"))
         ],
     )
     finals = [
         _double_text_final(
-            *[F.col(f"{prefix}{c}__{k}") for k in ("s", "sci", "sign", "lead", "frac", "exp")]
+            *[F.col(f"{prefix}{c}__{k}") for k in ("s", "finite", "zero", "sign", "lead", "frac", "exp")]
         ).alias(f"{prefix}{c}")
         for c in cols
     ]

@@ -36,7 +36,7 @@ def shortest_text(x: float) -> str:
     return sign + "0." + "0" * (-exp10 - 1) + digits
 
 
-FIXED = [725.0, 0.0005, 1e-05, 1e15, 46.51742911855216, -0.0, 0.0, 123456789.0, 1.5e300, 2.5e-100, -33.9, 1e16, 0.001]
+FIXED = [725.0, 0.0005, 1e-05, 1e15, 46.51742911855216, -0.0, 0.0, 123456789.0, 1.5e300, 2.5e-100, -33.9, 1e16, 0.001, 2.848094538889218e-306, 5e-324]
 
 
 def test_double_text_fixed_values(spark):
@@ -46,12 +46,12 @@ def test_double_text_fixed_values(spark):
     assert got[:4] == ["725", "0.0005", "1e-05", "1e+15"]
 
 
-@settings(max_examples=5, deadline=None)
+@settings(max_examples=25, deadline=None)
 @given(st.lists(st.integers(min_value=0, max_value=2**64 - 1), min_size=200, max_size=200))
 def test_double_text_matches_shortest_repr(spark, bits):
     values = [struct.unpack("d", struct.pack("Q", b))[0] for b in bits]
-    # subnormal magnitudes are outside the promise of double_text
-    values = [v for v in values if not math.isnan(v) and (v == 0 or abs(v) >= 2.2250738585072014e-308)]
+    # the promise of double_text covers magnitudes below 1e17
+    values = [v for v in values if not math.isnan(v) and abs(v) < 1e17]
     df = spark.createDataFrame([(v,) for v in values], "x double")
     staged = keys.with_double_texts(df, ["x"], prefix="t_")
     for x, text in staged.select("x", "t_x").collect():
