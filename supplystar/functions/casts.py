@@ -46,7 +46,7 @@ def try_text_timestamp(text: Column) -> Column:
     iso = s.rlike(ISO_PATTERN)
 
     def part(i: int) -> Column:
-        return F.try_element_at(parts, F.lit(i)).cast("int")
+        return F.try_element_at(parts, F.lit(i)).try_cast("int")
 
     year = F.when(month_first, part(3)).when(iso, part(1))
     month = F.when(month_first, part(1)).when(iso, part(2))

@@ -42,7 +42,7 @@ def _significant_digits(s: Column) -> Column:
 
 def _with_precision(x: Column, digits: Column) -> Column:
     """``x`` in scientific form with ``digits`` significant digits."""
-    fmt = F.concat(F.lit("%."), (digits - 1).cast("string"), F.lit("e"))
+    fmt = F.concat(F.lit("%."), F.greatest(digits - 1, F.lit(0)).cast("string"), F.lit("e"))
     return F.call_function("format_string", fmt, x)
 
 
@@ -56,8 +56,8 @@ def _shortest_scientific(x: Column, s: Column, n: Column) -> Column:
     shorter2 = _with_precision(x, n - 2)
     shorter1 = _with_precision(x, n - 1)
     return (
-        F.when((n >= 3) & (shorter2.cast("double") == x), shorter2)
-        .when((n >= 2) & (shorter1.cast("double") == x), shorter1)
+        F.when((n >= 3) & (shorter2.try_cast("double") == x), shorter2)
+        .when((n >= 2) & (shorter1.try_cast("double") == x), shorter1)
         .otherwise(_with_precision(x, F.greatest(n, F.lit(1))))
     )
 
@@ -77,7 +77,7 @@ def _double_text_parts(x: Column, s: Column) -> list[tuple[str, Column]]:
 def _double_text_final(
     s: Column, finite: Column, zero: Column, sign: Column, lead: Column, frac: Column, exp_txt: Column
 ) -> Column:
-    e = exp_txt.cast("int")
+    e = exp_txt.try_cast("int")
     nfrac = F.length(frac)
     exponent_form = F.concat(
         sign,
