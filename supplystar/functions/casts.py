@@ -41,7 +41,8 @@ def try_text_timestamp(text: Column) -> Column:
     wall-clock time never shifts.
     """
     s = F.trim(text)
-    parts = F.split(s, r"[-/ :]")
+    # one-character separator: the split needs no regular expression
+    parts = F.split(F.translate(s, "-/:", "   "), " ")
     month_first = s.rlike(MONTH_FIRST_PATTERN)
     iso = s.rlike(ISO_PATTERN)
 

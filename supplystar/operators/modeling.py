@@ -34,37 +34,49 @@ def filter_not_null(df: DataFrame, col: str) -> DataFrame:
     return df.where(F.col(col).isNotNull())
 
 
-def convert_column(c: Column, source: T.DataType, target: T.DataType, name: str) -> Column:
-    """Strict conversion of one column from ``source`` to ``target`` type."""
+def try_convert_column(c: Column, source: T.DataType, target: T.DataType) -> Column:
+    """Conversion of one column from ``source`` to ``target``; NULL when a value does not convert."""
     if source == target:
         return c
     if isinstance(target, T.TimestampNTZType):
-        if isinstance(source, T.StringType):
-            return casts.to_timestamp_strict(c, name)
-        return casts.strict(c.try_cast(target), c, name)
+        return casts.try_text_timestamp(c) if isinstance(source, T.StringType) else c.try_cast(target)
     if isinstance(target, T.DecimalType):
-        return casts.to_decimal_strict(c, target.precision, target.scale, name)
+        return casts.try_decimal(c, target.precision, target.scale)
     if isinstance(target, (T.IntegerType, T.ShortType, T.LongType, T.ByteType)):
-        return casts.to_whole_strict(c, source, target.simpleString(), name)
+        return casts.try_whole(c, source, target.simpleString())
     if isinstance(target, T.DoubleType):
-        return casts.to_double_strict(c, name)
-    return casts.strict(c.try_cast(target), c, name)
+        return casts.try_double(c)
+    return c.try_cast(target)
+
+
+def convert_column(c: Column, source: T.DataType, target: T.DataType, name: str) -> Column:
+    """Strict conversion of one column from ``source`` to ``target`` type."""
+    return casts.strict(try_convert_column(c, source, target), c, name)
 
 
 def retype_columns(df: DataFrame, types: Mapping[str, T.DataType]) -> DataFrame:
-    """Convert the named columns in one projection, keeping column order.
+    """Convert the named columns, keeping column order.
 
     A value that does not convert raises when the job runs, so nothing
     downstream (in particular a table write) can commit a partially typed
-    result.
+    result. Conversions run in one projection and the checks in a second
+    one over its results, which keeps each generated method small enough
+    for whole-stage code generation.
     """
     missing = [c for c in types if c not in df.columns]
     if missing:
         raise ValueError(f"columns to retype are absent: {missing}")
     schema = {f.name: f.dataType for f in df.schema.fields}
-    return df.select(
+    converted = df.select(
+        "*",
+        *[
+            try_convert_column(F.col(f"`{name}`"), schema[name], types[name]).alias(f"__converted_{name}")
+            for name in types
+        ],
+    )
+    return converted.select(
         *[
-            convert_column(F.col(f"`{name}`"), schema[name], types[name], name).alias(name)
+            casts.strict(F.col(f"__converted_{name}"), F.col(f"`{name}`"), name).alias(name)
             if name in types
             else F.col(f"`{name}`")
             for name in df.columns

@@ -20,9 +20,21 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, name)
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read input table ``name`` from ``folder``."""
-    return spark.read.parquet(table_path(folder, name))
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a table that arrives in fewer splits than the cluster has task
+    slots (for instance one large Parquet row group) so row-level work runs
+    in parallel. Tables already split at least that finely are left as they
+    are, so large inputs pay no shuffle for this."""
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
+def read_table(spark: SparkSession, folder: str, name: str, spread_rows: bool = True) -> DataFrame:
+    """Read input table ``name`` from ``folder`` (spread over the cluster's task slots)."""
+    df = spark.read.parquet(table_path(folder, name))
+    return spread(df) if spread_rows else df
 
 
 def stream_source(folder: str, name: str) -> tuple[str, str | None]:
