@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 
 from supplystar.functions import casts
 from supplystar.operators.ordering import checkpoint_folder
+from supplystar.sources.tables import spread
 from supplystar.plans.staging import STAGING_SCHEMA
 
 # Unquoted field texts that mean NULL.
@@ -34,7 +35,10 @@ NULL_TOKENS = ["", "NA", "N/A", "null", "NaN", "#N/A"]
 
 BYTE_ORDER_MARK = "\ufeff"
 LINES_PER_BLOCK = 100_000
-SPLIT_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# One field per match, each preceded by a comma (one is put before the
+# record): a quoted field with doubled quotes inside, or plain text up to
+# the next comma.
+FIELD = r',("(?:[^"]|"")*"|[^,]*)'
 QUOTED = r'(?s)^"(.*)"$'
 
 QUARANTINE_SCHEMA = T.StructType(
@@ -114,9 +118,10 @@ def assemble_records(lines: DataFrame) -> DataFrame:
 
 
 def split_fields(record: Column) -> Column:
-    """Fields of a record: split on commas outside quotes, quotes removed,
+    """Fields of a record: split on commas outside quotes (one linear regular
+    expression scan), quotes removed,
     doubled quotes undone, unquoted NULL tokens turned into NULL."""
-    raw = F.split(record, SPLIT_OUTSIDE_QUOTES, -1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD), 1)
 
     def value(field: Column) -> Column:
         quoted = field.rlike(QUOTED)
@@ -154,7 +159,8 @@ def parse_extract(lines: DataFrame, schema: T.StructType = STAGING_SCHEMA) -> tu
     """
     checkpoint_folder(lines.sparkSession)
     # records feed both the headers and the bodies: freeze them once
-    records = assemble_records(lines).withColumn("__fields", split_fields(F.col("record"))).checkpoint(eager=True)
+    assembled = spread(assemble_records(lines).checkpoint(eager=True))
+    records = assembled.withColumn("__fields", split_fields(F.col("record"))).checkpoint(eager=True)
     headers = records.where(F.col("source_line") == 1).select(
         F.col("source_file").alias("__hfile"), _header_names(F.col("record")).alias("__header")
     )
