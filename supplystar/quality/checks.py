@@ -168,21 +168,28 @@ def _row_checks(df: DataFrame, checks: Sequence[Check], suite: str | None, table
     return counts.select(F.inline(F.array(*rows)))
 
 
-def _unique_check(df: DataFrame, chk: Check, suite: str | None, table: str | None) -> DataFrame:
-    key = F.col(f"`{chk.column}`")
+def _key_checks(df: DataFrame, column: str, checks: Sequence[Check], suite: str | None, table: str | None) -> DataFrame:
+    """Uniqueness (and not-null) checks of one column from one grouping by it."""
+    key = F.col(f"`{column}`")
     groups = df.groupBy(key.alias("__k")).agg(F.count(F.lit(1)).alias("__n"))
-    repeated = F.col("__k").isNotNull() & (F.col("__n") > 1)
-    unexpected = (
-        F.sum(F.when(repeated, F.col("__n")).otherwise(0))
-        if chk.kind == "unique_rows"
-        else _count_if(repeated)
-    )
+    present = F.col("__k").isNotNull()
+    repeated = present & (F.col("__n") > 1)
     counts = groups.agg(
         F.coalesce(F.sum("__n"), F.lit(0)).alias("e"),
-        F.coalesce(F.sum(F.when(F.col("__k").isNotNull(), F.col("__n")).otherwise(0)), F.lit(0)).alias("v"),
-        F.coalesce(unexpected, F.lit(0)).alias("u"),
+        F.coalesce(F.sum(F.when(present, F.col("__n")).otherwise(0)), F.lit(0)).alias("v"),
+        F.coalesce(F.sum(F.when(~present, F.col("__n")).otherwise(0)), F.lit(0)).alias("nulls"),
+        F.coalesce(F.sum(F.when(repeated, F.col("__n")).otherwise(0)), F.lit(0)).alias("rows"),
+        _count_if(repeated).alias("values"),
     )
-    return counts.select(F.inline(F.array(_result_row(chk, suite, table, F.col("e"), F.col("v"), F.col("u")))))
+    results = []
+    for chk in checks:
+        if chk.kind == "not_null":
+            results.append(_result_row(chk, suite, table, F.col("e"), F.col("e"), F.col("nulls")))
+        elif chk.kind == "unique_rows":
+            results.append(_result_row(chk, suite, table, F.col("e"), F.col("v"), F.col("rows")))
+        else:
+            results.append(_result_row(chk, suite, table, F.col("e"), F.col("v"), F.col("values")))
+    return counts.select(F.inline(F.array(*results)))
 
 
 def _relationship_check(df: DataFrame, chk: Check, suite: str | None, table: str | None) -> DataFrame:
@@ -219,15 +226,18 @@ def evaluate(
     missing = [c for c in checks if any(col not in present for col in c.columns())]
     runnable = [c for c in checks if all(col in present for col in c.columns())]
     parts: list[DataFrame] = []
-    row_checks = [c for c in runnable if c.kind in ROW_KINDS]
+    # columns with a uniqueness check are grouped once; their not-null checks ride along
+    unique_cols = {c.column for c in runnable if c.kind in ("unique_rows", "unique_values")}
+    keyed = [c for c in runnable if c.column in unique_cols and c.kind in ("unique_rows", "unique_values", "not_null")]
+    row_checks = [c for c in runnable if c.kind in ROW_KINDS and c not in keyed]
     if row_checks:
         parts.append(_row_checks(df, row_checks, suite, table))
+    for column in sorted(unique_cols):
+        parts.append(_key_checks(df, column, [c for c in keyed if c.column == column], suite, table))
     for chk in runnable:
-        if chk.kind in ("unique_rows", "unique_values"):
-            parts.append(_unique_check(df, chk, suite, table))
-        elif chk.kind == "relationship":
+        if chk.kind == "relationship":
             parts.append(_relationship_check(df, chk, suite, table))
-        elif chk.kind not in ROW_KINDS:
+        elif chk.kind not in ROW_KINDS and chk.kind not in ("unique_rows", "unique_values"):
             raise ValueError(f"unknown check kind: {chk.kind}")
     if missing:
         parts.append(_error_rows(spark, missing, suite, table))
