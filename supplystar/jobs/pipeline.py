@@ -65,7 +65,8 @@ def _summary(spark: SparkSession, written: dict[str, str], layer: str) -> DataFr
 def build_core_layer(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild the ten core tables from typed staging and publish them together."""
     root = scratch_folder(spark, "core-build")
-    written = pipeline.build_core_layer(typed_staging(spark, folder), root)
+    staged = publish.publish_tables({pipeline.STAGING_TABLE: typed_staging(spark, folder)}, root, pipeline.STAGING_LAYER)
+    written = pipeline.build_core_layer(spark.read.parquet(staged[pipeline.STAGING_TABLE]), root)
     return _summary(spark, written, pipeline.CORE_LAYER)
 
 

@@ -11,6 +11,7 @@ are appended to the results store under the run id.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -43,9 +44,17 @@ def _read_versions(spark: SparkSession, written: dict[str, str]) -> dict[str, Da
     return {name: spark.read.parquet(path) for name, path in written.items()}
 
 
-def write_layer(tables: dict[str, DataFrame], root: str, layer: str, version: str) -> dict[str, str]:
-    """Write every table of a layer as ``version`` without publishing it."""
-    return {name: publish.write_version(df, root, layer, name, version) for name, df in tables.items()}
+def write_layer(
+    tables: dict[str, DataFrame], root: str, layer: str, version: str, concurrent: int = 4
+) -> dict[str, str]:
+    """Write every table of a layer as ``version`` without publishing it.
+
+    The tables are independent, so up to ``concurrent`` writes run as
+    simultaneous Spark jobs and small tables do not wait for large ones.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, min(concurrent, len(tables)))) as pool:
+        futures = {name: pool.submit(publish.write_version, df, root, layer, name, version) for name, df in tables.items()}
+        return {name: f.result() for name, f in futures.items()}
 
 
 def build_core_layer(stg: DataFrame, root: str, version: str | None = None) -> dict[str, str]:
