@@ -186,37 +186,45 @@ MONTH_NAMES = (
 )
 
 
-def mart_value_checks(as_of: dt.date | dt.datetime) -> dict[str, list[Check]]:
-    """The 52 value checks of the nine mart suites, in corrected form.
-
-    Corrections: the customer's name is ``customer_fname``; the facts' location
-    key is ``location_key``; real shipping days is ``days_for_shipping_real``;
-    coordinates are expected as doubles; month names are compared without
-    their blank padding (the calendar pads them to nine characters).
+def mart_value_checks(as_of: dt.date | dt.datetime, corrected: bool = True) -> dict[str, list[Check]]:
+    """The 52 value checks of the nine mart suites.
+
+    The corrected form (the default) fixes five rules that cannot pass as
+    first declared: the customer's name is ``customer_fname`` (there is no
+    ``customer_name``); the facts' location key is ``location_key`` (not
+    ``location_id``); real shipping days is ``days_for_shipping_real``;
+    coordinates are expected as doubles rather than NUMERIC; month names are
+    compared without their blank padding. ``corrected=False`` gives the rules
+    as first declared, whose missing columns yield error rows.
     """
     year_now = as_of.year
+    name_col = "customer_fname" if corrected else "customer_name"
+    fact_location = "location_key" if corrected else "location_id"
+    real_days = "days_for_shipping_real" if corrected else "days_for_shipment_real"
+    coordinate_type = ("double",) if corrected else ("numeric",)
+    month_col = "month_name_trimmed" if corrected else "month_name"
 
     def key(col: str) -> list[Check]:
         return [Check("not_null", col), Check("unique_rows", col, name="unique")]
 
     return {
         "dim_customer": key("customer_key")
-        + [Check("not_null", "customer_fname"), Check("in_set", "customer_segment", values=SEGMENTS)],
+        + [Check("not_null", name_col), Check("in_set", "customer_segment", values=SEGMENTS)],
         "dim_product": key("product_key")
         + [Check("not_null", c) for c in ("product_name", "category_name", "department_name")],
         "dim_location": key("location_id")
         + [
             Check("not_null", "order_city"),
             Check("in_set", "market", values=MARKETS),
-            Check("column_type", "latitude", values=("double",)),
-            Check("column_type", "longitude", values=("double",)),
+            Check("column_type", "latitude", values=coordinate_type),
+            Check("column_type", "longitude", values=coordinate_type),
         ],
         "dim_date": key("date_key")
         + [
             Check("column_type", "full_date", values=("date",)),
             Check("between", "year", min_value=2000, max_value=year_now),
             Check("between", "month_number", min_value=1, max_value=12),
-            Check("in_set", "month_name_trimmed", values=MONTH_NAMES, name="in_set"),
+            Check("in_set", month_col, values=MONTH_NAMES, name="in_set"),
         ],
         "dim_order_status": key("order_status_key") + [Check("in_set", "order_status_name", values=ORDER_STATUSES)],
         "dim_shipping_mode": key("shipping_mode_id") + [Check("in_set", "shipping_mode_name", values=SHIPPING_MODES)],
@@ -226,7 +234,7 @@ def mart_value_checks(as_of: dt.date | dt.datetime) -> dict[str, list[Check]]:
         + [Check("between", "sales", min_value=0)]
         + [
             Check("not_null", c)
-            for c in ("order_status_key", "order_date_key", "customer_key", "product_key", "location_key")
+            for c in ("order_status_key", "order_date_key", "customer_key", "product_key", fact_location)
         ]
         + [Check("between", "order_item_quantity", min_value=1), Check("not_null", "benefit_per_order")],
         "fct_shipping_orders": key("order_id")
@@ -237,7 +245,7 @@ def mart_value_checks(as_of: dt.date | dt.datetime) -> dict[str, list[Check]]:
                 "order_date_key",
                 "customer_key",
                 "shipping_date_key",
-                "location_key",
+                fact_location,
                 "order_status_key",
                 "shipping_mode_id",
                 "delivery_status_id",
@@ -245,7 +253,7 @@ def mart_value_checks(as_of: dt.date | dt.datetime) -> dict[str, list[Check]]:
         ]
         + [
             Check("between", "days_for_shipment_scheduled", min_value=0),
-            Check("between", "days_for_shipping_real", min_value=0),
+            Check("between", real_days, min_value=0),
         ],
     }
 
@@ -263,10 +271,12 @@ def _type_results(df: DataFrame, checks: list[Check], suite: str, table: str) ->
     return df.sparkSession.createDataFrame(rows, RESULT_SCHEMA)
 
 
-def validate_mart_values(mart: dict[str, DataFrame], as_of: dt.date | dt.datetime) -> DataFrame:
+def validate_mart_values(
+    mart: dict[str, DataFrame], as_of: dt.date | dt.datetime, corrected: bool = True
+) -> DataFrame:
     """Run the nine mart value suites; suite names are ``validate_<table>``."""
     parts = []
-    for table, checks in mart_value_checks(as_of).items():
+    for table, checks in mart_value_checks(as_of, corrected).items():
         df = mart[table]
         if table == "dim_date":
             df = df.withColumn("month_name_trimmed", F.rtrim(F.col("month_name")))

@@ -84,3 +84,20 @@ def test_publish_is_all_or_nothing(spark, tmp_path):
         publish.publish_tables({"a": good, "b": broken}, root, "core")
     assert publish.read_published(spark, root, "core", "a").count() == 3
     assert publish.current_path(spark, root, "core", "b") is None
+
+
+def test_mart_value_suites_on_clean_data(spark, inputs):
+    from supplystar.plans import core, mart
+    from supplystar.plans.staging import retype_staging
+    from supplystar.quality.suites import validate_mart_values
+
+    raw, _, _ = inputs
+    tables = mart.build(core.build(retype_staging(clean_export(spark, raw.schema))))
+    corrected = validate_mart_values(tables, dt.date(2025, 1, 1)).collect()
+    assert len(corrected) == 52 and all(r["success"] for r in corrected)
+    as_written = validate_mart_values(tables, dt.date(2025, 1, 1), corrected=False).collect()
+    errors = [r for r in as_written if r["error"] is not None]
+    failures = [r for r in as_written if r["error"] is None and not r["success"]]
+    passes = [r for r in as_written if r["success"]]
+    assert (len(passes), len(failures), len(errors)) == (45, 3, 4)
+    assert {r["column_name"] for r in errors} == {"customer_name", "location_id", "days_for_shipment_real"}
