@@ -131,15 +131,17 @@ def validate_mart_values(spark: SparkSession, folder: str) -> DataFrame:
 def run_checkpoint(spark: SparkSession, folder: str) -> DataFrame:
     """Staging, core and mart suites together: a verdict per suite and overall.
 
-    Unlike the refresh, every suite runs even when an earlier one fails.
+    Unlike the refresh, every suite runs even when an earlier one fails. All
+    three read the layers built once for the session, staging included.
     """
+    tables = pipeline.layers(spark, folder)
     cols = ["suite", "success"]
     results = reduce(
         lambda a, b: a.unionByName(b),
         [
-            validate_suite(spark, folder).select(*cols),
-            validate_core_keys(spark, folder).select(*cols),
-            validate_mart_keys(spark, folder).select(*cols),
+            suites.validate_suite(tables[pipeline.pipeline.STAGING_TABLE], rules(spark, folder), AS_OF).select(*cols),
+            suites.validate_core_keys(pipeline.core_of(tables)).select(*cols),
+            suites.validate_mart_keys(pipeline.mart_of(tables)).select(*cols),
         ],
     )
     per_suite = suites.gate_verdict(results)
