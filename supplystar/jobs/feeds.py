@@ -9,7 +9,6 @@ its checkpoint.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from supplystar.operators.ordering import scratch_folder
 from supplystar.sources.tables import stream_source

@@ -124,6 +124,7 @@ def start_change_store(
     stream: DataFrame, store: str, checkpoint: str, hourly: str | None = None, available_now: bool = True
 ) -> StreamingQuery:
     """Keep every change once in ``store`` (and hourly counts in ``hourly``)."""
+    checkpoint_folder(stream.sparkSession)
 
     def sink(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
