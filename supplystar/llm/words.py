@@ -64,20 +64,36 @@ def word_blocks(text: bytes) -> Iterator[bytes]:
         at = end
 
 
+def _spans(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first byte of each word and the byte after it."""
+    inside = np.zeros(len(raw) + 2, np.int8)
+    inside[1:-1] = IS_WORD[raw]
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    return edges[::2], edges[1::2]
+
+
 def word_hashes(text: bytes, lower: bool = False) -> np.ndarray:
     """A 64-bit hash of each word, in text order; ``lower`` folds A-Z first."""
     codes, out = _CODES_LOWER if lower else _CODES, []
     for block in word_blocks(text):
         raw = np.frombuffer(block, np.uint8)
-        inside = np.zeros(len(raw) + 2, np.int8)
-        inside[1:-1] = IS_WORD[raw]
-        edges = np.flatnonzero(inside[1:] != inside[:-1])
-        starts, ends = edges[::2], edges[1::2]
+        starts, ends = _spans(raw)
         sums = _sums(codes[raw])
         out.append(mix((sums[ends] - sums[starts]) * powers(_BASE_INVERSE, len(raw))[starts]))
     return np.concatenate(out) if out else np.zeros(0, np.uint64)
 
 
+def word_endings(text: bytes) -> np.ndarray:
+    """The last three bytes of each word, with A-Z folded, as one number; shorter words whole."""
+    out = []
+    for block in word_blocks(text):
+        raw = np.frombuffer(block.translate(LOWER), np.uint8).astype(np.int64)
+        starts, ends = _spans(raw)
+        back = [np.where(ends - i >= starts, raw[ends - i], 0) for i in (1, 2, 3)]
+        out.append(back[0] << 16 | back[1] << 8 | back[2])
+    return np.concatenate(out) if out else np.zeros(0, np.int64)
+
+
 def sliding_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     """A hash of each run of ``width`` consecutive values."""
     n = len(hashes) - width + 1
