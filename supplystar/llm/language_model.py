@@ -68,9 +68,9 @@ def seat(customers: np.ndarray, others: np.ndarray, base: np.ndarray, random: np
         new = pull(rows)
         shift = (new - 1) / 2 - DISCOUNT * tables[rows]
         with np.errstate(over="ignore"):
-            seated = (seated + shift) * random.random(len(rows)) ** (-1 / new) - shift + 1
+            seated = np.floor((seated + shift) * random.random(len(rows)) ** (-1 / new) - shift) + 1
         inside = seated <= customers[rows]
-        rows, seated = rows[inside], np.ceil(seated[inside])
+        rows, seated = rows[inside], seated[inside]
         tables[rows] += 1
     return tables
 
