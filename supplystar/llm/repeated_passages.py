@@ -8,19 +8,20 @@ one run. Equal windows have equal minimisers, so
 1. each document gives the minimisers of its runs, and only minimisers that
    occur again can belong to a repeated window;
 2. those runs travel as packed strings of words to the minimiser's bucket;
-   equal strings are merged on the way;
 3. each bucket sorts its windows and counts them exactly, word by word;
 4. the repeated windows return to their documents, where the words that they
    cover are dropped.
 
-A minimiser that occurs in very many runs has no bucket of its own: its runs
-are cut into single windows, which travel under their own hash, so that equal
-ones merge before the shuffle and different ones spread over all buckets.
+A minimiser that occurs at very many places has no bucket of its own: its runs
+are cut into single windows, which travel as 128-bit digests of their words,
+so that equal ones merge before the shuffle and different ones spread over all
+tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 from itertools import groupby
 
 import numpy as np
@@ -34,7 +35,7 @@ from supplystar.llm.words import row_key, sliding_hashes, text_bytes, word_hashe
 
 SEED_WORDS = 8
 # Occurrences from which a minimiser's windows travel one by one.
-COMMON = 500
+COMMON = 1000
 RESULTS = ("n_words", "n_removed", "kept_text")
 RESULT_TYPES = (LongType(), LongType(), StringType())
 
@@ -90,15 +91,16 @@ def _packed(window: int):
                 chosen = np.isin(minimisers.view(np.int64), again)
                 single = np.isin(minimisers.view(np.int64), again[np.array(common.as_py(), bool)])[chosen]
                 bucket, at, size = minimisers[chosen], starts[chosen], sizes[chosen]
-                if single.any():
-                    alone = np.concatenate([np.arange(a, a + n) for a, n in zip(at[single], size[single], strict=True)])
-                    bucket = np.append(bucket[~single], sliding_hashes(hashes, window)[alone])
-                    at, size = np.append(at[~single], alone), np.append(size[~single], np.ones(len(alone), np.int64))
-                strings = [b" ".join(words[a : a + n + window - 1]) for a, n in zip(at.tolist(), size.tolist(), strict=True)]
+                alone = np.concatenate([np.zeros(0, np.int64), *map(np.arange, at[single], (at + size)[single])]).astype(np.int64)
+                bucket, at, size = bucket[~single].view(np.int64), at[~single].tolist(), size[~single].tolist()
+                strings = [b" ".join(words[a : a + n + window - 1]) for a, n in zip(at, size, strict=True)]
+                digests = [blake2b(b" ".join(words[a : a + window]), digest_size=16).digest() for a in alone.tolist()]
+                n = len(at) + len(alone)
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array([k1.as_py()] * len(at), pa.int64()), pa.array([k2.as_py()] * len(at), pa.int64()),
-                        pa.array(bucket.view(np.int64)), pa.array(at.astype(np.int64)), pa.array(strings, pa.binary()),
+                        pa.array([k1.as_py()] * n, pa.int64()), pa.array([k2.as_py()] * n, pa.int64()),
+                        pa.array([*bucket.tolist(), *[None] * len(alone)], pa.int64()), pa.array([*at, *alone.tolist()], pa.int32()),
+                        pa.array(strings + digests, pa.binary()),
                     ],
                     ["k1", "k2", "bucket", "at", "packed"],
                 )
@@ -107,44 +109,42 @@ def _packed(window: int):
 
 
 def _repeated(window: int):
-    """The windows of each packed string of a bucket that occur again.
+    """The repeated windows of each run, as places in its document.
 
     Rows arrive sorted by bucket; one bucket is in memory at a time.
     """
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
-            yield from zip(*(batch[c].to_pylist() for c in ("bucket", "packed_id", "packed", "copies")), strict=True)
+            yield from zip(*(batch[c].to_pylist() for c in ("bucket", "k1", "k2", "at", "packed")), strict=True)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        out: tuple[list, list, list] = ([], [], [])
-        for bucket, members in groupby(rows(batches), key=lambda r: r[0]):
+        out: list[tuple] = []
+        for _, members in groupby(rows(batches), key=lambda r: r[0]):
             windows = []
-            for _, packed_id, packed, copies in members:
+            for _, k1, k2, at, packed in members:
                 words = packed.split()
-                windows += [(words[i : i + window], packed_id, i, copies) for i in range(len(words) - window + 1)]
+                windows += [(words[i : i + window], k1, k2, at + i) for i in range(len(words) - window + 1)]
             windows.sort(key=lambda w: w[0])
-            hits: dict[int, list[int]] = {}
+            hits: dict[tuple[int, int], list[int]] = {}
             for _, same in groupby(windows, key=lambda w: w[0]):
                 same = list(same)
-                if len(same) > 1 or same[0][3] > 1:
-                    for _, packed_id, i, _ in same:
-                        hits.setdefault(packed_id, []).append(i)
-            for packed_id, at in hits.items():
-                out[0].append(bucket), out[1].append(packed_id), out[2].append(at)
-            if len(out[0]) >= 10_000:
-                yield _hit_rows(out)
-                out = ([], [], [])
-        yield _hit_rows(out)
+                if len(same) > 1:
+                    for _, k1, k2, at in same:
+                        hits.setdefault((k1, k2), []).append(at)
+            out += [(*key, places) for key, places in hits.items()]
+            if len(out) >= 10_000:
+                yield _places(out)
+                out = []
+        yield _places(out)
 
     return run
 
 
-def _hit_rows(out: tuple[list, list, list]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays(
-        [pa.array(out[0], pa.int64()), pa.array(out[1], pa.int64()), pa.array(out[2], pa.list_(pa.int32()))],
-        ["bucket", "packed_id", "hits"],
-    )
+def _places(rows: list[tuple]) -> pa.RecordBatch:
+    columns = zip(*rows, strict=True) if rows else ((), (), ())
+    types = (pa.int64(), pa.int64(), pa.list_(pa.int32()))
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["k1", "k2", "places"])
 
 
 def _cleaned(window: int, text_col: str):
@@ -190,23 +190,21 @@ def repeated_windows(docs: DataFrame, id_col: str, text_col: str, window: int) -
     wanted = wanted.select("k1", F.col("seeds.minimisers").alias("again"), F.col("seeds.common").alias("common"))
     packed = scratch.keep(
         rows.join(wanted, "k1").mapInArrow(
-            _packed(window), "k1 bigint, k2 bigint, bucket bigint, at bigint, packed binary"
+            _packed(window), "k1 bigint, k2 bigint, bucket bigint, at int, packed binary"
         ),
         "packed",
     )
-    strings = packed.groupBy("bucket", "packed").agg(F.count("*").alias("copies"))
-    hits = (
-        strings.select("bucket", F.xxhash64("packed").alias("packed_id"), "packed", "copies")
+    inside = (
+        packed.where("bucket is not null")
         .repartition("bucket")
         .sortWithinPartitions("bucket")
-        .mapInArrow(_repeated(window), "bucket bigint, packed_id bigint, hits array<int>")
-    )
-    found = packed.select("k1", "k2", "bucket", F.xxhash64("packed").alias("packed_id"), "at").join(
-        hits, ["bucket", "packed_id"]
+        .mapInArrow(_repeated(window), "k1 bigint, k2 bigint, places array<int>")
     )
-    merged = found.groupBy("k1", "k2").agg(F.collect_set(F.struct("at", "hits")).alias("runs"))
-    places = F.flatten(F.transform("runs", lambda r: F.transform(r["hits"], lambda h: r["at"] + h)))
-    return merged.select("k1", "k2", places.alias("hits"))
+    single = packed.where("bucket is null").select("k1", "k2", "at", "packed")
+    often = single.groupBy("packed").agg(F.count("*").alias("n")).where("n > 1").select("packed")
+    apart = single.join(often, "packed").groupBy("k1", "k2").agg(F.collect_set("at").alias("places"))
+    found = inside.unionByName(apart).groupBy("k1", "k2").agg(F.collect_set("places").alias("places"))
+    return found.select("k1", "k2", F.flatten("places").alias("hits"))
 
 
 def remove_repeated_passages(

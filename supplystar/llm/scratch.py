@@ -23,7 +23,7 @@ class Scratch:
 
     def keep(self, df: DataFrame, name: str) -> DataFrame:
         path = f"{self.folder}/{name}"
-        df.write.parquet(path)
+        df.write.option("compression", "zstd").parquet(path)
         self._made.add(name)
         return self.spark.read.schema(df.schema).parquet(path)
 
