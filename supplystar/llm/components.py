@@ -22,10 +22,6 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
 
 
-def _fingerprint(edges: DataFrame) -> tuple:
-    return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first())
-
-
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, root) for every node of ``edges(a, b)``; root is the component's smallest node.
 
@@ -35,7 +31,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
     stars = checkpointed(
         edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     )
-    seen = _fingerprint(stars)
     while True:
         both = _both_ways(stars)
         upper = both.join(_smallest(both), "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
@@ -47,9 +42,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .distinct()
         )
         stars = checkpointed(stars)
-        now = _fingerprint(stars)
-        if now == seen:
+        # done when each node has one edge and no node is both a root and below one
+        below = stars.groupBy("a").agg(F.count("*").alias("edges"))
+        if below.where("edges > 1").isEmpty() and stars.join(stars.select(F.col("b").alias("a")).distinct(), "a").isEmpty():
             break
-        seen = now
     roots = stars.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct()
     return roots.unionByName(stars.select(F.col("a").alias("node"), F.col("b").alias("root")))

@@ -9,15 +9,16 @@ that agree in a band share a bucket.
 Within a bucket the candidate edges form a star around one hub, so their
 number grows with the bucket, not with its square. Only edges between
 documents not yet connected are tested, on the documents' full shingle sets.
-A hub may be unlike a member that another member resembles, so later rounds
-repeat this with new hubs in finer buckets (two bands agreeing), until a round
-links nothing new.
+A hub may be unlike a member that another member resembles, so documents that
+are still apart are tried again, with new hubs in several sets of finer buckets
+(two bands agreeing).
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -37,8 +38,9 @@ _ROW_FACTORS = np.array([3, 5, 7, 11], np.uint64)
 # Share of equal bins below which a pair is not tested; at similarity 0.8 the
 # share falls below it by chance about once in 100,000 pairs.
 LEAST_EQUAL = 0.62
-ROUNDS = 4
-# Hubs are the smallest node numbers after flipping these bits, so each round has others.
+# The sets of buckets tried in each round: band alone, then with its neighbour this far on.
+ROUNDS = ((0,), (1, 2, 3, 4))
+# Hubs are the smallest node numbers after flipping these bits, so each set has others.
 _FLIPS = [0, *(int(x) for x in np.random.default_rng(11).integers(0, 2**62, 64))]
 
 
@@ -176,20 +178,16 @@ def near_duplicates(
         .select(F.monotonically_increasing_id().alias("n"), "*"),
         "nodes",
     )
-    links, roots, texts = None, None, None
-    for turn in range(ROUNDS):
-        edges = _star_edges(nodes, turn)
+    texts = scratch.keep(_texts_of(rows, nodes), "texts")
+    roots = None
+    for turns in ROUNDS:
+        edges = reduce(DataFrame.unionByName, [_star_edges(nodes, turn) for turn in turns])
         if roots is not None:
-            edges = _apart(edges, roots)
-        edges = checkpointed(_with_both(edges, nodes, "bits").mapInArrow(_alike, "a bigint, b bigint"))
-        if texts is None:
-            texts = scratch.keep(_texts_of(rows, nodes), "texts")
-        found = checkpointed(
-            _with_both(edges, texts, "text").mapInArrow(_confirmed(words, percent), "a bigint, b bigint")
-        )
-        if found.isEmpty():
-            break
-        links = found if links is None else roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(found)
+            edges = _apart(edges.distinct(), roots)
+        alike = checkpointed(_with_both(edges, nodes, "bits").mapInArrow(_alike, "a bigint, b bigint"))
+        links = _with_both(alike, texts, "text").mapInArrow(_confirmed(words, percent), "a bigint, b bigint")
+        if roots is not None:
+            links = links.unionByName(roots.select(F.col("node").alias("a"), F.col("root").alias("b")))
         roots = connected_components(links)
     scratch.drop("texts")
     return _labelled(sketches, nodes, roots)
@@ -204,15 +202,13 @@ def _texts_of(rows: DataFrame, nodes: DataFrame) -> DataFrame:
     return found.dropDuplicates(["k1", "k2"]).select("n", "text")
 
 
-def _labelled(sketches: DataFrame, nodes: DataFrame, roots: DataFrame | None) -> DataFrame:
+def _labelled(sketches: DataFrame, nodes: DataFrame, roots: DataFrame) -> DataFrame:
     """Each row with its component's smallest id and chosen row key; ids sort before null."""
     first = F.struct(F.col("id").isNull().alias("no_id"), "id", "key")
-    members = nodes.select("n", "shingles", first.alias("first"))
-    if roots is not None:
-        members = members.join(roots.withColumnRenamed("node", "n"), "n", "left")
-        members = members.select("shingles", "first", F.coalesce("root", "n").alias("root"))
-        smallest = members.groupBy("root").agg(F.min("first").alias("first"))
-        members = members.drop("first").join(smallest, "root")
+    members = nodes.select("n", "shingles", first.alias("first")).join(roots.withColumnRenamed("node", "n"), "n", "left")
+    members = members.select("shingles", "first", F.coalesce("root", "n").alias("root"))
+    smallest = members.groupBy("root").agg(F.min("first").alias("first"))
+    members = members.drop("first").join(smallest, "root")
     rows = sketches.join(members.select("shingles", "first"), "shingles", "left")
     alone = F.col("shingles").isNull()
     component = F.when(alone, F.col("id")).otherwise(F.col("first.id"))
