@@ -7,10 +7,11 @@ its own header, and files may order their columns differently.
 
 The parse is distributed end to end:
 
-* A line continues the previous record when the quotes before it in its file
-  are unbalanced. The running quote count is a prefix sum computed in two
-  levels (per block of lines, then within a block), so no file is ever
-  ordered inside a single task.
+* A quote opens a field only at the field's start. Each line therefore turns
+  the state before it (inside or outside quotes) into the state after it, and
+  a line continues the previous record when the state before it is "inside".
+  The states are chained in two levels (per block of lines, then within a
+  block), so no file is ever ordered inside a single task.
 * Lines are grouped into records by the line number that starts them, fields
   are split on commas outside quotes, and values are mapped to columns by
   the file's header.
@@ -36,10 +37,16 @@ NULL_TOKENS = ["", "NA", "N/A", "null", "NaN", "#N/A"]
 BYTE_ORDER_MARK = "\ufeff"
 LINES_PER_BLOCK = 100_000
 # One field per match, each preceded by a comma (one is put before the
-# record): a quoted field with doubled quotes inside, or plain text up to
-# the next comma.
-FIELD = r',("(?:[^"]|"")*"|[^,]*)'
-QUOTED = r'(?s)^"(.*)"$'
+# record): a quoted field with doubled quotes inside, or text that doesn't
+# start with a quote. Loops are possessive, so a field may have any length.
+CLOSED = r'"[^"]*+(?:""[^"]*+)*+"'
+FIELD = rf',({CLOSED}(?=,|\z)|(?!")[^,]*+)'
+# A line, read from outside quotes, that ends inside a quoted field.
+ENDS_OPEN = rf'\A(?:,(?:{CLOSED}[^,]*+|(?!")[^,]*+))*+,"[^"]*+(?:""[^"]*+)*+\z'
+# The rest of a quoted field that an earlier line opened.
+CLOSES = r'\A[^"]*+(?:""[^"]*+)*+"'
+WHOLE = r"^-?\d+$"
+NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 
 QUARANTINE_SCHEMA = T.StructType(
     [
@@ -51,56 +58,76 @@ QUARANTINE_SCHEMA = T.StructType(
 )
 
 
-def _quotes(line: Column) -> Column:
-    return F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))
+def _open_after(line: Column) -> Column:
+    """Whether a line read from outside quotes ends inside them."""
+    return F.concat(F.lit(","), line).rlike(ENDS_OPEN)
 
 
-def assemble_records(lines: DataFrame) -> DataFrame:
+def assemble_records(lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> DataFrame:
     """Group physical lines into records: (source_file, source_line, record).
 
     ``source_line`` is the record's first line; a record's lines are joined
-    with line breaks in line order.
+    with line breaks in line order. Every line belongs to one record.
     """
+    outside = _open_after(F.col("line"))
+    rest = F.concat(F.lit("x"), F.regexp_replace("line", CLOSES, ""))
+    inside = ~F.col("line").rlike(CLOSES) | _open_after(rest)
     base = (
         lines.select("file_name", "line_number", "line")
         .distinct()
         .withColumn(
             "line",
             F.when(F.col("line_number") == 1, F.regexp_replace("line", f"^{BYTE_ORDER_MARK}", "")).otherwise(
-                F.col("line")
+                F.coalesce("line", F.lit(""))
             ),
         )
-        .withColumn("__q", _quotes(F.col("line")))
-        .withColumn("__block", F.floor(F.col("line_number") / F.lit(LINES_PER_BLOCK)))
+        .withColumn("__outside", outside)
+        .withColumn("__inside", inside)
+        .withColumn("__block", F.floor(F.col("line_number") / F.lit(lines_per_block)))
     )
-    # quotes before each block of a file (one row per block)
-    per_block = base.groupBy("file_name", "__block").agg(F.sum("__q").alias("__block_q"))
-    earlier_blocks = Window.partitionBy("file_name").orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
-    block_offsets = per_block.select(
-        "file_name", "__block", F.coalesce(F.sum("__block_q").over(earlier_blocks), F.lit(0)).alias("__q_before_block")
+    # A line either swaps the state, keeps it, or sets it whatever it was. The
+    # state after some lines is what the last setting line left, swapped as
+    # often as lines after it say; swaps are counted from the block's start.
+    swaps = (F.col("__outside") & ~F.col("__inside")).cast("int")
+    upto = Window.partitionBy("file_name", "__block").orderBy("line_number")
+    counted = base.withColumn("__swaps", F.sum(swaps).over(upto.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    sets = F.when(
+        F.col("__outside") == F.col("__inside"),
+        F.struct("line_number", ((F.col("__outside").cast("int") + F.col("__swaps")) % 2).alias("state")),
     )
-    in_block = Window.partitionBy("file_name", "__block").orderBy("line_number").rowsBetween(
-        Window.unboundedPreceding, -1
+    counted = counted.withColumn("__set", sets)
+    # one row per block: its swaps, and its last setting line
+    per_block = counted.groupBy("file_name", "__block").agg(F.max("__swaps").alias("n"), F.max("__set").alias("last"))
+    by_block = Window.partitionBy("file_name").orderBy("__block")
+    upto_block = by_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = by_block.rowsBetween(Window.unboundedPreceding, -1)
+    totals = per_block.withColumn("total", F.sum("n").over(upto_block))
+    left = F.when(
+        F.col("last").isNotNull(), F.struct("__block", ((F.col("last.state") + F.col("total") - F.col("n")) % 2).alias("state"))
     )
-    marked = base.join(block_offsets, ["file_name", "__block"]).select(
+    totals = totals.withColumn("left", left)
+    before = totals.select(
         "file_name",
-        "line_number",
-        "line",
         "__block",
         (
-            (F.col("__q_before_block") + F.coalesce(F.sum("__q").over(in_block), F.lit(0))) % 2 == 0
-        ).alias("__starts"),
+            (F.coalesce(F.max("left").over(earlier)["state"], F.lit(0)) + F.coalesce(F.max("total").over(earlier), F.lit(0))) % 2
+        ).alias("__before"),
+    )
+    preceding = upto.rowsBetween(Window.unboundedPreceding, -1)
+    state = F.coalesce(F.max("__set").over(preceding)["state"], F.col("__before")) + F.coalesce(
+        F.max("__swaps").over(preceding), F.lit(0)
+    )
+    marked = counted.join(before, ["file_name", "__block"]).select(
+        "file_name", "line_number", "line", "__block", (state % 2 == 0).alias("__starts")
+    )
+    # the record start of each line: the last starting line at or before it, in any block
+    last_start_in_block = marked.groupBy("file_name", "__block").agg(
+        F.max(F.when(F.col("__starts"), F.col("line_number"))).alias("__last_start")
     )
-    # the record start of each line: the last starting line at or before it
-    starts = marked.where("__starts")
-    last_start_in_block = starts.groupBy("file_name", "__block").agg(F.max("line_number").alias("__last_start"))
-    earlier = Window.partitionBy("file_name").orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
     start_offsets = last_start_in_block.select(
         "file_name", "__block", F.max("__last_start").over(earlier).alias("__start_before_block")
     )
-    running = Window.partitionBy("file_name", "__block").orderBy("line_number").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
+    running = upto.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     with_start = marked.join(start_offsets, ["file_name", "__block"], "left").select(
         "file_name",
         "line_number",
@@ -117,18 +144,29 @@ def assemble_records(lines: DataFrame) -> DataFrame:
     )
 
 
+def raw_fields(record: Column) -> Column:
+    """The record's fields as written, quotes included."""
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD), 1)
+
+
+def well_formed(record: Column) -> Column:
+    """Whether the fields make up the whole record: no text after a closing quote, no open quote."""
+    return F.array_join(raw_fields(record), ",") == record
+
+
 def split_fields(record: Column) -> Column:
-    """Fields of a record: split on commas outside quotes (one linear regular
-    expression scan), quotes removed,
+    """Fields of a record: split on commas outside quotes, quotes removed,
     doubled quotes undone, unquoted NULL tokens turned into NULL."""
-    raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD), 1)
 
     def value(field: Column) -> Column:
-        quoted = field.rlike(QUOTED)
-        inner = F.replace(F.regexp_extract(field, QUOTED, 1), F.lit('""'), F.lit('"'))
-        return F.when(quoted, inner).when(field.isin(NULL_TOKENS), F.lit(None).cast("string")).otherwise(field)
+        inner = F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return (
+            F.when(field.startswith('"'), inner)
+            .when(field.isin(NULL_TOKENS), F.lit(None).cast("string"))
+            .otherwise(field)
+        )
 
-    return F.transform(raw, value)
+    return F.transform(raw_fields(record), value)
 
 
 def _header_names(record: Column) -> Column:
@@ -143,9 +181,9 @@ def _convert(text: Column, target: T.DataType) -> Column:
     if isinstance(target, T.DecimalType):
         return casts.try_decimal(F.trim(text), target.precision, target.scale)
     if isinstance(target, (T.LongType, T.IntegerType, T.ShortType)):
-        return casts.try_whole(text, T.StringType(), target.simpleString())
+        return F.when(text.rlike(WHOLE), casts.try_whole(text, T.StringType(), target.simpleString()))
     if isinstance(target, T.DoubleType):
-        return F.trim(text).try_cast("double")
+        return F.when(text.rlike(NUMBER), text.try_cast("double"))
     return text.try_cast(target)
 
 
@@ -160,12 +198,14 @@ def parse_extract(lines: DataFrame, schema: T.StructType = STAGING_SCHEMA) -> tu
     checkpoint_folder(lines.sparkSession)
     # records feed both the headers and the bodies: freeze them once
     assembled = spread(assemble_records(lines).checkpoint(eager=True))
-    records = assembled.withColumn("__fields", split_fields(F.col("record"))).checkpoint(eager=True)
+    records = assembled.select(
+        "*", split_fields(F.col("record")).alias("__fields"), well_formed(F.col("record")).alias("__whole")
+    ).checkpoint(eager=True)
     headers = records.where(F.col("source_line") == 1).select(
         F.col("source_file").alias("__hfile"), _header_names(F.col("record")).alias("__header")
     )
     body = records.where(F.col("source_line") > 1).join(headers, F.col("source_file") == F.col("__hfile"), "left")
-    fits = F.size("__fields") == F.size("__header")
+    fits = (F.size("__fields") == F.size("__header")) & F.col("__whole")
     # raw texts by name, then converted values, each carried as one struct
     # column so the plan stays narrow; every value is looked up and converted
     # once per record
@@ -175,6 +215,7 @@ def parse_extract(lines: DataFrame, schema: T.StructType = STAGING_SCHEMA) -> tu
         "source_line",
         "record",
         "__header",
+        "__whole",
         fits.alias("__fits"),
         F.size("__header").alias("__n_header"),
         F.size("__fields").alias("__n_fields"),
@@ -199,6 +240,7 @@ def parse_extract(lines: DataFrame, schema: T.StructType = STAGING_SCHEMA) -> tu
     )
     reason = (
         F.when(F.col("__header").isNull(), F.lit("no header"))
+        .when(~F.col("__whole"), F.lit("quotes don't match"))
         .when(
             ~F.col("__fits"),
             F.format_string("expected %d fields, found %d", F.col("__n_header"), F.col("__n_fields")),

@@ -88,3 +88,32 @@ def test_upsert_replaces_and_adds(spark):
     assert got == [(0, "NULL"), (1, "B"), (2, "KEEP"), (3, "NEW")]
     again = extract.upsert_staging(merged, parsed)
     assert sorted((r["order_item_id"] or 0, r["order_status"]) for r in again.collect()) == got
+
+
+def made_up_lines(spark, text):
+    rows = [("f.csv", i + 1, line) for i, line in enumerate(text.split("\n"))]
+    return spark.createDataFrame(rows, "file_name string, line_number bigint, line string")
+
+
+def test_no_line_is_lost_however_lines_are_blocked(spark):
+    # made-up records: a stray quote, breaks in quotes over several blocks, text after a quote, an open quote
+    text = 'a,b\n5" pipe,1\nx,2\n"one\ntwo\n\n""three"",\nfour\nfive",3\n"abc"def,4\ny,"5"\n,\n"a ""b""\nc","d\ne"\nz,6\n"open,7\nlast'
+    starts = {2: 1, 3: 1, 4: 6, 10: 1, 11: 1, 12: 1, 13: 3, 16: 1, 17: 2}
+    for size in (1, 2, 4, 100):
+        records = extract.assemble_records(made_up_lines(spark, text), lines_per_block=size).collect()
+        found = {r["source_line"]: r["record"].count("\n") + 1 for r in records}
+        assert found == {1: 1, **starts}, size
+        assert "\n".join(r["record"] for r in sorted(records, key=lambda r: r["source_line"])) == text
+    whole = {r["source_line"]: r["w"] for r in extract.assemble_records(made_up_lines(spark, text)).select(
+        "source_line", extract.well_formed(F.col("record")).alias("w")).collect()}
+    assert [k for k, w in whole.items() if not w and k != 1] in ([10, 17], [17, 10])
+
+
+def test_long_quoted_field_and_exact_numbers(spark):
+    schema = T.StructType([T.StructField("t", T.StringType()), T.StructField("n", T.LongType()), T.StructField("x", T.DoubleType())])
+    long = '"' + 'ab""\n,' * 200_000 + '"'
+    text = "t,n,x\n" + long + ",1,2.5\na,+1,1\na, 3 ,1\na,3,10.5d\na,-4,1e3\n"
+    good, bad = extract.parse_extract(made_up_lines(spark, text.removesuffix("\n")), schema)
+    rows = sorted((r["n"], r["x"], len(r["t"])) for r in good.collect())
+    assert rows == [(-4, 1000.0, 1), (1, 2.5, 1_000_000)]
+    assert sorted(r["reason"] for r in bad.collect()) == ["bad value: n", "bad value: n", "bad value: x"]
