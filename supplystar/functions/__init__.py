@@ -1,67 +0,0 @@
-"""Column expressions: strict casts, hashed keys and calendar attributes."""
-
-from supplystar.functions.calendar import (
-    day_name,
-    day_of_month,
-    day_of_week,
-    days_variance,
-    month_name,
-    month_number,
-    quarter,
-    unit_measure,
-    year,
-)
-from supplystar.functions.casts import (
-    cast_date,
-    strict,
-    to_decimal_strict,
-    to_double_strict,
-    to_timestamp_strict,
-    to_whole_strict,
-    try_decimal,
-    try_double,
-    try_text_timestamp,
-    try_whole,
-)
-from supplystar.functions.keys import (
-    LOCATION_NULL_MARKERS,
-    NULL_MARKER,
-    date_key,
-    double_text,
-    key_text,
-    with_double_texts,
-    with_location_key,
-    surrogate_key,
-    text_key,
-)
-
-__all__ = [
-    "LOCATION_NULL_MARKERS",
-    "NULL_MARKER",
-    "cast_date",
-    "date_key",
-    "day_name",
-    "day_of_month",
-    "day_of_week",
-    "days_variance",
-    "double_text",
-    "key_text",
-    "with_double_texts",
-    "with_location_key",
-    "month_name",
-    "month_number",
-    "quarter",
-    "strict",
-    "surrogate_key",
-    "text_key",
-    "to_decimal_strict",
-    "to_double_strict",
-    "to_timestamp_strict",
-    "to_whole_strict",
-    "try_decimal",
-    "try_double",
-    "try_text_timestamp",
-    "try_whole",
-    "unit_measure",
-    "year",
-]

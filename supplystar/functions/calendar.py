@@ -10,6 +10,17 @@ from pyspark.sql import functions as F
 NAME_WIDTH = 9
 
 
+def wall_micros(ts: Column) -> Column:
+    """Microseconds since 1970 as a wall clock counts them: no time zone, no clock changes."""
+    seconds = F.hour(ts) * 3600 + F.minute(ts) * 60 + F.extract(F.lit("SECOND"), ts)
+    return F.unix_date(ts.cast("date")).cast("bigint") * 86_400_000_000 + (seconds * 1_000_000).cast("bigint")
+
+
+def start_of_hour(ts: Column) -> Column:
+    """The time without zone at which the hour of ``ts`` began."""
+    return ts - F.make_dt_interval(F.lit(0), F.lit(0), F.minute(ts), F.extract(F.lit("SECOND"), ts))
+
+
 def year(d: Column) -> Column:
     return F.year(d)
 

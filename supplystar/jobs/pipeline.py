@@ -8,8 +8,6 @@ layers from the raw export each time.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,19 +21,21 @@ from supplystar.sources.tables import table_path
 _BUILT: dict[tuple, tuple[str, dict[str, str]]] = {}
 
 
-def _source_stamp(folder: str) -> tuple:
-    path = table_path(folder, RAW_EXPORT)
-    try:
-        stat = os.stat(path)
-        return (os.path.realpath(path), stat.st_mtime_ns, stat.st_size)
-    except OSError:
-        return (path,)
+def _source_stamp(spark: SparkSession, folder: str) -> tuple:
+    """The export's files with their sizes and times, as Spark's file system tells them."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(folder, RAW_EXPORT))
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(path, True)
+    found = []
+    while files.hasNext():
+        status = files.next()
+        found.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return tuple(sorted(found))
 
 
 def layers(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """Typed staging, core and mart tables, built and published once per
     session and export version, read back from their published versions."""
-    key = (spark.sparkContext.applicationId, *_source_stamp(folder))
+    key = (spark.sparkContext.applicationId, *_source_stamp(spark, folder))
     if key not in _BUILT:
         root = scratch_folder(spark, "warehouse")
         version = publish.new_version()

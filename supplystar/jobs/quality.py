@@ -7,6 +7,7 @@ order time after its midnight is in the future.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,10 +16,12 @@ from pyspark.sql import functions as F
 from supplystar.jobs import pipeline
 from supplystar.jobs.common import AS_OF, HISTORY_TABLE, rules
 from supplystar.jobs.warehouse import raw_export, typed_staging
+from supplystar.plans.pipeline import record_results
 from supplystar.plans.staging import RETYPED, STAGING_COLUMNS
 from supplystar.operators.ordering import scratch_folder
 from supplystar.quality import details, history, suites
 from supplystar.quality.checks import Check, check_columns, column_types, evaluate
+from supplystar.sources.publish import new_version
 from supplystar.sources.tables import read_table
 
 STAGING_SUITE = "staging_suite"
@@ -109,8 +112,11 @@ def validate_suite(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_staging(spark: SparkSession, folder: str) -> DataFrame:
-    """Gate verdict of the staging suite."""
-    return suites.gate_verdict(validate_suite(spark, folder), STAGING_SUITE)
+    """Gate verdict of the staging suite, from its results as stored under a run id."""
+    store = scratch_folder(spark, "check-results")
+    run_time = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    record_results(validate_suite(spark, folder), new_version(), run_time, store)
+    return suites.gate_verdict(history.read_store(spark, store), STAGING_SUITE)
 
 
 def validate_core_keys(spark: SparkSession, folder: str) -> DataFrame:

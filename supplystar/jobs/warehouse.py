@@ -9,8 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from supplystar.operators.ordering import scratch_folder
 from supplystar.plans import core, mart
-from supplystar.plans.staging import retype_staging
+from supplystar.plans.pipeline import STAGING_LAYER, STAGING_TABLE
+from supplystar.plans.staging import STAGING_SCHEMA, retype_staging
+from supplystar.sources import publish
 from supplystar.sources.tables import read_table
 
 RAW_EXPORT = "order_lines"
@@ -117,5 +120,11 @@ def fct_shipping_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def retype_staging_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The typed staging table as a DataFrame (see :func:`typed_staging`)."""
-    return typed_staging(spark, folder)
+    """The typed staging table, written whole and published before it is returned.
+
+    A value that can't be converted fails the write, so nothing is published
+    and readers keep the previous version.
+    """
+    root = scratch_folder(spark, "staging")
+    written = publish.publish_tables({STAGING_TABLE: typed_staging(spark, folder)}, root, STAGING_LAYER)
+    return spark.read.schema(STAGING_SCHEMA).parquet(written[STAGING_TABLE])

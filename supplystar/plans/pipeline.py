@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from supplystar.operators.ordering import checkpoint_folder
 from supplystar.plans import core, mart
 from supplystar.plans.staging import retype_staging
 from supplystar.quality import suites
@@ -121,7 +122,14 @@ def _failures(results: DataFrame) -> int:
     return results.where(~F.coalesce(F.col("success"), F.lit(False))).count()
 
 
-def _store(results: DataFrame, run_id: str, run_time: dt.datetime, store: str | None) -> None:
+def _evaluated(results: DataFrame) -> DataFrame:
+    """A suite's results, evaluated once although they are both stored and counted."""
+    checkpoint_folder(results.sparkSession)
+    return results.checkpoint()
+
+
+def record_results(results: DataFrame, run_id: str, run_time: dt.datetime, store: str | None) -> None:
+    """Add a suite's results to the results store under the run's id."""
     if store is None:
         return
     stamped = results.select(
@@ -157,8 +165,8 @@ def refresh_warehouse(
 
     def gate_staging() -> int:
         stg = spark.read.parquet(state["staging"][STAGING_TABLE])
-        results = suites.validate_suite(stg, rules, as_of)
-        _store(results, run_id, run_time, results_store)
+        results = _evaluated(suites.validate_suite(stg, rules, as_of))
+        record_results(results, run_id, run_time, results_store)
         failed = _failures(results)
         if failed == 0:
             publish.publish(spark, root, STAGING_LAYER, state["staging"], run_id)
@@ -170,8 +178,8 @@ def refresh_warehouse(
         return 0
 
     def gate_core() -> int:
-        results = suites.validate_core_keys(_read_versions(spark, state["core"]))
-        _store(results, run_id, run_time, results_store)
+        results = _evaluated(suites.validate_core_keys(_read_versions(spark, state["core"])))
+        record_results(results, run_id, run_time, results_store)
         failed = _failures(results)
         if failed == 0:
             publish.publish(spark, root, CORE_LAYER, state["core"], run_id)
@@ -182,8 +190,8 @@ def refresh_warehouse(
         return 0
 
     def gate_mart() -> int:
-        results = suites.validate_mart_keys(_read_versions(spark, state["mart"]))
-        _store(results, run_id, run_time, results_store)
+        results = _evaluated(suites.validate_mart_keys(_read_versions(spark, state["mart"])))
+        record_results(results, run_id, run_time, results_store)
         failed = _failures(results)
         if failed == 0:
             publish.publish(spark, root, MART_LAYER, state["mart"], run_id)

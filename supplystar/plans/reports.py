@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from supplystar.functions.calendar import wall_micros
 from supplystar.operators.ordering import running_totals, top_k_per_group, trailing_sum
 from supplystar.plans.core import CUSTOMER_ATTRIBUTES, LOCATION_FIELDS
 
@@ -291,8 +292,8 @@ def shipped_before_ordered(core_shipping: DataFrame, core_orders: DataFrame) ->
         .select("order_id", "order_date", "shipping_date")
         .distinct()
     )
-    seconds = F.unix_micros(F.col("order_date").cast("timestamp")) - F.unix_micros(F.col("shipping_date").cast("timestamp"))
-    gap = F.floor(seconds / F.lit(60_000_000)).cast("bigint")
+    micros = wall_micros(F.col("order_date")) - wall_micros(F.col("shipping_date"))
+    gap = F.floor(micros / F.lit(60_000_000)).cast("bigint")
     return pairs.select("order_id", "order_date", "shipping_date", gap.alias("gap_minutes"))
 
 

@@ -23,7 +23,9 @@ TIME_TEXT = "yyyy-MM-dd HH:mm:ss"
 
 def render(c: Column, dtype: T.DataType) -> Column:
     """A value as text; times as 'yyyy-MM-dd HH:mm:ss'."""
-    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
+    if isinstance(dtype, T.TimestampNTZType):
+        return F.substring(c.cast("string"), 1, len(TIME_TEXT))
+    if isinstance(dtype, T.TimestampType):
         return F.date_format(c, TIME_TEXT)
     return c.cast("string")
 

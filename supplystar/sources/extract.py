@@ -273,8 +273,11 @@ def latest_extract_rows(parsed: DataFrame, key: str = "order_item_id") -> DataFr
 def upsert_staging(staging: DataFrame, parsed: DataFrame, key: str = "order_item_id") -> DataFrame:
     """Staging with the extract merged in: rows whose key the extract carries
     are replaced by the extract's latest record for that key; new keys are
-    added; rows with a NULL key and untouched repeats stay as they are."""
+    added; untouched repeats stay as they are. Extract records with a NULL key
+    are added as often as staging lacks them, so merging twice changes nothing."""
     columns = staging.columns
     incoming = latest_extract_rows(parsed, key)
     kept = staging.join(incoming.select(key).where(F.col(key).isNotNull()).distinct(), key, "left_anti")
-    return kept.select(*columns).unionByName(incoming.select(*columns))
+    known, unknown = (df.select(*columns).where(F.col(key).isNull()) for df in (staging, incoming))
+    replaced = incoming.where(F.col(key).isNotNull()).select(*columns)
+    return kept.select(*columns).unionByName(replaced).unionByName(unknown.exceptAll(known))

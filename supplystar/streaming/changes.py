@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from supplystar.functions.calendar import start_of_hour, wall_micros
 from supplystar.operators.ordering import checkpoint_folder
 from supplystar.streaming.tables import first_per_key, read_partitioned, replace_keys, upsert_partitions, with_bucket
 
@@ -94,12 +95,12 @@ def read_change_stream(
 
 
 def _commit_day(ts: str = "commit_ts") -> F.Column:
-    return F.date_format(F.col(ts), "yyyy-MM-dd")
+    return F.col(ts).cast("date").cast("string")
 
 
 def _first_copies(batch: DataFrame) -> DataFrame:
-    """One row per change id: the copy that arrived first."""
-    first = F.min_by(F.struct(*[F.col(f.name) for f in CHANGE_SCHEMA.fields]), F.col("arrival_ts"))
+    """One row per change id: the copy that arrived first, of equally early ones the smallest."""
+    first = F.min_by(F.struct(*[F.col(f.name) for f in CHANGE_SCHEMA.fields]), F.struct("arrival_ts", "lsn", "op", "order_item_id", "after"))
     return batch.groupBy("change_id").agg(first.alias("__c")).select("__c.*")
 
 
@@ -112,7 +113,7 @@ def hourly_counts(changes: DataFrame) -> DataFrame:
 
 def arrival_lag(changes: DataFrame) -> DataFrame:
     """Per commit day: changes, changes arriving over an hour late, worst lag in seconds."""
-    lag = F.unix_micros(F.col("arrival_ts").cast("timestamp")) - F.unix_micros(F.col("commit_ts").cast("timestamp"))
+    lag = wall_micros(F.col("arrival_ts")) - wall_micros(F.col("commit_ts"))
     return changes.groupBy(F.col("commit_ts").cast("date").alias("commit_day")).agg(
         F.count(F.lit(1)).alias("changes"),
         F.count_if(lag > LATE_SECONDS * 1_000_000).alias("late_changes"),
@@ -153,7 +154,7 @@ def start_change_store(
 
 
 def _hour() -> F.Column:
-    return F.date_trunc("hour", F.col("commit_ts")).cast("timestamp_ntz")
+    return start_of_hour(F.col("commit_ts").cast("timestamp_ntz"))
 
 
 def start_item_state(stream: DataFrame, state: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
