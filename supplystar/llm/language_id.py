@@ -122,14 +122,17 @@ def _counted_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def fit_language_filters(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageFilters:
     """Learn from up to ``SAMPLE_PER_LANGUAGE`` whole texts of each language.
 
-    The sample is the rows with the smallest text hashes. Rows without text or
+    The sample is the distinct texts with the smallest hashes. Rows without text or
     language are left out. What comes back to the driver is bounded by
     ``LEAST_SHARE`` for each language.
     """
     rows = labelled.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
-    rows = rows.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
-    first = Window.partitionBy("lang").orderBy(F.xxhash64("text"), F.octet_length("text"))
-    sample = rows.withColumn("turn", F.row_number().over(first)).where(F.col("turn") <= SAMPLE_PER_LANGUAGE)
+    rows = rows.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("turn"))
+    # Only hashes are put in order; the texts up to each language's last one follow.
+    first = Window.partitionBy("lang").orderBy("turn")
+    turns = rows.select("lang", "turn").distinct().withColumn("n", F.row_number().over(first))
+    last = turns.where(F.col("n") <= SAMPLE_PER_LANGUAGE).groupBy("lang").agg(F.max("turn").alias("last"))
+    sample = rows.join(last, "lang").where("turn <= last").dropDuplicates(["lang", "turn"])
     spread = sample.select("lang", "text").repartition(sample.sparkSession.sparkContext.defaultParallelism)
     counted = spread.mapInArrow(_counted_grams, "lang string, gram bigint, n bigint")
     counts = counted.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
