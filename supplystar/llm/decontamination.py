@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from supplystar.llm.scratch import checkpointed
-from supplystar.llm.words import LOWER
+from supplystar.llm.words import LOWER, small_batches
 
 # After lower-casing, words are runs of digits, letters a-z and bytes of other scripts.
 WORD_BYTES = bytes(b if 0x30 <= b <= 0x39 or 0x61 <= b <= 0x7A or b >= 0x80 else 0x20 for b in LOWER)
@@ -96,7 +96,7 @@ def _marker(found, window: int, text_col: str):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables = found.value
-        for batch in batches:
+        for batch in small_batches(batches):
             spans, items = batch["__spans"].to_pylist(), batch["__items"].to_pylist()
             for row, text in enumerate(batch[text_col].to_pylist()):
                 words = plain_words(text)
@@ -122,7 +122,7 @@ def _summary(text_col: str):
         return total
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             names = [n for n in batch.schema.names if n not in ("__spans", "__items")]
             n_words = pa.array([len(plain_words(t)) for t in batch[text_col].to_pylist()], pa.int64())
             n_hit = pa.array([covered(s) for s in batch["__spans"].to_pylist()], pa.int64())

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from supplystar.llm.words import mix
+from supplystar.llm.words import mix, small_batches
 
 UNKNOWN = "und"
 GRAM = 4
@@ -132,7 +132,8 @@ def fit_language_filters(labelled: DataFrame, text_col: str = "text", lang_col:
     first = Window.partitionBy("lang").orderBy("turn")
     turns = rows.select("lang", "turn").distinct().withColumn("n", F.row_number().over(first))
     last = turns.where(F.col("n") <= SAMPLE_PER_LANGUAGE).groupBy("lang").agg(F.max("turn").alias("last"))
-    sample = rows.join(last, "lang").where("turn <= last").dropDuplicates(["lang", "turn"])
+    # one short row per language, as the filters themselves have
+    sample = rows.join(F.broadcast(last), "lang").where("turn <= last").dropDuplicates(["lang", "turn"])
     spread = sample.select("lang", "text").repartition(sample.sparkSession.sparkContext.defaultParallelism)
     counted = spread.mapInArrow(_counted_grams, "lang string, gram bigint, n bigint")
     counts = counted.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
@@ -154,7 +155,7 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters, text_col: str
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         predict = shared.value.predict
-        for batch in batches:
+        for batch in small_batches(batches):
             found = [predict(t) for t in batch[text_col].to_pylist()]
             languages, scores = pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())
             yield pa.RecordBatch.from_arrays([*batch.columns, languages, scores], [*batch.schema.names, "lang_pred", "score"])

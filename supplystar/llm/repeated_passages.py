@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from supplystar.llm.scratch import Scratch
-from supplystar.llm.words import row_key, sliding_hashes, text_bytes, word_hashes
+from supplystar.llm.words import row_key, sliding_hashes, small_batches, text_bytes, word_hashes
 
 SEED_WORDS = 8
 # Occurrences from which a minimiser's windows travel one by one.
@@ -161,7 +161,7 @@ def _cleaned(window: int, text_col: str):
         return len(words), len(words) - len(kept), b" ".join(kept).decode()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             rows = [clean(*r) for r in zip(batch[text_col].to_pylist(), batch["__hits"].to_pylist(), strict=True)]
             n_words, n_removed, kept = zip(*rows, strict=True) if rows else ((), (), ())
             names = [n for n in batch.schema.names if n not in (*RESULTS, "__hits")]
