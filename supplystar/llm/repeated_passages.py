@@ -13,8 +13,8 @@ one run. Equal windows have equal minimisers, so
    cover are dropped.
 
 A minimiser that occurs at very many places has no bucket of its own: its runs
-are cut into single windows, which travel as 128-bit digests of their words,
-so that equal ones merge before the shuffle and different ones spread over all
+travel as the 128-bit digests of their windows. Equal runs merge before the
+shuffle, and only the windows of different runs are counted, spread over all
 tasks.
 """
 
@@ -34,8 +34,11 @@ from supplystar.llm.scratch import Scratch
 from supplystar.llm.words import row_key, sliding_hashes, small_batches, text_bytes, word_hashes
 
 SEED_WORDS = 8
-# Occurrences from which a minimiser's windows travel one by one.
+# Occurrences from which a minimiser's runs travel as digests.
 COMMON = 1000
+DIGEST_BYTES = 16
+# Longer runs (the same words over and over) travel in pieces of so many windows.
+PIECE_WINDOWS = 64
 RESULTS = ("n_words", "n_removed", "kept_text")
 RESULT_TYPES = (LongType(), LongType(), StringType())
 
@@ -91,15 +94,22 @@ def _packed(window: int):
                 chosen = np.isin(minimisers.view(np.int64), again)
                 single = np.isin(minimisers.view(np.int64), again[np.array(common.as_py(), bool)])[chosen]
                 bucket, at, size = minimisers[chosen], starts[chosen], sizes[chosen]
-                alone = np.concatenate([np.zeros(0, np.int64), *map(np.arange, at[single], (at + size)[single])]).astype(np.int64)
+                pieces = [
+                    range(i, min(i + PIECE_WINDOWS, a + n))
+                    for a, n in zip(at[single].tolist(), size[single].tolist(), strict=True)
+                    for i in range(a, a + n, PIECE_WINDOWS)
+                ]
                 bucket, at, size = bucket[~single].view(np.int64), at[~single].tolist(), size[~single].tolist()
                 strings = [b" ".join(words[a : a + n + window - 1]) for a, n in zip(at, size, strict=True)]
-                digests = [blake2b(b" ".join(words[a : a + window]), digest_size=16).digest() for a in alone.tolist()]
-                n = len(at) + len(alone)
+                digests = [
+                    b"".join(blake2b(b" ".join(words[i : i + window]), digest_size=DIGEST_BYTES).digest() for i in piece)
+                    for piece in pieces
+                ]
+                n = len(at) + len(pieces)
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array([k1.as_py()] * n, pa.int64()), pa.array([k2.as_py()] * n, pa.int64()),
-                        pa.array([*bucket.tolist(), *[None] * len(alone)], pa.int64()), pa.array([*at, *alone.tolist()], pa.int32()),
+                        pa.array([*bucket.tolist(), *[None] * len(pieces)], pa.int64()), pa.array([*at, *(p[0] for p in pieces)], pa.int32()),
                         pa.array(strings + digests, pa.binary()),
                     ],
                     ["k1", "k2", "bucket", "at", "packed"],
@@ -200,9 +210,14 @@ def repeated_windows(docs: DataFrame, id_col: str, text_col: str, window: int) -
         .sortWithinPartitions("bucket")
         .mapInArrow(_repeated(window), "k1 bigint, k2 bigint, places array<int>")
     )
-    single = packed.where("bucket is null").select("k1", "k2", "at", "packed")
-    often = single.groupBy("packed").agg(F.count("*").alias("n")).where("n > 1").select("packed")
-    apart = single.join(often, "packed").groupBy("k1", "k2").agg(F.collect_set("at").alias("places"))
+    common = packed.where("bucket is null").select("k1", "k2", "at", "packed")
+    last = (F.length("packed") / DIGEST_BYTES).cast("int") - 1
+    windows = common.groupBy("packed").agg(F.count("*").alias("n")).select("packed", "n", F.explode(F.sequence(F.lit(0), last)).alias("i"))
+    windows = windows.withColumn("digest", F.substr("packed", F.col("i") * DIGEST_BYTES + 1, F.lit(DIGEST_BYTES)))
+    # Written first, so that the joins shuffle both sides and a hot key can be split.
+    often = scratch.keep(windows.groupBy("digest").agg(F.sum("n").alias("n")).where("n > 1").select("digest"), "often")
+    inner = scratch.keep(windows.join(often, "digest").groupBy("packed").agg(F.collect_set("i").alias("inner")), "inner")
+    apart = common.join(inner, "packed").select("k1", "k2", F.transform("inner", lambda i: F.col("at") + i).alias("places"))
     found = inside.unionByName(apart).groupBy("k1", "k2").agg(F.collect_set("places").alias("places"))
     return found.select("k1", "k2", F.flatten("places").alias("hits"))
 

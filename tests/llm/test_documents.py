@@ -42,6 +42,20 @@ def test_repeated_passages_are_cut_everywhere(docs):
     assert set(docs.columns) <= set(found.columns)
 
 
+def test_very_common_passages_are_cut_like_others(spark, monkeypatch):
+    """Runs that travel as digests give the same result as runs in buckets."""
+    passage = " ".join(f"p{i}" for i in range(60))
+    texts = [f"a{n} b{n} {passage} c{n} d{n}" for n in range(12)] + ["again " * 300, passage[:-4], None, "short"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    columns = ["doc_id", "n_words", "n_removed", "kept_text"]
+    usual = sorted(map(tuple, remove_repeated_passages(docs).select(*columns).collect()))
+    monkeypatch.setattr("supplystar.llm.repeated_passages.COMMON", 2)
+    assert sorted(map(tuple, remove_repeated_passages(docs).select(*columns).collect())) == usual
+    assert usual[0] == (0, 64, 60, "a0 b0 c0 d0")
+    assert usual[12] == (12, 300, 300, "")
+    assert usual[13][1:] == (59, 59, "")
+
+
 @pytest.mark.parametrize("width", [2, 5])
 def test_near_duplicates_are_linked_as_by_comparing_all(docs, width):
     def shingles(text):
