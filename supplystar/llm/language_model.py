@@ -1,24 +1,27 @@
 """A hierarchical Pitman-Yor language model, learnt and applied with Spark.
 
-Words are dishes, contexts are restaurants, and tokens are their customers.
-To keep restaurants and dishes bounded for any corpus, the most frequent words
-stand for themselves and all others are grouped by their ending:
+Words are dishes, contexts are restaurants, and tokens are their customers:
 
-* the group of the previous token names the restaurant in which the next
-  token's group is served. All restaurants share one parent, whose own base is
-  uniform, and draw new dishes from it;
-* within an ending, words are served by a restaurant of their own; one of its
-  dishes stands for all words not seen in training.
+* every word of the training texts names a restaurant in which the tokens after
+  it are served;
+* a new dish there is drawn in two steps, first its group, then the word. The
+  most frequent words are groups of their own, all others are grouped by their
+  ending. The group comes from a restaurant named by the context's group; all
+  of these share one parent, whose own base is uniform;
+* the word comes from the restaurant of its ending; one of its dishes stands
+  for all words not seen in training.
 
 Seating is sampled by Gibbs sweeps: in each restaurant, the customers of one
 dish leave and are seated again, each at a new table with the Chinese-restaurant
-probability given all other tables and the parent. The parent's customers are
-the tables of its children. The predictive probabilities of the sweeps after
-the first ones are averaged.
-
-Texts are scored where they are read, as far as the bounded tables go. For the
-rarer words, whose counts grow with the corpus, the documents' words meet the
-counts in a join, and only sums return to the documents.
+probability given all other tables and the parent. The sweeps after the first
+ones are averaged. Groups and endings are served first; their customers are the
+different pairs of words, one table each. Then the restaurants of the words are
+seated with these as their parents.
+
+The group model is bounded and known to every task. Counts of words and pairs
+grow with the corpus and stay in tables: the documents' words and pairs meet
+them in a join, and only sums return to the documents. A restaurant is seated
+in one task, which holds a few numbers for each of its different words.
 """
 
 from __future__ import annotations
@@ -45,7 +48,9 @@ FIRST_SWEEPS, KEPT_SWEEPS = 2, 3
 ONE_BY_ONE = 16
 
 
-def seat(customers: np.ndarray, others: np.ndarray, base: np.ndarray, random: np.random.Generator) -> np.ndarray:
+def seat(
+    customers: np.ndarray, others: np.ndarray, base: np.ndarray, random: np.random.Generator, discount: float = DISCOUNT
+) -> np.ndarray:
     """Tables of each dish after its customers have been seated again.
 
     ``others`` are the restaurant's tables with other dishes, ``base`` the
@@ -56,17 +61,17 @@ def seat(customers: np.ndarray, others: np.ndarray, base: np.ndarray, random: np
     tables = np.minimum(customers, 1).astype(np.float64)
 
     def pull(rows=slice(None)) -> np.ndarray:
-        return (STRENGTH + DISCOUNT * (others[rows] + tables[rows])) * base[rows]
+        return (STRENGTH + discount * (others[rows] + tables[rows])) * base[rows]
 
     for seated in range(1, ONE_BY_ONE):
         new = pull()
-        opens = random.random(len(tables)) * (seated - DISCOUNT * tables + new) < new
+        opens = random.random(len(tables)) * (seated - discount * tables + new) < new
         tables += opens & (customers > seated)
     rows = np.flatnonzero(customers > ONE_BY_ONE)
     seated = np.full(len(rows), float(ONE_BY_ONE))
     while len(rows):
         new = pull(rows)
-        shift = (new - 1) / 2 - DISCOUNT * tables[rows]
+        shift = (new - 1) / 2 - discount * tables[rows]
         with np.errstate(over="ignore"):
             seated = np.floor((seated + shift) * random.random(len(rows)) ** (-1 / new) - shift) + 1
         inside = seated <= customers[rows]
@@ -75,17 +80,29 @@ def seat(customers: np.ndarray, others: np.ndarray, base: np.ndarray, random: np
     return tables
 
 
+def seat_all(
+    customers: np.ndarray, starts: np.ndarray, base: np.ndarray, discount: float, random: np.random.Generator
+) -> tuple[np.ndarray, np.ndarray]:
+    """Average tables of each dish and of its restaurant; restaurants begin at ``starts``."""
+    sizes = np.diff(np.append(starts, len(customers)))
+    tables, kept = np.ones(len(customers)), np.zeros(len(customers))
+    several = np.flatnonzero(customers > 1)  # a single customer always has one table
+    for turn in range(FIRST_SWEEPS + KEPT_SWEEPS):
+        others = np.repeat(np.add.reduceat(tables, starts), sizes) - tables
+        tables[several] = seat(customers[several], others[several], base[several], random, discount)
+        if turn >= FIRST_SWEEPS:
+            kept += tables / KEPT_SWEEPS
+    return kept, np.repeat(np.add.reduceat(kept, starts), sizes)
+
+
 @dataclass
 class Vocabulary:
     """What every task knows of the training tokens' counts."""
 
     words: np.ndarray  # hashes of the frequent words, sorted, and their counts
     counts: np.ndarray
-    ending_tokens: np.ndarray  # tokens and distinct words of each ending, without frequent words
-    ending_words: np.ndarray
     tokens: int
     distinct: int
-    discount: float  # of the words within an ending
 
     def groups(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
         """(hash, group) of each token of a text, its end included."""
@@ -96,65 +113,132 @@ class Vocabulary:
             groups = np.where((self.words[at] == hashes) & (hashes != END_WORD), at, groups)
         return hashes, groups
 
-    def unseen_share(self) -> np.ndarray:
-        """What a word not seen weighs within each ending, against counts less the discount."""
-        return (STRENGTH + self.discount * self.ending_words) / (self.ending_words + 1)
-
 
 def ending_group(endings: np.ndarray) -> np.ndarray:
     return (mix(endings.astype(np.uint64)) % np.uint64(ENDINGS)).astype(np.int64)
 
 
+def pair_keys(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+    return mix(mix(contexts) * np.uint64(3) + words)
+
+
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = batch["text"].to_pylist()
         words = np.concatenate([np.zeros(0, np.uint64), *(word_hashes(t, lower=True) for t in texts)])
-        endings = np.concatenate([np.zeros(0, np.int64), *(word_endings(t) for t in texts)])
-        found, first, counts = np.unique(words, return_index=True, return_counts=True)
+        found, counts = np.unique(words, return_counts=True)
         yield pa.RecordBatch.from_arrays(
-            [
-                pa.array(np.append(found, END_WORD).view(np.int64)),
-                pa.array(np.append(ending_group(endings[first]), -1)), pa.array(np.append(counts, len(texts))),
-            ],
-            ["word", "ending", "n"],
-        )
+            [pa.array(np.append(found, END_WORD).view(np.int64)), pa.array(np.append(counts, len(texts)))], ["word", "n"]
+        )
 
 
 def _vocabulary(counts: DataFrame) -> Vocabulary:
-    """The bounded summary of the counts; at most ``FREQUENT_WORDS`` words and ``ENDINGS`` rows reach the driver."""
-    real = counts.where("ending >= 0")
-    top = np.array([tuple(r) for r in real.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).select("word", "n", "ending").collect()], np.int64)
-    top = top.reshape(-1, 3)
+    """The bounded summary of the counts; at most ``FREQUENT_WORDS`` words reach the driver."""
+    real = counts.where(F.col("word") != int(END_WORD))
+    top = np.array([tuple(r) for r in real.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).collect()], np.int64).reshape(-1, 2)
     top = top[np.argsort(top[:, 0].view(np.uint64))]
-    sums = counts.agg(
-        F.sum("n"), F.count("*"), F.count(F.when(F.col("n") == 1, 1)), F.count(F.when(F.col("n") == 2, 1))
-    ).first()
-    tokens, words = np.zeros(ENDINGS), np.zeros(ENDINGS)
-    for ending, n, distinct in real.groupBy("ending").agg(F.sum("n"), F.count("*")).collect():
-        tokens[ending], words[ending] = n, distinct
-    np.subtract.at(tokens, top[:, 2], top[:, 1])
-    np.subtract.at(words, top[:, 2], 1)
-    once, twice = sums[2], sums[3]
-    discount = min(0.95, max(0.05, once / (once + 2 * twice))) if once + twice else DISCOUNT
-    return Vocabulary(top[:, 0].view(np.uint64).copy(), top[:, 1].copy(), tokens, words, int(sums[0] or 0), int(sums[1]), discount)
-
-
-def _group_pairs(shared):
+    tokens, distinct = counts.agg(F.sum("n"), F.count("*")).first()
+    return Vocabulary(top[:, 0].copy().view(np.uint64), top[:, 1].copy(), int(tokens or 0), int(distinct))
+
+
+def _word_pairs(shared):
+    """The different pairs of words of each batch, with their groups (``cell``) and number.
+
+    ``dish`` is the second word where it shares its group with others, else the
+    pair's own key, so that the pairs of a frequent word don't meet in one task.
+    """
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = shared.value
         for batch in batches:
-            pairs = [np.zeros(0, np.int64)]
+            contexts, words, cells = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)], [np.zeros(0, np.int32)]
             for text in batch["text"].to_pylist():
-                groups = vocabulary.groups(text)[1]
-                pairs.append(np.append(END, groups[:-1]) * GROUPS + groups)
-            found, counts = np.unique(np.concatenate(pairs), return_counts=True)
+                hashes, groups = vocabulary.groups(text)
+                contexts.append(np.append(END_WORD, hashes[:-1])), words.append(hashes)
+                cells.append((np.append(END, groups[:-1]) * GROUPS + groups).astype(np.int32))
+            contexts, words, cells = map(np.concatenate, (contexts, words, cells))
+            keys, first, counts = np.unique(pair_keys(contexts, words), return_index=True, return_counts=True)
+            dishes = np.where(cells[first] % GROUPS > END, words[first], keys)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(found // GROUPS), pa.array(found % GROUPS), pa.array(counts)], ["context", "dish", "n"]
+                [pa.array(contexts[first].view(np.int64)), pa.array(dishes.view(np.int64)), pa.array(cells[first]), pa.array(counts)],
+                ["context", "dish", "cell", "n"],
             )
 
     return run
 
 
+def _discount(customers: DataFrame) -> float:
+    """The discount that fits how many dishes have one customer and how many two."""
+    once, twice = customers.agg(F.count(F.when(F.col("n") == 1, 1)), F.count(F.when(F.col("n") == 2, 1))).first()
+    return min(0.95, max(0.05, once / (once + 2 * twice))) if once + twice else DISCOUNT
+
+
+def _restaurants(batches: Iterator[pa.RecordBatch], name: str) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Rows sorted by ``name`` in tables that hold whole restaurants, and where each of these begins."""
+
+    def whole(parts: list[pa.RecordBatch]) -> tuple[pa.Table, np.ndarray]:
+        table = pa.Table.from_batches(parts)
+        names = table[name].to_numpy()
+        return table, np.flatnonzero(np.append(True, names[1:] != names[:-1]))
+
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        names = batch[name].to_numpy()
+        last = int(np.searchsorted(names, names[-1]))
+        if last or held and held[-1][name][0].as_py() != names[0]:
+            yield whole([*held, batch.slice(0, last)])
+            held = []
+        held.append(batch.slice(last))
+    if held:
+        yield whole(held)
+
+
+def _serve_endings(discount: float):
+    """log10 of each word's probability within its ending over that of a word not seen, and the latter (``word`` null)."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, starts in _restaurants(batches, "ending"):
+            endings, n = table["ending"].to_numpy(), table["n"].to_numpy().astype(np.float64)
+            sizes = np.diff(np.append(starts, len(n)))
+            base = np.repeat(1 / (sizes + 1), sizes)
+            tables, total = seat_all(n, starts, base, discount, np.random.default_rng([7, int(endings[0])]))
+            new = (STRENGTH + discount * total) * base
+            unseen = np.log10(new[starts] / (STRENGTH + np.add.reduceat(n, starts)))
+            words = pa.concat_arrays([table["word"].combine_chunks(), pa.nulls(len(starts), pa.int64())])
+            gains = np.append(np.log10(1 + (n - discount * tables) / new), unseen)
+            yield pa.RecordBatch.from_arrays([words, pa.array(np.append(endings, endings[starts])), pa.array(gains)], ["word", "ending", "gain"])
+
+    return run
+
+
+def _serve_words(shared, discount: float):
+    """What a pair seen in training adds to its parent's log10 probability, and each context to that of all words after it."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chances, unseen = shared.value
+        for table, starts in _restaurants(batches, "context"):
+            contexts, dishes = (table[c].to_numpy().view(np.uint64) for c in ("context", "dish"))
+            cells, n = table["cell"].to_numpy(), table["n"].to_numpy().astype(np.float64)
+            groups = cells % GROUPS
+            base = 10 ** (chances[cells // GROUPS, groups] + unseen[groups] + table["gain"].to_numpy())
+            tables, total = seat_all(n, starts, base, discount, np.random.default_rng([11, int(contexts[0])]))
+            new = STRENGTH + discount * total
+            keys = np.where(groups > END, pair_keys(contexts, dishes), dishes)
+            gains = np.log10(1 + (n - discount * tables) / (new * base))
+            rest = np.log10(new[starts] / (STRENGTH + np.add.reduceat(n, starts)))
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(np.append(keys, contexts[starts]).view(np.int64)), pa.array(np.append(gains, rest).astype(np.float32)),
+                    pa.array(np.arange(len(keys) + len(starts)) >= len(keys)),
+                ],
+                ["key", "gain", "is_context"],
+            )
+
+    return run
+
+
 def _sweep(base: np.ndarray, turn: int, keep: bool):
     """Seat every restaurant once; add up its predictive probabilities if they are kept."""
 
@@ -210,16 +294,14 @@ def _predictive(pairs: DataFrame) -> np.ndarray:
 
 
 def _score_locally(shared):
-    """Two kinds of rows: a document's sums, and the places of a batch's rarer words.
+    """Two kinds of rows: a document's sums, and the places of a batch's rarer words and of its pairs.
 
-    The sums take every rarer word for one not seen in training.
+    The sums take every rarer word and every pair for one not seen in training.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, chances = shared.value
+        vocabulary, chances, apart = shared.value
         known = np.log10(vocabulary.counts + 0.5)
-        rare = np.log10(vocabulary.unseen_share()) - np.log10(STRENGTH + vocabulary.ending_tokens)
-        within = np.concatenate([np.zeros(FREQUENT_WORDS + 1), rare])
         for batch in batches:
             tokens, seen, base, score, words, owners = [], [], [], [], [np.zeros(0, np.uint64)], [np.zeros(0, np.int32)]
             for i, text in enumerate(batch["text"].to_pylist()):
@@ -227,9 +309,9 @@ def _score_locally(shared):
                 frequent = groups[groups < FREQUENT_WORDS]
                 tokens.append(len(groups)), seen.append(len(frequent))
                 base.append(known[frequent].sum() + np.log10(0.5) * (len(groups) - len(frequent)))
-                score.append(float(chances[np.append(END, groups[:-1]), groups].sum(dtype=np.float64) + within[groups].sum()))
-                rarer = hashes[groups >= FREQUENT_WORDS]
-                words.append(rarer), owners.append(np.full(len(rarer), i, np.int32))
+                score.append(float(chances[np.append(END, groups[:-1]), groups].sum(dtype=np.float64) + apart[groups].sum()))
+                keys = np.append(hashes[groups >= FREQUENT_WORDS], pair_keys(np.append(END_WORD, hashes[:-1]), hashes))
+                words.append(keys), owners.append(np.full(len(keys), i, np.int32))
             n, first = batch.num_rows, batch["row"][0].as_py() if batch.num_rows else 0
             words, owners = np.concatenate(words), np.concatenate(owners)
             order = np.argsort(words, kind="stable")
@@ -256,7 +338,7 @@ def _score_locally(shared):
     return run
 
 
-NAMES = ["row", "id", "held_out", "n_tokens", "n_known", "base_score", "score", "word", "places"]
+NAMES = ["row", "id", "held_out", "n_tokens", "n_known", "base_score", "score", "key", "places"]
 
 
 def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -273,35 +355,59 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     sc = docs.sparkSession.sparkContext
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(held_out, F.lit(False)).alias("held_out"), text_bytes(text_col).alias("text"))
     training = rows.where("not held_out").select("text")
-    counts = training.mapInArrow(_word_counts, "word bigint, ending bigint, n bigint")
-    counts = scratch.keep(counts.groupBy("word").agg(F.max("ending").alias("ending"), F.sum("n").alias("n")), "counts")
+    counts = training.mapInArrow(_word_counts, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+    counts = scratch.keep(counts, "counts")
     vocabulary = _vocabulary(counts)
-    pairs = training.mapInArrow(_group_pairs(sc.broadcast(vocabulary)), "context bigint, dish bigint, n bigint")
-    chances = _predictive(pairs.groupBy("context", "dish").agg(F.sum("n").alias("n")))
-
+    pairs = training.mapInArrow(_word_pairs(sc.broadcast(vocabulary)), "context bigint, dish bigint, cell int, n bigint")
+    pairs = pairs.repartition("dish").groupBy("dish", "context").agg(F.max("cell").alias("cell"), F.sum("n").alias("n"))
+    pairs = scratch.keep(pairs, "pairs")
+
+    cells = pairs.groupBy("cell").agg(F.count("*").alias("n"))
+    chances = _predictive(cells.select(F.expr(f"cell div {GROUPS}").alias("context"), (F.col("cell") % GROUPS).cast("bigint").alias("dish"), "n"))
+    group = F.col("cell") % GROUPS
+    rarer = pairs.where(group > END).groupBy(F.col("dish").alias("word")).agg(F.max(group).alias("ending"), F.count("*").alias("n"))
+    rarer = scratch.keep(rarer, "rarer-words")
+    served = rarer.repartition("ending").sortWithinPartitions("ending", "word")
+    within = scratch.keep(served.mapInArrow(_serve_endings(_discount(rarer)), "word bigint, ending int, gain double"), "endings")
+    unseen = np.zeros(GROUPS)
+    for ending, gain in within.where("word is null").select("ending", "gain").collect():
+        unseen[ending] = gain
+    within = within.where("word is not null").select("word", "gain")
+
+    based = pairs.join(within.withColumnRenamed("word", "dish"), "dish", "left").withColumn("gain", F.coalesce("gain", F.lit(0.0)))
+    based = based.repartition("context").sortWithinPartitions("context", "dish")
+    serve = _serve_words(sc.broadcast((chances, unseen)), _discount(pairs))
+    after = scratch.keep(based.mapInArrow(serve, "key bigint, gain float, is_context boolean"), "contexts")
+
+    # What a token adds by itself: as a word of its ending, and as a frequent context of the next.
+    frequent = [int(w) for w in vocabulary.words.view(np.int64)]
+    apart, place = unseen.copy(), {w: i for i, w in enumerate(frequent)}
+    for word, gain in after.where(F.col("is_context") & F.col("key").isin(frequent)).select("key", "gain").collect():
+        apart[place[word]] = gain
     id_type = docs.schema[id_col].dataType.simpleString()
     scored = scratch.keep(
         rows.select(F.monotonically_increasing_id().alias("row"), "*").mapInArrow(
-            _score_locally(sc.broadcast((vocabulary, chances))),
+            _score_locally(sc.broadcast((vocabulary, chances, apart))),
             f"row bigint, id {id_type}, held_out boolean, n_tokens bigint, n_known bigint, base_score double,"
-            " score double, word bigint, places array<int>",
+            " score double, key bigint, places array<int>",
         ),
         "scored",
     )
-    # What a word seen n times adds over one not seen; its weight within the ending is near the discount.
-    unseen = F.element_at(F.array(*[F.lit(float(x)) for x in vocabulary.unseen_share()]), F.col("ending").cast("int") + 1)
-    frequent = [int(w) for w in vocabulary.words.view(np.int64)]
-    gains = counts.where(~F.col("word").isin(frequent)).select(
-        "word", F.log10((F.col("n") + 0.5) / 0.5).alias("base_gain"),
-        F.when(F.col("ending") < 0, F.lit(0.0)).otherwise(F.log10((F.col("n") - vocabulary.discount + unseen) / unseen)).alias("gain"),
+    none = F.lit(0.0)
+    words = (
+        counts.select(F.col("word").alias("key"), F.log10((F.col("n") + 0.5) / 0.5).alias("base_gain"), none.alias("gain"), F.lit(1).alias("known"))
+        .unionAll(within.select("word", none, "gain", F.lit(0)))
+        .unionAll(after.where("is_context").select("key", none, F.col("gain").cast("double"), F.lit(0)))
+        .groupBy("key").agg(F.sum("base_gain").alias("base_gain"), F.sum("gain").alias("gain"), F.max("known").alias("known"))
     )
-    found = scored.where("word is not null").select("row", "word", "places").join(gains, "word")
-    each = found.select("row", F.explode("places").alias("place"), "base_gain", "gain")
+    gains = words.unionAll(after.where("not is_context").select("key", none, F.col("gain").cast("double"), F.lit(0)))
+    found = scored.where("key is not null").select("row", "key", "places").join(gains, "key")
+    each = found.select("row", F.explode("places").alias("place"), "base_gain", "gain", "known")
     sums = each.groupBy((F.col("row") + F.col("place")).alias("row")).agg(
-        F.sum("base_gain").alias("base_gain"), F.sum("gain").alias("gain"), F.count("*").alias("found")
+        F.sum("base_gain").alias("base_gain"), F.sum("gain").alias("gain"), F.sum("known").alias("found")
     )
     total = float(np.log10(vocabulary.tokens + 0.5 * (vocabulary.distinct + 1)))
-    documents = scored.where("word is null").join(sums, "row", "left")
+    documents = scored.where("key is null").join(sums, "row", "left")
     return documents.select(
         "id", "held_out", "n_tokens", (F.col("n_known") + F.coalesce("found", F.lit(0))).alias("n_known"),
         F.lit(vocabulary.tokens).cast("bigint").alias("train_tokens"),

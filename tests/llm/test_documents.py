@@ -126,6 +126,15 @@ def test_scores_of_single_words_are_exact_and_contexts_help(docs):
     assert all(r.score < 0 for r in found)
 
 
+def test_rare_words_are_contexts_of_their_own(spark):
+    """The words differ only before their common ending, and all are rarer than 1,100 others."""
+    texts = [" ".join(f"w{i}" for i in range(1100))] * 12 + [f"first{i}xyz second{i}xyz" for i in range(30) for _ in range(6)]
+    asked = ["first3xyz second3xyz", "first3xyz second8xyz"]
+    docs = spark.createDataFrame(list(enumerate(texts + asked)), "doc_id long, text string")
+    scores = {r.id: r.score for r in score_texts(docs, held_out=F.col("doc_id") >= len(texts)).where("held_out").collect()}
+    assert scores[len(texts)] > scores[len(texts) + 1] + 1
+
+
 def test_tables_follow_the_seating_rule():
     random = np.random.default_rng(0)
     customers, base = np.full(4000, 60), np.full(4000, 0.3)
