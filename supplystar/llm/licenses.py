@@ -5,7 +5,8 @@ hash of every few consecutive runs. An inverted index from fingerprint to
 template and place is small enough for every task. Where a document shares a
 fingerprint, the template is aligned with the words around that place, within
 a band of a few insertions and deletions, and the share of the template's
-words that match in order is its coverage.
+words that match in order is its coverage. Names, variants and versions must
+all match, since a single one of these words makes it another license.
 """
 
 from __future__ import annotations
@@ -24,23 +25,70 @@ RUN_WORDS, WINNOW = 3, 3
 BAND = 6
 LEAST_COVERAGE = 0.8
 
+CREATIVE_COMMONS = {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial",
+    "BY-ND": "Attribution-NoDerivatives", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+EDITIONS = {"1.0": "Generic", "2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}
+GNU = (
+    ("GPL-1.0", "General", "1"), ("GPL-2.0", "General", "2"), ("GPL-3.0", "General", "3"), ("LGPL-2.0", "Library General", "2"),
+    ("LGPL-2.1", "Lesser General", "2.1"), ("LGPL-3.0", "Lesser General", "3"), ("AGPL-3.0", "Affero General", "3"),
+)
+BSD = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted"
+    " provided that the following conditions are met"
+)
+BSD_CLAUSES = (
+    " Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer."
+    " Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following"
+    " disclaimer in the documentation and/or other materials provided with the distribution."
+)
+
 # Notices by which works are put under common licenses, and openings of license texts.
 TEMPLATES = (
-    ("MIT", "Released under the MIT License."),
+    *((name, f"Released under the {title} License.") for name, title in (
+        ("MIT", "MIT"), ("ISC", "ISC"), ("Zlib", "zlib"), ("BSD-2-Clause", "BSD 2-Clause"), ("BSD-3-Clause", "BSD 3-Clause"),
+    )),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and"
      " associated documentation files (the \"Software\"), to deal in the Software without restriction"),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby"
+     " granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("Zlib", "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held"
+     " liable for any damages arising from the use of this software."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    *((f"Apache-{v}", f"Licensed under the Apache License, Version {v}.") for v in ("1.0", "1.1", "2.0")),
     ("Apache-2.0", "you may not use this file except in compliance with the License. You may obtain a copy of the License at"
      " http://www.apache.org/licenses/LICENSE-2.0"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU"
-     " General Public License as published by the Free Software Foundation, either version 3 of the License"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"
-     " provided that the following conditions are met"),
+    *((f"MPL-{v}", f"subject to the terms of the Mozilla Public License, v. {v}.") for v in ("1.0", "1.1", "2.0")),
+    *((f"MPL-{v}", f"Licensed under the Mozilla Public License, version {v}.") for v in ("1.0", "1.1", "2.0")),
+    *((f"EPL-{v}", f"made available under the terms of the Eclipse Public License v {v}") for v in ("1.0", "2.0")),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
+    *((name, f"This work is licensed under the GNU {kind} Public License, version {v}.") for name, kind, v in GNU),
+    *((name, "This program is free software: you can redistribute it and/or modify it under the terms of the GNU"
+       f" {kind} Public License as published by the Free Software Foundation, either version {v} of the License")
+      for name, kind, v in GNU),
+    *((f"CC-{code}-{v}", f"Licensed under CC {code} {v}.") for code in CREATIVE_COMMONS for v in EDITIONS),
+    *((f"CC-{code}-{v}", f"This work is licensed under a Creative Commons {title} {v} {edition} License.")
+      for code, title in CREATIVE_COMMONS.items() for v, edition in EDITIONS.items()),
+    ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
+    ("BSD", BSD),  # the opening alone doesn't tell how many clauses follow
+    ("BSD-2-Clause", BSD + BSD_CLAUSES + " This software is provided by"),
+    ("BSD-3-Clause", BSD + BSD_CLAUSES + " Neither the name of the copyright holder nor the names of its contributors may be used"
+     " to endorse or promote products derived from this software without specific prior written permission."),
 )
 
+# Words that make a notice one of another license. Early Creative Commons titles say NoDerivs.
+TELLING = {w: w for w in (
+    b"mit", b"isc", b"zlib", b"bsd", b"apache", b"mozilla", b"eclipse", b"boost", b"lesser", b"affero", b"by", b"nc", b"sa", b"nd",
+    b"attribution", b"noncommercial", b"sharealike", b"noderivatives", *(b"%d" % n for n in range(1, 10)),
+)} | {b"noderivs": b"noderivatives"}
+
+
+def telling(words: list[bytes]) -> list[bytes]:
+    """The names, variants and versions among the words; a version's zero can be left out."""
+    return [TELLING[w] for w in words if w in TELLING]
+
 
 def fingerprints(hashes: np.ndarray) -> list[tuple[int, int]]:
     """(hash, place) of the smallest of each ``WINNOW`` consecutive word runs."""
@@ -79,12 +127,20 @@ class LicenseIndex:
     def __init__(self, templates: Sequence[tuple[str, str]]):
         self.names = [name for name, _ in templates]
         self.words = [plain_words(text) for _, text in templates]
+        self.telling = [telling(words) for words in self.words]
         self.places: dict[int, list[tuple[int, int]]] = {}
         for t, words in enumerate(self.words):
             for value, place in fingerprints(word_hashes(b" ".join(words))) if words else ():
                 self.places.setdefault(value, []).append((t, place))
         self.values = np.array(sorted(self.places), np.uint64)
 
+    def same_license(self, t: int, words: list[bytes], first: int, end: int) -> bool:
+        """Whether the words found tell of the template's license; a version may go on after them."""
+        if not self.telling[t]:
+            return True
+        goes_on = words[end - 1].isdigit() and words[end - 1] != b"0"
+        return telling(words[first : end + (goes_on and words[end : end + 1] != [] and words[end].isdigit())]) == self.telling[t]
+
     def scan(self, text: str | None) -> list[tuple[str, float, int, int]]:
         """(license, coverage, first word, word after the last), in text order, without overlaps."""
         words = plain_words(text)
@@ -101,12 +157,16 @@ class LicenseIndex:
             tried[t] = start
             low = max(0, start - BAND)
             template = self.words[t]
+            around = words[low : start + len(template) + BAND]
+            if not {*self.telling[t]} <= {*telling(around)}:
+                continue
             padding = [b""] * (low - start + BAND)
-            matched, first, end = align(template, padding + words[low : start + len(template) + BAND])
-            coverage = matched / len(template)
-            if coverage >= LEAST_COVERAGE:
-                shift = low - len(padding)
-                found.append((coverage, matched, shift + first, shift + end, self.names[t]))
+            matched, first, end = align(template, padding + around)
+            coverage, shift = matched / len(template), low - len(padding)
+            first, end = first + shift, end + shift
+            if coverage >= LEAST_COVERAGE and self.same_license(t, words, first, end):
+                unmatched = len(template) + end - first - 2 * matched
+                found.append((coverage, matched - unmatched, first, end, self.names[t]))
         kept: list[tuple[str, float, int, int]] = []
         for coverage, _, first, end, name in sorted(found, key=lambda f: (-f[1], f[2], f[4])):
             if all(end <= a or first >= b for _, _, a, b in kept):
@@ -121,7 +181,8 @@ def scan_licenses(
 
     Places count the document's words (runs of letters, digits and non-ASCII
     characters, A-Z folded); ``end_word`` is the word after the last. Of
-    notices that overlap, the one with more matching words is reported. Texts
+    notices that overlap, the one is reported that has the most matching words
+    less those without a counterpart on either side. Texts
     that are null or hold no notice give no row; repeated rows report each.
     """
     index = LicenseIndex(templates)

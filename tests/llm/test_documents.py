@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from llm.texts import SCHEMA, make_documents, words_of
 from supplystar.llm.decontamination import find_benchmark_words, plain_words
 from supplystar.llm.language_model import score_texts, seat
-from supplystar.llm.licenses import scan_licenses
+from supplystar.llm.licenses import TEMPLATES, LicenseIndex, scan_licenses
 from supplystar.llm.mixing import mix_sources, sampled_copies
 from supplystar.llm.near_duplicates import near_duplicates
 from supplystar.llm.repeated_passages import remove_repeated_passages
@@ -161,6 +161,32 @@ def test_license_notices(spark):
     assert [(r.id, r.license, r.first_word, r.end_word) for r in found] == [(0, "MIT", 2, 7), (1, "Apache-2.0", 0, 9)]
 
 
+@pytest.mark.parametrize(
+    ("text", "license"),
+    [
+        ("This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License", "CC-BY-NC-4.0"),
+        ("This work is licensed under a Creative Commons Attribution-NoDerivs 3.0 Unported License", "CC-BY-ND-3.0"),
+        ("This work is licensed under the GNU Lesser General Public License, version 3.", "LGPL-3.0"),
+        ("This work is licensed under the GNU Lesser General Public License, version 2.1.", "LGPL-2.1"),
+        ("This work is licensed under the GNU General Public License, version 2.", "GPL-2.0"),
+        ("This work is licensed under the GNU General Public License, version 7.", None),
+        ("subject to the terms of the Mozilla Public License, v. 2.0. If a copy", "MPL-2.0"),
+        ("This is free and unencumbered software released into the public domain.", "Unlicense"),
+        ("Released under the ISC License.", "ISC"),
+        ("Released under the Moon License.", None),
+        ("Licensed under the Apache License, Version 2", "Apache-2.0"),
+    ],
+)
+def test_license_variants_are_told_apart(text, license):
+    found = [name for name, *_ in LicenseIndex(TEMPLATES).scan(f"One two. {text} and more words")]
+    assert found == ([license] if license else [])
+
+
+def test_each_notice_is_its_own_license():
+    index = LicenseIndex(TEMPLATES)
+    assert [[name for name, *_ in index.scan(text)] for _, text in TEMPLATES] == [[name] for name, _ in TEMPLATES]
+
+
 def test_empty_tables(empty, spark):
     none = spark.createDataFrame([], "item_id long, text string")
     assert remove_repeated_passages(empty).count() == 0
