@@ -2,20 +2,21 @@
 
 The folder is read with Structured Streaming's file source, which records in
 its checkpoint which files it has taken, so each file is processed once even
-across restarts. A file arrives whole (one row of text per file) and is cut
-into numbered lines, then parsed exactly as the batch reader parses
-extract lines. Each micro-batch writes its rows and its quarantine under its
+across restarts. Files are read line by line, a large one in several splits.
+Its lines are numbered from the number of lines in the splits before, then
+parsed exactly as the batch reader parses extract lines. Each micro-batch writes its rows and its quarantine under its
 batch id, replacing any earlier attempt of the same batch, so a replayed
 batch is not duplicated.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from supplystar.operators.ordering import checkpoint_folder
 from supplystar.plans.staging import STAGING_SCHEMA
 from supplystar.sources.extract import QUARANTINE_SCHEMA, parse_extract
 from supplystar.streaming.tables import read_partitioned
@@ -30,20 +31,26 @@ ROW_SCHEMA = T.StructType(
 
 
 def read_extract_files(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
-    """Files landing in ``landing`` as a stream of (file_name, text)."""
-    reader = spark.readStream.format("text").option("wholetext", True)
+    """Lines of the files landing in ``landing``, as a stream of (file_name, file_path, split, line)."""
+    reader = spark.readStream.format("text").option("lineSep", "\n")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    files = reader.load(landing)
-    return files.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("text"))
-
-
-def file_lines(files: DataFrame) -> DataFrame:
-    """(file_name, line_number, line) of whole files; a final line break ends
-    the last line rather than starting an empty one."""
-    body = F.regexp_replace(F.col("text"), r"\r?\n$", "")
-    return files.select("file_name", F.posexplode(F.split(body, r"\r?\n", -1)).alias("pos", "line")).select(
-        "file_name", (F.col("pos") + 1).cast("bigint").alias("line_number"), "line"
+    return reader.load(landing).select(
+        F.col("_metadata.file_name").alias("file_name"), F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_block_start").alias("split"), F.col("value").alias("line"),
+    )
+
+
+def file_lines(batch: DataFrame) -> DataFrame:
+    """(file_name, line_number, line) of one batch of the stream; a line ends with LF or CR LF."""
+    checkpoint_folder(batch.sparkSession)
+    # A split is read in order by one task, so its rows have consecutive ids. They are stored, as reading again may deal splits anew.
+    rows = batch.withColumn("id", F.monotonically_increasing_id()).checkpoint()
+    splits = rows.groupBy("file_path", "split").agg(F.min("id").alias("first"), F.count("*").alias("lines"))
+    before = Window.partitionBy("file_path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = splits.select("file_path", "split", (F.coalesce(F.sum("lines").over(before), F.lit(0)) - F.col("first") + 1).alias("shift"))
+    return rows.join(F.broadcast(shifts), ["file_path", "split"]).select(
+        "file_name", (F.col("id") + F.col("shift")).alias("line_number"), F.regexp_replace("line", r"\r$", "").alias("line")
     )
 
 
