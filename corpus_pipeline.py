@@ -21,6 +21,8 @@ from supplystar.sources.tables import read_table
 
 # Share of a text's letter groups that its language must know.
 LEAST_LANGUAGE_SCORE = 0.2
+# Consecutive words of a benchmark item that give a document away.
+WINDOW = 10
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -53,9 +55,17 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that hold ten consecutive words of a benchmark item."""
-    benchmark = read_table(spark, folder, "benchmark", spread_rows=False)
-    return find_benchmark_words(docs, benchmark).where("n_hit = 0").select(*docs.columns)
+    """Drop documents that hold ten consecutive words of a benchmark item.
+
+    An item of fewer words is common speech inside a longer text. It counts only
+    where it is more than half of the document.
+    """
+    words = F.size(F.regexp_extract_all("text", F.lit(r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"), F.lit(0)))
+    # Named by their length, items found tell how many words of them matched at once.
+    benchmark = read_table(spark, folder, "benchmark", spread_rows=False).select(F.least(words, F.lit(WINDOW)).alias("item_id"), "text")
+    found = find_benchmark_words(docs, benchmark, window=WINDOW)
+    leaked = F.exists("items", lambda n: (n.cast("int") == WINDOW) | (2 * n.cast("int") > F.col("n_words")))
+    return found.where(~leaked).select(*docs.columns)
 
 
 def mix_by_weight(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_benchmark_texts
 from llm.texts import SCHEMA, make_documents, words_of
 from supplystar.llm.decontamination import find_benchmark_words, plain_words
 from supplystar.llm.language_model import score_texts, seat
@@ -99,6 +100,16 @@ def test_benchmark_words_are_found_as_by_comparing_all(spark, docs):
         assert (row.n_words, row.n_hit, row["items"]) == (len(words), len(covered), sorted(names))
 
 
+def test_short_benchmark_items_drop_only_documents_they_make_up(spark, tmp_path):
+    long = "one two three four five six seven eight nine ten été"
+    items = [(1, "yes"), (2, "Blue, whale!"), (3, long), (None, "forty two"), (5, None), (6, "")]
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    kept = ["yes we saw it", "a blue whale is here", "one two three four five six", None, ""]
+    dropped = ["Yes.", "the blue whale", f"so {long} and many more words " * 3, "forty two"]
+    docs = spark.createDataFrame(list(enumerate(kept + dropped)), "doc_id long, text string")
+    assert sorted(r.doc_id for r in drop_benchmark_texts(spark, docs, str(tmp_path)).collect()) == list(range(len(kept)))
+
+
 def test_mix_reaches_its_targets(docs):
     rows = sampled_copies(docs).collect()
     assert Counter(rows) == Counter(sampled_copies(docs.repartition(7)).collect())
