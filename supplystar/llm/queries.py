@@ -1,7 +1,8 @@
 """Jobs over the tables of a text corpus: each takes a session and the input folder.
 
 ``documents`` has doc_id, text, lang and source; ``benchmark`` has item_id and
-text; ``embeddings`` has vec_id and embedding. Every job reads its whole table.
+text; ``embeddings`` has vec_id and embedding; ``labels`` has doc_id and quality.
+Every job reads its whole table.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from supplystar.llm.licenses import scan_licenses
 from supplystar.llm.mixing import sampled_copies
 from supplystar.llm.near_duplicates import near_duplicates
 from supplystar.llm.nearest_vectors import nearest_vectors
+from supplystar.llm.quality import fit_quality_model, score_quality
 from supplystar.llm.repeated_passages import remove_repeated_passages
 from supplystar.llm.token_counts import count_tokens
 from supplystar.sources.tables import read_table
@@ -88,3 +90,12 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose word pairs agree by at least four fifths."""
     groups = near_duplicates(documents(spark, folder), words=2, percent=80)
     return groups.select(F.col("id").alias("doc_id"), "n_shingles", "component_id", "kept")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How good each document is, learnt from two of three labelled documents."""
+    held_out = F.coalesce(fold(3) == 1, F.lit(False))
+    docs = documents(spark, folder).select("doc_id", "text")
+    labels = read_table(spark, folder, "labels", spread_rows=False).where(~held_out)
+    scores = score_quality(docs, fit_quality_model(docs, labels)).withColumnRenamed("id", "doc_id")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

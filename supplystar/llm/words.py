@@ -65,7 +65,7 @@ def word_blocks(text: bytes) -> Iterator[bytes]:
         at = end
 
 
-def _spans(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_spans(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The first byte of each word and the byte after it."""
     inside = np.zeros(len(raw) + 2, np.int8)
     inside[1:-1] = IS_WORD[raw]
@@ -78,7 +78,7 @@ def word_hashes(text: bytes, lower: bool = False) -> np.ndarray:
     codes, out = _CODES_LOWER if lower else _CODES, []
     for block in word_blocks(text):
         raw = np.frombuffer(block, np.uint8)
-        starts, ends = _spans(raw)
+        starts, ends = word_spans(raw)
         sums = _sums(codes[raw])
         out.append(mix((sums[ends] - sums[starts]) * powers(_BASE_INVERSE, len(raw))[starts]))
     return np.concatenate(out) if out else np.zeros(0, np.uint64)
@@ -89,7 +89,7 @@ def word_endings(text: bytes) -> np.ndarray:
     out = []
     for block in word_blocks(text):
         raw = np.frombuffer(block.translate(LOWER), np.uint8).astype(np.int64)
-        starts, ends = _spans(raw)
+        starts, ends = word_spans(raw)
         back = [np.where(ends - i >= starts, raw[ends - i], 0) for i in (1, 2, 3)]
         out.append(back[0] << 16 | back[1] << 8 | back[2])
     return np.concatenate(out) if out else np.zeros(0, np.int64)
