@@ -9,6 +9,8 @@ None of these puts a whole group or a whole table into one task:
 * :func:`running_totals` computes ranks and prefix sums over a global order by
   range-partitioning the rows, summing each range locally and adding the
   totals of the ranges before it (one small row per range).
+* :func:`running_by_group` does the same within groups, and finds each row's
+  neighbours, also for a group that is spread over many ranges.
 * :func:`trailing_sum` replaces a range window by an equi-join: each row is
   copied to the positions it contributes to, then grouped.
 """
@@ -83,6 +85,11 @@ def top_k_per_group(
     return ranked.drop("__salt", "__r1")
 
 
+def _sum_of(one: str, other: str) -> Column:
+    """The sum of two columns as an aggregate has it: NULL only where both are."""
+    return F.coalesce(F.col(one) + F.col(other), one, other)
+
+
 def running_totals(
     df: DataFrame,
     order: Sequence[Column],
@@ -120,20 +127,71 @@ def running_totals(
     everything = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     offsets = totals.select(
         "__range",
-        *[F.coalesce(F.sum(f"__t_{n}").over(before), F.lit(0)).alias(f"__o_{n}") for n in value_names],
+        *[F.sum(f"__t_{n}").over(before).alias(f"__o_{n}") for n in value_names],
         F.coalesce(F.sum("__t_rank").over(before), F.lit(0)).alias("__o_rank"),
         *[F.sum(f"__t_{n}").over(everything).alias(f"__g_{n}") for n in value_names],
     )
     joined = with_local.join(F.broadcast(offsets), "__range")
     out = joined.select(
         *df.columns,
-        *[(F.col(f"__o_{n}") + F.col(f"__l_{n}")).alias(n) for n in value_names],
+        *[_sum_of(f"__o_{n}", f"__l_{n}").alias(n) for n in value_names],
         *([(F.col("__o_rank") + F.col("__l_rank")).cast("bigint").alias(rank_col)] if rank_col else []),
         *([F.col(f"__g_{n}").alias(f"{n}_total") for n in value_names] if grand_totals else []),
     )
     return out
 
 
+def running_by_group(
+    df: DataFrame,
+    group: str,
+    order: Sequence[str],
+    sums: Mapping[str, Column],
+    beside: Mapping[str, tuple[int, Column]] | None = None,
+    ranges: int | None = None,
+) -> DataFrame:
+    """Add running sums within each group, and values of the row before (-1) or after (1).
+
+    ``order`` must be a total order within a group. Values in ``beside`` are
+    structs, null where there is no such row. The rows are split into ranges
+    by group and order, so a large group is shared by many tasks; what its
+    ranges owe each other is one row per range, and only groups cut by a range's
+    edge have such rows.
+    """
+    beside = beside or {}
+    checkpoint_folder(df.sparkSession)
+    ranges = ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    values = [c.alias(f"__v_{n}") for n, c in sums.items()] + [c.alias(f"__v_{n}") for n, (_, c) in beside.items()]
+    ranged = df.select("*", *values).repartitionByRange(ranges, group, *order).withColumn("__range", F.spark_partition_id())
+    ranged = ranged.checkpoint()
+    inside = Window.partitionBy("__range", group).orderBy(*order)
+    up_to = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    shift = {n: (F.lag if step < 0 else F.lead) for n, (step, _) in beside.items()}
+    local = ranged.select(
+        "*",
+        *[F.sum(f"__v_{n}").over(up_to).alias(f"__l_{n}") for n in sums],
+        *[shift[n](f"__v_{n}").over(inside).alias(f"__l_{n}") for n in beside],
+    )
+    place = F.struct(*order)
+    pieces = ranged.groupBy(group, "__range").agg(
+        *[F.sum(f"__v_{n}").alias(f"__v_{n}") for n in sums],
+        *[(F.max_by if step < 0 else F.min_by)(f"__v_{n}", place).alias(f"__v_{n}") for n, (step, _) in beside.items()],
+    )
+    across = Window.partitionBy(group).orderBy("__range")
+    edges = pieces.select(
+        F.col(group).alias("__group"), F.col("__range").alias("__in"),
+        F.count(F.lit(1)).over(Window.partitionBy(group)).alias("__pieces"),
+        *[F.sum(f"__v_{n}").over(across.rowsBetween(Window.unboundedPreceding, -1)).alias(f"__e_{n}") for n in sums],
+        *[shift[n](f"__v_{n}").over(across).alias(f"__e_{n}") for n in beside],
+    ).where("__pieces > 1")
+    # at most two rows per range
+    joined = local.join(F.broadcast(edges), (F.col("__range") == F.col("__in")) & F.col(group).eqNullSafe(F.col("__group")), "left")
+    return joined.select(
+        *df.columns,
+        *[_sum_of(f"__e_{n}", f"__l_{n}").alias(n) for n in sums],
+        *[F.coalesce(f"__l_{n}", f"__e_{n}").alias(n) for n in beside],
+    )
+
+
 def trailing_sum(
     df: DataFrame,
     position: str,

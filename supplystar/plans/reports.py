@@ -80,16 +80,16 @@ def delay_by_region_status(fct_ship: DataFrame, dim_location: DataFrame, dim_sta
 def top_products_by_department(fct_sales: DataFrame, dim_product: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` best-selling products by sales in each department.
 
-    Sales are summed per product before touching the dimension, so a product
-    with several dimension rows is not multiplied and a hot product costs one
-    row. Ties in sales go to the smaller product key.
+    Sales are summed per product before touching the dimension, so a hot
+    product costs one row. A product with several dimension rows takes the
+    greatest name and department, so it stands in one department only. Ties in
+    sales go to the smaller product key.
     """
     per_product = fct_sales.groupBy("product_key").agg(_total("sales").alias("sales"))
-    depts = dim_product.select(F.col("product_key").alias("__p"), "department_name").distinct()
-    names = dim_product.groupBy(F.col("product_key").alias("__n")).agg(F.max("product_name").alias("product_name"))
-    joined = per_product.join(depts, F.col("product_key") == F.col("__p"), "left").join(
-        names, F.col("product_key") == F.col("__n"), "left"
+    names = dim_product.groupBy(F.col("product_key").alias("__p")).agg(
+        *[F.max(c).alias(c) for c in ("product_name", "department_name")]
     )
+    joined = per_product.join(names, F.col("product_key") == F.col("__p"), "left")
     top = top_k_per_group(
         joined.select("department_name", "product_key", "product_name", "sales"),
         ["department_name"],

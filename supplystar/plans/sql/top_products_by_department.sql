@@ -1,10 +1,9 @@
 WITH per_product AS (SELECT product_key, sum(sales) AS sales FROM fct_sales_items GROUP BY product_key),
-     depts AS (SELECT DISTINCT product_key, department_name FROM dim_product),
-     names AS (SELECT product_key, max(product_name) AS product_name FROM dim_product GROUP BY product_key),
+     names AS (SELECT product_key, max(product_name) AS product_name, max(department_name) AS department_name
+               FROM dim_product GROUP BY product_key),
      joined AS (
-        SELECT d.department_name, p.product_key, n.product_name, p.sales
+        SELECT n.department_name, p.product_key, n.product_name, p.sales
         FROM per_product AS p
-        LEFT JOIN depts AS d ON p.product_key = d.product_key
         LEFT JOIN names AS n ON p.product_key = n.product_key),
      ranked AS (
         SELECT *, row_number() OVER (PARTITION BY department_name ORDER BY sales DESC NULLS LAST, product_key ASC NULLS LAST) AS r

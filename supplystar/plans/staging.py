@@ -9,6 +9,7 @@ staging table is either fully typed or not written at all.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from supplystar.operators.modeling import retype_columns
@@ -125,3 +126,25 @@ def retype_staging(raw: DataFrame) -> DataFrame:
             for f in STAGING_SCHEMA.fields
         ]
     )
+
+
+def sync_staging(staging: DataFrame, latest: DataFrame) -> DataFrame:
+    """Typed staging after the latest change of each item: (order_item_id, op, after).
+
+    Rows of a deleted item ('d') go. Rows of a changed item take the fields of
+    ``after``, NULLs included, and keep their other columns; an item without
+    rows gets one. All other rows stay, also those without an item id. A field
+    that does not convert to its staging type raises when the job runs.
+    """
+    fields = latest.schema["after"].dataType
+    after = F.when(F.col("op") != "d", F.col("after"))
+    changed = latest.select(F.col("order_item_id").alias("__item"), F.col("op").alias("__op"), after.alias("after"))
+    changed = changed.select("__item", "__op", *[F.col(f"after.{c}").alias(c) for c in fields.names])
+    types = {f.name: RETYPED[f.name] for f in fields if f.name in RETYPED and f.dataType != RETYPED[f.name]}
+    changed = retype_columns(changed, types).select("__item", "__op", *[F.col(c).alias(f"__{c}") for c in fields.names])
+    joined = staging.join(changed, F.col("order_item_id") == F.col("__item"), "full_outer")
+    values = {c: F.when(F.col("__item").isNotNull(), F.col(f"__{c}")).otherwise(F.col(c)) for c in fields.names}
+    values["order_item_id"] = F.coalesce("order_item_id", "__item")
+    return joined.where(F.col("__item").isNull() | (F.col("__op") != "d")).select(
+        *[values.get(f.name, F.col(f.name)).cast(f.dataType).alias(f.name) for f in STAGING_SCHEMA.fields]
+    )

@@ -1,20 +1,18 @@
 """The check-results store and reports over it.
 
-Results of every run are appended to a Parquet store partitioned by
-``run_id``. An append rewrites only the partitions of the runs it carries,
-with the union of what they held and the new rows, deduplicated, so
-retrying an append changes nothing and a run appended in pieces keeps every
-piece. Reports read the store and ignore exact repeats.
+Results of every run are appended to a store of parts, each partitioned by
+``run_id``. Nothing stored is written again by an append, so a stop loses no
+earlier result. The store is read without exact repeats: retrying an append
+changes nothing, and a run appended in pieces keeps every piece.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from supplystar.operators.ordering import scratch_folder
+from supplystar.sources.parts import PartTable
 
 HISTORY_SCHEMA = T.StructType(
     [
@@ -34,34 +32,21 @@ HISTORY_COLUMNS = [f.name for f in HISTORY_SCHEMA.fields]
 CHECK_KEY = ["suite", "table_name", "check_name", "column_name"]
 
 
+def _store(spark: SparkSession, store: str) -> PartTable:
+    return PartTable(spark, store, HISTORY_SCHEMA, partition_by=("run_id",))
+
+
 def read_store(spark: SparkSession, store: str) -> DataFrame:
-    """The stored results (empty when nothing was stored yet)."""
-    try:
-        df = spark.read.schema(HISTORY_SCHEMA).parquet(store)
-    except AnalysisException as err:
-        if err.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], HISTORY_SCHEMA)
-    return df.select(*HISTORY_COLUMNS)
+    """The stored results, each once (none when nothing was stored yet)."""
+    return _store(spark, store).read().distinct()
 
 
 def store_results(results: DataFrame, store: str) -> None:
-    """Append results to the store, idempotently, partitioned by run id."""
-    spark = results.sparkSession
+    """Append results to the store, partitioned by run id; stored ones don't double."""
+    table = _store(results.sparkSession, store)
     incoming = results.select(*[F.col(f.name).cast(f.dataType) for f in HISTORY_SCHEMA.fields]).distinct()
-    runs = incoming.select("run_id").distinct()
-    existing = read_store(spark, store).join(runs, "run_id", "left_semi")
-    merged = existing.unionByName(incoming).distinct()
-    staged_path = scratch_folder(spark, "results-append")
-    merged.write.mode("overwrite").parquet(staged_path)
-    staged = spark.read.schema(HISTORY_SCHEMA).parquet(staged_path).select(*HISTORY_COLUMNS)
-    (
-        staged.repartition("run_id")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run_id")
-        .parquet(store)
-    )
+    table.append(incoming.repartition("run_id"))
+    table.merge(lambda rows: rows.distinct())
 
 
 def quality_summary(history: DataFrame) -> DataFrame:

@@ -1,34 +1,26 @@
-"""The order-item change feed as streams: exactly-once changes, current item
-state, hourly counts and arrival lag.
-
-The feed is read with Structured Streaming; progress is checkpointed, so a
-restarted query neither loses nor repeats input. Sinks are idempotent
-per micro-batch:
-
-* the change store keeps each change once (its earliest-arrived copy),
-  partitioned by a hash bucket of the change id, so every copy of a change
-  meets the others in one partition; a batch rewrites only the buckets it
-  touches;
-* the item state comes from Spark's state store (deduplicate by change id,
-  then per item the change count and the change with the greatest lsn) and
-  is upserted into a table partitioned by a hash bucket of the item id;
-* hourly counts are recomputed for the commit hours a batch touched, from the
-  change store, so late changes update their hour's counts.
-
-Effects follow lsn order, not arrival order, so the results do not depend on
-how the feed is batched.
+"""The order-item change feed: exactly-once changes, hourly counts, arrival lag,
+and the state and history of the changed items.
+
+The feed is read with Structured Streaming. Each micro-batch is appended once
+to the change store, under a name made from the stream and the batch, so a
+restart neither loses nor repeats changes and no stored row is written again.
+
+A change may be delivered several times, and the copies may differ. Which copy
+counts is settled when the store is read: the one that arrived first, of
+equally early ones the one with the smallest lsn. Items follow lsn order, then
+change id, not arrival. So no result depends on how the feed was batched.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from supplystar.functions.calendar import start_of_hour, wall_micros
-from supplystar.operators.ordering import checkpoint_folder
-from supplystar.streaming.tables import first_per_key, read_partitioned, replace_keys, upsert_partitions, with_bucket
+from supplystar.operators.ordering import checkpoint_folder, running_by_group
+from supplystar.sources.parts import PartTable
 
 AFTER_SCHEMA = T.StructType(
     [
@@ -53,31 +45,16 @@ CHANGE_SCHEMA = T.StructType(
         T.StructField("after", AFTER_SCHEMA),
     ]
 )
-STORE_SCHEMA = T.StructType([*CHANGE_SCHEMA.fields, T.StructField("bucket", T.IntegerType())])
-STORE_BUCKETS = 64
-
 HOURLY_SCHEMA = T.StructType(
     [
         T.StructField("window_start", T.TimestampNTZType()),
         T.StructField("op", T.StringType()),
         T.StructField("changes", T.LongType()),
         T.StructField("items", T.LongType()),
-        T.StructField("commit_day", T.StringType()),
-    ]
-)
-
-STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("order_item_id", T.LongType()),
-        T.StructField("last_op", T.StringType()),
-        *AFTER_SCHEMA.fields,
-        T.StructField("last_lsn", T.LongType()),
-        T.StructField("change_count", T.LongType()),
-        T.StructField("bucket", T.IntegerType()),
+        T.StructField("counted_at", T.TimestampType()),
     ]
 )
-ITEM_COLUMNS = ["order_item_id", *[f.name for f in AFTER_SCHEMA.fields], "last_lsn", "change_count"]
-STATE_BUCKETS = 64
+AFTER_COLUMNS = AFTER_SCHEMA.names
 LATE_SECONDS = 3600
 
 
@@ -94,14 +71,24 @@ def read_change_stream(
     return reader.parquet(source)
 
 
-def _commit_day(ts: str = "commit_ts") -> F.Column:
-    return F.col(ts).cast("date").cast("string")
+def change_store(spark: SparkSession, store: str) -> PartTable:
+    return PartTable(spark, store, CHANGE_SCHEMA)
 
 
-def _first_copies(batch: DataFrame) -> DataFrame:
-    """One row per change id: the copy that arrived first, of equally early ones the smallest."""
-    first = F.min_by(F.struct(*[F.col(f.name) for f in CHANGE_SCHEMA.fields]), F.struct("arrival_ts", "lsn", "op", "order_item_id", "after"))
-    return batch.groupBy("change_id").agg(first.alias("__c")).select("__c.*")
+def first_copies(changes: DataFrame) -> DataFrame:
+    """One row per change id: the copy that arrived first, of equally early ones that with the smallest lsn."""
+    order = F.struct("arrival_ts", "lsn", "op", "order_item_id", "commit_ts", "after")
+    first = F.min_by(F.struct(*CHANGE_SCHEMA.names), order)
+    return changes.groupBy("change_id").agg(first.alias("first")).select("first.*")
+
+
+def stored_changes(spark: SparkSession, store: str) -> DataFrame:
+    """All changes of the store, each once."""
+    return first_copies(change_store(spark, store).read())
+
+
+def _hour() -> Column:
+    return start_of_hour(F.col("commit_ts"))
 
 
 def hourly_counts(changes: DataFrame) -> DataFrame:
@@ -121,81 +108,73 @@ def arrival_lag(changes: DataFrame) -> DataFrame:
     )
 
 
+def _all_copies(stored: DataFrame, ids: DataFrame) -> DataFrame:
+    """The stored copies of the given changes. Ids rise with time, so their range spares most of the store."""
+    least, most = ids.agg(F.min("change_id"), F.max("change_id")).first()
+    return stored.where(F.col("change_id").between(least, most)).join(ids, "change_id", "left_semi")
+
+
+def _recount(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """New counts of every hour that a batch touches, or from which it moves a change.
+
+    An hour that loses its last change gets a row without changes.
+    """
+    copies = _all_copies(stored, batch.select("change_id").distinct())
+    hours = copies.select(_hour().alias("window_start")).distinct().checkpoint()
+    first, last = hours.agg(F.min("window_start"), F.max("window_start")).first()
+    near = stored.where((F.col("commit_ts") >= F.lit(first)) & (F.col("commit_ts") < F.lit(last) + F.expr("interval 1 hour")))
+    ids = near.join(hours, _hour() == F.col("window_start"), "left_semi").select("change_id").distinct().checkpoint()
+    counts = hourly_counts(first_copies(_all_copies(stored, ids)))
+    recounted = hours.join(counts, "window_start", "left").withColumn("counted_at", F.current_timestamp())
+    return recounted.withColumns({name: F.coalesce(name, F.lit(0)) for name in ("changes", "items")})
+
+
 def start_change_store(
     stream: DataFrame, store: str, checkpoint: str, hourly: str | None = None, available_now: bool = True
 ) -> StreamingQuery:
-    """Keep every change once in ``store`` (and hourly counts in ``hourly``)."""
+    """Append the stream's changes to ``store``, and the counts of the hours they touch to ``hourly``."""
     checkpoint_folder(stream.sparkSession)
 
     def sink(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        firsts = with_bucket(_first_copies(batch), "change_id", STORE_BUCKETS)
-        if hourly is not None:
-            # hours of this batch's changes and of the copies they may replace
-            stored = read_partitioned(spark, store, STORE_SCHEMA).join(
-                firsts.select("change_id", "bucket"), ["change_id", "bucket"], "left_semi"
-            )
-            hours = (
-                firsts.select(_hour().alias("window_start"))
-                .unionByName(stored.select(_hour().alias("window_start")))
-                .distinct()
-                .checkpoint(eager=True)
-            )
-        upsert_partitions(firsts, store, STORE_SCHEMA, "bucket", first_per_key(["change_id"], ["arrival_ts"]))
-        if hourly is not None:
-            changes = read_partitioned(spark, store, STORE_SCHEMA).where(F.col("commit_ts").isNotNull())
-            touched = changes.join(hours.withColumnRenamed("window_start", "__h"), _hour() == F.col("__h"), "left_semi")
-            counts = hourly_counts(touched).withColumn("commit_day", _commit_day("window_start"))
-            upsert_partitions(counts, hourly, HOURLY_SCHEMA, "commit_day", replace_keys(["window_start", "op"], hours))
+        # The query's id lives in its checkpoint: a new stream into an old store has other names.
+        part = f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{epoch_id}"
+        table = change_store(spark, store)
+        table.append(first_copies(batch), part)
+        if hourly is not None and not batch.isEmpty():
+            counts = PartTable(spark, hourly, HOURLY_SCHEMA)
+            counts.append(_recount(batch, table.read()), part)
+            counts.merge(_last_counts)
+        table.merge(first_copies)
 
     writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def _hour() -> F.Column:
-    return start_of_hour(F.col("commit_ts").cast("timestamp_ntz"))
+def _last_counts(counts: DataFrame) -> DataFrame:
+    """For each hour the rows that were counted last."""
+    last = counts.groupBy("window_start").agg(F.max("counted_at").alias("counted_at"))
+    return counts.join(last, ["window_start", "counted_at"], "left_semi")
 
 
-def start_item_state(stream: DataFrame, state: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Keep the current state of every changed item in ``state``.
+def stored_hourly_counts(spark: SparkSession, hourly: str) -> DataFrame:
+    """The present counts of each commit hour and operation."""
+    counts = _last_counts(PartTable(spark, hourly, HOURLY_SCHEMA).read())
+    return counts.where("changes > 0").select("window_start", "op", "changes", "items")
 
-    The stream is deduplicated on change id in Spark's state store; per item
-    the count of changes and the change with the greatest lsn are aggregated
-    there too, and each batch's updated items replace their rows.
-    """
-    latest = F.max(F.struct(F.col("lsn"), F.col("op"), F.col("after")))
-    per_item = (
-        stream.dropDuplicates(["change_id"])
-        .groupBy("order_item_id")
-        .agg(F.count(F.lit(1)).alias("change_count"), latest.alias("__last"))
-    )
 
-    def sink(batch: DataFrame, epoch_id: int) -> None:
-        rows = batch.select(
-            "order_item_id",
-            F.col("__last.op").alias("last_op"),
-            *[F.col(f"__last.after.{f.name}").alias(f.name) for f in AFTER_SCHEMA.fields],
-            F.col("__last.lsn").alias("last_lsn"),
-            "change_count",
-        )
-        upsert_partitions(with_bucket(rows, "order_item_id", STATE_BUCKETS), state, STATE_SCHEMA, "bucket", replace_keys(["order_item_id"]))
-
-    writer = per_item.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+def latest_changes(changes: DataFrame) -> DataFrame:
+    """Each item's latest change: (order_item_id, op, after, last_lsn, change_count)."""
+    latest = F.max_by(F.struct("op", "after", "lsn"), F.struct("lsn", "change_id"))
+    grouped = changes.groupBy("order_item_id").agg(latest.alias("latest"), F.count(F.lit(1)).alias("change_count"))
+    return grouped.select("order_item_id", "latest.op", "latest.after", F.col("latest.lsn").alias("last_lsn"), "change_count")
 
 
-def deduplicated_changes(spark: SparkSession, store: str) -> DataFrame:
-    """The change store as delivered once per change."""
-    return read_partitioned(spark, store, STORE_SCHEMA).select(
-        "change_id", "lsn", "op", "commit_ts", "arrival_ts", "order_item_id"
-    )
-
-
-def current_items(spark: SparkSession, state: str) -> DataFrame:
+def current_items(changes: DataFrame) -> DataFrame:
     """Items whose latest change is not a delete, with that change's values."""
-    return read_partitioned(spark, state, STATE_SCHEMA).where(F.col("last_op") != "d").select(*ITEM_COLUMNS)
+    live = latest_changes(changes).where("op != 'd'")
+    return live.select("order_item_id", *[F.col(f"after.{c}").alias(c) for c in AFTER_COLUMNS], "last_lsn", "change_count")
 
 
 def current_status_counts(items: DataFrame) -> DataFrame:
@@ -203,3 +182,41 @@ def current_status_counts(items: DataFrame) -> DataFrame:
     return items.groupBy("order_status").agg(
         F.count(F.lit(1)).alias("items"), F.sum("sales").alias("sales")
     )
+
+
+def item_versions(changes: DataFrame) -> DataFrame:
+    """Every version of each item with the time it was valid.
+
+    A change that is not a delete begins a version, which lasts until the
+    item's next change. ``new_stay`` marks versions whose status differs from
+    the version before, or that follow a delete or nothing.
+    """
+    ordered = running_by_group(
+        changes, "order_item_id", ["lsn", "change_id"],
+        sums={"version": (F.col("op") != "d").cast("int")},
+        beside={"before": (-1, F.struct("op", "after.order_status")), "next": (1, F.struct("commit_ts"))},
+    )
+    goes_on = (F.col("before.op") != "d") & F.col("before.order_status").eqNullSafe(F.col("after.order_status"))
+    return ordered.where("op != 'd'").select(
+        "order_item_id", F.col("version").cast("int").alias("version"), F.col("commit_ts").alias("valid_from"),
+        F.col("next.commit_ts").alias("valid_to"), F.col("next").isNull().alias("is_current"),
+        *[F.col(f"after.{c}").alias(c) for c in AFTER_COLUMNS], (~F.coalesce(goes_on, F.lit(False))).alias("new_stay"),
+    )
+
+
+def status_dwell_times(versions: DataFrame) -> DataFrame:
+    """How long items stay in each order status, from their versions.
+
+    A stay that still lasts counts among ``stays`` and ``open_stays`` but not
+    in the mean and the longest duration.
+    """
+    numbered = running_by_group(versions, "order_item_id", ["version"], sums={"stay": F.col("new_stay").cast("int")})
+    stays = numbered.groupBy("order_item_id", "stay").agg(
+        F.min("order_status").alias("order_status"), F.bool_or("is_current").alias("open"),
+        F.min_by("valid_from", "version").alias("first"), F.max_by("valid_to", "version").alias("last"),
+    )
+    hours = F.when(~F.col("open"), (wall_micros(F.col("last")) - wall_micros(F.col("first"))) / F.lit(3.6e9))
+    return stays.groupBy("order_status").agg(
+        F.count(F.lit(1)).alias("stays"), F.count_if("open").alias("open_stays"),
+        F.avg(hours).alias("mean_hours"), F.max(hours).alias("max_hours"),
+    )

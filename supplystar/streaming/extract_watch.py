@@ -4,9 +4,8 @@ The folder is read with Structured Streaming's file source, which records in
 its checkpoint which files it has taken, so each file is processed once even
 across restarts. Files are read line by line, a large one in several splits.
 Its lines are numbered from the number of lines in the splits before, then
-parsed exactly as the batch reader parses extract lines. Each micro-batch writes its rows and its quarantine under its
-batch id, replacing any earlier attempt of the same batch, so a replayed
-batch is not duplicated.
+parsed exactly as the batch reader parses extract lines. Each micro-batch appends
+its rows and its quarantine under the batch's name, so a replayed batch counts once.
 """
 
 from __future__ import annotations
@@ -19,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from supplystar.operators.ordering import checkpoint_folder
 from supplystar.plans.staging import STAGING_SCHEMA
 from supplystar.sources.extract import QUARANTINE_SCHEMA, parse_extract
-from supplystar.streaming.tables import read_partitioned
+from supplystar.sources.parts import PartTable
 
 ROW_SCHEMA = T.StructType(
     [
@@ -58,9 +57,13 @@ def start_extract_watch(files: DataFrame, out: str, checkpoint: str, available_n
     """Parse every landed file into ``out/rows`` and ``out/quarantine``."""
 
     def sink(batch: DataFrame, epoch_id: int) -> None:
+        spark = batch.sparkSession
+        part = f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{epoch_id}"
         good, bad = parse_extract(file_lines(batch))
-        good.write.mode("overwrite").parquet(f"{out}/rows/batch={epoch_id}")
-        bad.write.mode("overwrite").parquet(f"{out}/quarantine/batch={epoch_id}")
+        for rows, name, schema in ((good, "rows", ROW_SCHEMA), (bad, "quarantine", QUARANTINE_SCHEMA)):
+            table = PartTable(spark, f"{out}/{name}", schema)
+            table.append(rows, part)
+            table.merge()
 
     writer = files.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -69,10 +72,8 @@ def start_extract_watch(files: DataFrame, out: str, checkpoint: str, available_n
 
 def ingested_rows(spark: SparkSession, out: str) -> DataFrame:
     """All rows ingested so far."""
-    schema = T.StructType([*ROW_SCHEMA.fields, T.StructField("batch", T.LongType())])
-    return read_partitioned(spark, f"{out}/rows", schema).select(*[f.name for f in ROW_SCHEMA.fields])
+    return PartTable(spark, f"{out}/rows", ROW_SCHEMA).read()
 
 
 def quarantined_records(spark: SparkSession, out: str) -> DataFrame:
-    schema = T.StructType([*QUARANTINE_SCHEMA.fields, T.StructField("batch", T.LongType())])
-    return read_partitioned(spark, f"{out}/quarantine", schema).select(*[f.name for f in QUARANTINE_SCHEMA.fields])
+    return PartTable(spark, f"{out}/quarantine", QUARANTINE_SCHEMA).read()

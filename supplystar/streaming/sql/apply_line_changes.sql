@@ -1,6 +1,11 @@
-WITH firsts AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY change_id ORDER BY arrival_ts) AS copy FROM line_changes) AS numbered WHERE copy = 1)
+WITH firsts AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY change_id ORDER BY arrival_ts, lsn) AS copy FROM line_changes
+    ) AS numbered WHERE copy = 1
+)
 , per_item AS (
-    SELECT order_item_id, count(*) AS change_count, max(lsn) AS last_lsn, arg_max(op, lsn) AS op, arg_max(after, lsn) AS after
+    SELECT order_item_id, count(*) AS change_count, max(lsn) AS last_lsn,
+           last(op ORDER BY lsn, change_id) AS op, last(after ORDER BY lsn, change_id) AS after
     FROM firsts GROUP BY order_item_id)
 SELECT order_item_id, after.order_id AS order_id, after.order_status AS order_status, after.shipping_date AS shipping_date,
        after.delivery_status AS delivery_status, after.late_delivery_risk AS late_delivery_risk,

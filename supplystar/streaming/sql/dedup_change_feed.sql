@@ -1,2 +1,6 @@
-WITH firsts AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY change_id ORDER BY arrival_ts) AS copy FROM line_changes) AS numbered WHERE copy = 1)
+WITH firsts AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY change_id ORDER BY arrival_ts, lsn) AS copy FROM line_changes
+    ) AS numbered WHERE copy = 1
+)
 SELECT change_id, lsn, op, commit_ts, arrival_ts, order_item_id FROM firsts

@@ -5,7 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from supplystar.operators.ordering import running_totals, top_k_per_group, trailing_sum
+from supplystar.operators.ordering import running_by_group, running_totals, top_k_per_group, trailing_sum
 
 
 def test_top_k_per_group_matches_sorting(spark):
@@ -47,3 +47,25 @@ def test_trailing_sum_skips_missing_days(spark):
     df = spark.createDataFrame([(d, 10 ** i) for i, d in enumerate(days)], "day date, v bigint")
     got = {r["day"]: r["s"] for r in trailing_sum(df, "day", 7, {"s": F.col("v")}).collect()}
     assert got == {days[0]: 1, days[1]: 11, days[2]: 110, days[3]: 1110}
+
+
+def test_running_sums_and_neighbours_of_a_group_in_many_ranges(spark):
+    rows = [(None if g == 3 else g, i, (i * 7) % 5) for g, n in ((1, 400), (2, 3), (3, 50), (4, 1)) for i in range(n)]
+    found = running_by_group(
+        spark.createDataFrame(rows, "g int, i int, v int"), "g", ["i"], sums={"total": F.col("v")},
+        beside={"before": (-1, F.struct("v")), "after": (1, F.struct("v"))}, ranges=9,
+    )
+    expected = set()
+    for group in {g for g, _, _ in rows}:
+        values = [v for g, _, v in rows if g == group]
+        for i, v in enumerate(values):
+            before, after = ((values[j],) if 0 <= j < len(values) else None for j in (i - 1, i + 1))
+            expected.add((group, i, v, sum(values[: i + 1]), before, after))
+    assert {tuple(tuple(x) if isinstance(x, tuple) else x for x in r) for r in found.collect()} == expected
+
+
+def test_running_total_of_rows_without_a_value_is_the_total_so_far(spark):
+    rows = [(i, None if i < 5 or 20 <= i < 60 else i) for i in range(80)]
+    found = running_totals(spark.createDataFrame(rows, "i int, v int"), [F.col("i")], {"total": F.col("v")}, ranges=16)
+    totals = {r.i: r.total for r in found.collect()}
+    assert totals == {i: sum(v or 0 for _, v in rows[: i + 1]) if i >= 5 else None for i, _ in rows}

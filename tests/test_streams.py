@@ -1,7 +1,8 @@
-"""Change-feed streams against brute-force answers, fed in several files and restarted."""
+"""The change store fed in several files and restarted, against plain Python over the same changes."""
 
 import os
 import tempfile
+from collections import defaultdict
 
 import pandas as pd
 import pyarrow.parquet as pq
@@ -35,51 +36,48 @@ def run_in_two_parts(spark, source, start, chunks=4):
     return work
 
 
-def feed(data_root):
-    return pd.read_parquet(f"{data_root}/odd/line_changes.parquet")
+def counted_changes(data_root) -> list[dict]:
+    """Each change once: the copy that arrived first, then the one with the smallest lsn."""
+    rows = pq.read_table(f"{data_root}/odd/line_changes.parquet").to_pylist()
+    first = {}
+    for row in sorted(rows, key=lambda r: (r["arrival_ts"], r["lsn"])):
+        first.setdefault(row["change_id"], row)
+    return list(first.values())
 
 
-def test_dedup_and_hourly_counts(spark, data_root):
-    src = f"{data_root}/odd/line_changes.parquet"
+def test_batches_and_restarts_leave_no_trace_in_the_results(spark, data_root):
+    source = f"{data_root}/odd/line_changes.parquet"
     work = run_in_two_parts(
-        spark, src, lambda s, w: changes.start_change_store(s, f"{w}/store", f"{w}/ckpt", f"{w}/hourly")
+        spark, source, lambda s, w: changes.start_change_store(s, f"{w}/store", f"{w}/checkpoint", f"{w}/hourly")
     )
-    df = feed(data_root)
-    first = df.sort_values("arrival_ts").drop_duplicates("change_id")
-    cols = ["change_id", "lsn", "op", "commit_ts", "arrival_ts", "order_item_id"]
-    got = changes.deduplicated_changes(spark, f"{work}/store").toPandas()
-    as_set = lambda d: {tuple(pd.Timestamp(v) if isinstance(v, (pd.Timestamp,)) else v for v in row) for row in d[cols].itertuples(index=False)}
-    assert as_set(got) == as_set(first)
-
-    hourly = changes.read_partitioned(spark, f"{work}/hourly", changes.HOURLY_SCHEMA).toPandas()
-    first = first.assign(window_start=first["commit_ts"].dt.floor("h"))
-    want_h = first.groupby(["window_start", "op"]).agg(changes=("change_id", "nunique"), items=("order_item_id", "nunique"))
-    got_h = {(pd.Timestamp(r.window_start), r.op): (r.changes, r.items) for r in hourly.itertuples()}
-    want_h = {(pd.Timestamp(k[0]), k[1]): (v["changes"], v["items"]) for k, v in want_h.iterrows()}
-    assert got_h == want_h
-
-
-def test_item_state_follows_lsn_and_survives_restart(spark, data_root):
-    # redelivered copies in this feed are identical, so any copy may count
-    src = f"{data_root}/sf0.01/line_changes.parquet"
-    work = run_in_two_parts(spark, src, lambda s, w: changes.start_item_state(s, f"{w}/state", f"{w}/ckpt"))
-    got = changes.current_items(spark, f"{work}/state").toPandas().set_index("order_item_id").sort_index()
-
-    df = pd.read_parquet(src).drop_duplicates("change_id")
-    counts = df.groupby("order_item_id")["change_id"].nunique()
-    last = df.sort_values("lsn").groupby("order_item_id").tail(1).set_index("order_item_id")
-    live = last[last["op"] != "d"]
-    assert sorted(got.index) == sorted(live.index)
-    for item, row in live.iterrows():
-        g = got.loc[item]
-        after = row["after"]
-        assert g["last_lsn"] == row["lsn"] and g["change_count"] == counts[item]
-        assert g["order_status"] == after["order_status"] and g["order_item_quantity"] == after["order_item_quantity"]
-        assert (pd.isna(g["shipping_date"]) and after["shipping_date"] is None) or g["shipping_date"] == after["shipping_date"]
+    parts = changes.change_store(spark, f"{work}/store").parts()
+    assert len(parts) == 4 and len({p.part.rsplit("-", 1)[0] for p in parts}) == 1 and "None" not in parts[0].part
+    expected = counted_changes(data_root)
+    stored = changes.stored_changes(spark, f"{work}/store")
+    columns = ["change_id", "lsn", "op", "commit_ts", "arrival_ts", "order_item_id"]
+    assert {tuple(r) for r in stored.select(*columns).collect()} == {tuple(r[c] for c in columns) for r in expected}
+    assert stored.count() == len(expected)
+
+    hours = defaultdict(list)
+    for row in expected:
+        hours[row["commit_ts"].replace(minute=0, second=0, microsecond=0), row["op"]].append(row["order_item_id"])
+    counts = changes.stored_hourly_counts(spark, f"{work}/hourly").collect()
+    assert {tuple(r) for r in counts} == {(*k, len(v), len(set(v))) for k, v in hours.items()}
+    assert len(counts) == len(hours)
+
+    items = defaultdict(list)
+    for row in sorted(expected, key=lambda r: (r["lsn"], r["change_id"])):
+        items[row["order_item_id"]].append(row)
+    live = {
+        (item, *((rows[-1]["after"] or {}).get(c) for c in changes.AFTER_COLUMNS), rows[-1]["lsn"], len(rows))
+        for item, rows in items.items()
+        if rows[-1]["op"] != "d"
+    }
+    assert {tuple(r) for r in changes.current_items(stored).collect()} == live
 
 
 def test_arrival_lag(spark, data_root):
-    first = feed(data_root).sort_values("arrival_ts").drop_duplicates("change_id")
+    first = pd.DataFrame(counted_changes(data_root))
     df = spark.createDataFrame(first[["change_id", "commit_ts", "arrival_ts", "order_item_id", "op", "lsn"]])
     got = {r["commit_day"]: (r["changes"], r["late_changes"], r["max_lag_seconds"]) for r in changes.arrival_lag(df).collect()}
     lag = (first["arrival_ts"] - first["commit_ts"]).dt.total_seconds()
