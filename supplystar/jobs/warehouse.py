@@ -93,11 +93,11 @@ def dim_location(spark: SparkSession, folder: str) -> DataFrame:
 
 def dim_date(spark: SparkSession, folder: str) -> DataFrame:
     stg = typed_staging(spark, folder)
-    return mart.dim_date(core.orders(stg, core.location(stg)), core.shipping(stg))
+    return mart.dim_date(core.order_headers(stg), stg.where("order_id is not null"))
 
 
 def dim_order_status(spark: SparkSession, folder: str) -> DataFrame:
-    return mart.dim_order_status(core_orders(spark, folder))
+    return mart.dim_order_status(core.order_headers(typed_staging(spark, folder)))
 
 
 def dim_shipping_mode(spark: SparkSession, folder: str) -> DataFrame:

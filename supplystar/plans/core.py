@@ -89,31 +89,35 @@ def delivery_status(stg: DataFrame) -> DataFrame:
     return keyed_dimension(stg, "delivery_status", "delivery_status_id", text_key, False, "delivery_status_name")
 
 
-def orders(stg: DataFrame, location_table: DataFrame) -> DataFrame:
-    """Distinct order headers, each with the key of its location.
-
-    The header's location hash is computed from its own eight fields and
-    then looked up in the location table, so a hash held by several location
-    rows gives one header row per match, and a hash the table lacks gives
-    NULL. An order whose items disagree yields one row per version.
-    """
-    rows = stg.where(F.col("order_id").isNotNull()).select(
-        "order_id", "order_customer_id", "order_date", "order_status", "payment_type", *LOCATION_FIELDS
-    )
-    headers = with_location_key(rows, "location_hash").select(
+def order_headers(stg: DataFrame) -> DataFrame:
+    """The header of each item row that has an order id, repeated and without its location's key."""
+    return stg.where(F.col("order_id").isNotNull()).select(
         "order_id",
         F.col("order_customer_id").alias("customer_id"),
         "order_date",
         "order_status",
         F.col("payment_type").alias("transaction_type"),
-        "location_hash",
-    ).distinct()
-    loc_keys = location_table.select(F.col("location_id"))
-    return headers.join(loc_keys, headers["location_hash"] == loc_keys["location_id"], "left").select(
-        "order_id", "customer_id", "order_date", "order_status", "transaction_type", loc_keys["location_id"]
+        *LOCATION_FIELDS,
     )
 
 
+def orders(stg: DataFrame, location_table: DataFrame) -> DataFrame:
+    """Distinct order headers, each with the key of its location.
+
+    Rendering a place as text and hashing it is costly, so it is done once for
+    each distinct place, and the headers take the hash over. It is then looked
+    up in the location table: a hash held by several location rows gives one
+    header row per match, and a hash the table lacks gives NULL. An order
+    whose items disagree yields one row per version.
+    """
+    places = location(stg).select(F.col("location_id").alias("location_hash"), *[F.col(c).alias(f"__{c}") for c in LOCATION_FIELDS])
+    same_place = [F.col(c).eqNullSafe(F.col(f"__{c}")) for c in LOCATION_FIELDS]
+    columns = ["order_id", "customer_id", "order_date", "order_status", "transaction_type"]
+    headers = order_headers(stg).distinct().join(places, same_place, "left").select(*columns, "location_hash").distinct()
+    keys = location_table.select("location_id")
+    return headers.join(keys, F.col("location_hash") == F.col("location_id"), "left").select(*columns, "location_id")
+
+
 def shipping(stg: DataFrame, modes: DataFrame | None = None, statuses: DataFrame | None = None) -> DataFrame:
     """Distinct shipments per order with mode and status replaced by their keys.
 
