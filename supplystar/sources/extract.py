@@ -197,31 +197,36 @@ def parse_extract(lines: DataFrame, schema: T.StructType = STAGING_SCHEMA) -> tu
     """
     checkpoint_folder(lines.sparkSession)
     # records feed both the headers and the bodies: freeze them once
-    assembled = spread(assemble_records(lines).checkpoint(eager=True))
-    records = assembled.select(
+    records = spread(assemble_records(lines).checkpoint())
+    names = _header_names(F.col("record"))
+    headers = records.where(F.col("source_line") == 1).select(F.col("source_file").alias("__hfile"), names.alias("__header"))
+    # Where each column stands in the file's fields; other columns may repeat or have no name.
+    headers = headers.select(
+        "*",
+        F.array(*[F.array_position("__header", F.lit(f.name)) for f in schema.fields]).alias("__places"),
+        F.filter(F.array(*[F.lit(f.name) for f in schema.fields]), lambda name: F.size(F.filter("__header", lambda h: h == name)) > 1)
+        .alias("__repeated"),
+    )
+    body = records.where(F.col("source_line") > 1).select(
         "*", split_fields(F.col("record")).alias("__fields"), well_formed(F.col("record")).alias("__whole")
-    ).checkpoint(eager=True)
-    headers = records.where(F.col("source_line") == 1).select(
-        F.col("source_file").alias("__hfile"), _header_names(F.col("record")).alias("__header")
     )
-    body = records.where(F.col("source_line") > 1).join(headers, F.col("source_file") == F.col("__hfile"), "left")
+    body = body.join(headers, F.col("source_file") == F.col("__hfile"), "left")
     fits = (F.size("__fields") == F.size("__header")) & F.col("__whole")
-    # raw texts by name, then converted values, each carried as one struct
+    # raw texts by place, then converted values, each carried as one struct
     # column so the plan stays narrow; every value is looked up and converted
     # once per record
-    by_name = F.map_from_arrays(F.col("__header"), F.col("__fields"))
+    values = [F.get("__fields", (F.col("__places")[i] - 1).cast("int")).alias(f.name) for i, f in enumerate(schema.fields)]
     raw = body.select(
         "source_file",
         "source_line",
         "record",
         "__header",
+        "__repeated",
         "__whole",
         fits.alias("__fits"),
         F.size("__header").alias("__n_header"),
         F.size("__fields").alias("__n_fields"),
-        F.when(fits, F.struct(*[F.element_at(by_name, F.lit(f.name)).alias(f.name) for f in schema.fields])).alias(
-            "__raw"
-        ),
+        F.when(fits, F.struct(*values)).alias("__raw"),
     )
     typed = raw.select(
         "*",
@@ -245,11 +250,12 @@ def parse_extract(lines: DataFrame, schema: T.StructType = STAGING_SCHEMA) -> tu
             ~F.col("__fits"),
             F.format_string("expected %d fields, found %d", F.col("__n_header"), F.col("__n_fields")),
         )
+        .when(F.size("__repeated") > 0, F.concat(F.lit("repeated column: "), F.array_join("__repeated", ",")))
         .when(F.size(missing) > 0, F.concat(F.lit("missing column: "), F.array_join(missing, ",")))
         .when(F.size(failed) > 0, F.concat(F.lit("bad value: "), F.array_join(failed, ",")))
     )
     checked = typed.select("source_file", "source_line", "record", reason.alias("reason"), "__t")
-    checked = checked.checkpoint(eager=True)
+    checked = checked.checkpoint()
     good = checked.where(F.col("reason").isNull()).select(
         *[F.col(f"__t.{f.name}").alias(f.name) for f in schema.fields],
         "source_file",

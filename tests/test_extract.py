@@ -117,3 +117,25 @@ def test_long_quoted_field_and_exact_numbers(spark):
     rows = sorted((r["n"], r["x"], len(r["t"])) for r in good.collect())
     assert rows == [(-4, 1000.0, 1), (1, 2.5, 1_000_000)]
     assert sorted(r["reason"] for r in bad.collect()) == ["bad value: n", "bad value: n", "bad value: x"]
+
+
+def test_odd_headers_and_open_quotes_concern_their_own_file_only(spark):
+    """Unnamed and repeated columns, and a quote that is never closed; all files are made up."""
+    names, values = ",".join(STAGING_COLUMNS), ["5" if c == "order_item_id" else "" for c in STAGING_COLUMNS]
+    row = ",".join(values)
+    files = {
+        "unnamed.csv": [f",{names},,note,note", f"x,{row},y,n1,n2", f"x,{row}"],
+        "repeated.csv": [f"{names},market", f"{row},EU"],
+        "open.csv": [names, row, f'"never closed{row}', row, row],
+        "plain.csv": [names, row],
+    }
+    lines = [(name, i + 1, line) for name, rows in files.items() for i, line in enumerate(rows)]
+    good, bad = extract.parse_extract(spark.createDataFrame(lines, "file_name string, line_number bigint, line string"))
+    found = {(r.source_file, r.source_line, r.order_item_id) for r in good.collect()}
+    assert found == {("unnamed.csv", 2, 5), ("open.csv", 2, 5), ("plain.csv", 2, 5)}
+    reasons = {(r.source_file, r.source_line): r.reason for r in bad.collect()}
+    assert reasons == {
+        ("unnamed.csv", 3): "expected 57 fields, found 54",
+        ("repeated.csv", 2): "repeated column: market",
+        ("open.csv", 3): "quotes don't match",
+    }
