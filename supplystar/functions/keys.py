@@ -143,13 +143,6 @@ def with_double_texts(df: DataFrame, cols: Sequence[str], prefix: str = "__text_
     return tmp.select(*[F.col(f"`{c}`") for c in df.columns], *finals)
 
 
-def key_text(c: Column, data_type: T.DataType | None = None) -> Column:
-    """Text of a key field: doubles via :func:`double_text`, others by cast."""
-    if isinstance(data_type, (T.DoubleType, T.FloatType)):
-        return double_text(c)
-    return c.cast("string")
-
-
 def surrogate_key(fields: Sequence[Column]) -> Column:
     """MD5 of the fields' text joined by '-', NULLs replaced by the generic marker."""
     return F.md5(F.concat_ws("-", *[F.coalesce(f.cast("string"), F.lit(NULL_MARKER)) for f in fields]))

@@ -44,3 +44,9 @@ def upsert_staging_from_extract(spark: SparkSession, folder: str) -> DataFrame:
     root = scratch_folder(spark, "staging-upsert")
     written = publish.publish_tables({STAGING_TABLE: merged}, root, STAGING_LAYER)
     return spark.read.schema(STAGING_SCHEMA).parquet(written[STAGING_TABLE])
+
+
+def extract_change_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per staging column, how many existing order items the new extract would change or empty."""
+    batch, _ = parse_and_store(read_table(spark, folder, EXTRACT), scratch_folder(spark, "extract"))
+    return extract.change_report(typed_staging(spark, folder), spark.read.parquet(batch))

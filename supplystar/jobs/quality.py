@@ -11,7 +11,6 @@ import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from supplystar.jobs import pipeline
 from supplystar.jobs.common import AS_OF, HISTORY_TABLE, rules
@@ -21,6 +20,7 @@ from supplystar.plans.staging import RETYPED, STAGING_COLUMNS
 from supplystar.operators.ordering import scratch_folder
 from supplystar.quality import details, history, suites
 from supplystar.quality.checks import Check, check_columns, column_types, evaluate
+from supplystar.quality.profile import profile_columns
 from supplystar.sources.publish import new_version
 from supplystar.sources.tables import read_table
 
@@ -150,9 +150,12 @@ def run_checkpoint(spark: SparkSession, folder: str) -> DataFrame:
             suites.validate_mart_keys(pipeline.mart_of(tables)).select(*cols),
         ],
     )
-    per_suite = suites.gate_verdict(results)
-    overall = suites.gate_verdict(results.withColumn("suite", F.lit("ALL")))
-    return per_suite.unionByName(overall)
+    return suites.gate_verdict(results, overall="ALL")
+
+
+def profile_staging(spark: SparkSession, folder: str) -> DataFrame:
+    """Type, NULLs, distinct values and range of every staging column."""
+    return profile_columns(typed_staging(spark, folder))
 
 
 def violation_details(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,12 +7,18 @@ the published tables.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from supplystar.jobs import pipeline
 from supplystar.jobs.common import AS_OF
 from supplystar.jobs.warehouse import raw_export
 from supplystar.plans import reports, star
+from supplystar.plans.late_delivery import late_delivery_probabilities
+
+# Orders before this day teach the late-delivery model, the others are scored.
+LEARN_UNTIL = dt.date(2024, 7, 1)
 
 
 def core_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -149,3 +155,8 @@ def star_query(spark: SparkSession, folder: str) -> DataFrame:
         measures={"sales": ("sum", "sales"), "items": ("count", "order_item_id"), "customers": ("count_distinct", "customer_key")},
         where={"order_status.order_status_name": ["COMPLETE", "CLOSED"]},
     )
+
+
+def late_delivery_model(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each recent order is to ship late, learnt from the orders before."""
+    return late_delivery_probabilities(typed_staging(spark, folder), LEARN_UNTIL)

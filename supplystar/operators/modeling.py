@@ -1,8 +1,7 @@
 """Generic modelling operators over DataFrames.
 
-These know nothing about supply chains: projection with renames, NULL-key
-filters, strict retyping, exact-row deduplication, collapse-by-max, keyed
-dimensions and the left-join shapes that star schemas use. Each is a thin,
+These know nothing about supply chains: strict retyping, exact-row
+deduplication, collapse-by-max and keyed dimensions. Each is a thin,
 declarative composition so Catalyst keeps full freedom to push filters into
 the scan, prune columns and pick join strategies.
 """
@@ -18,22 +17,6 @@ from pyspark.sql import types as T
 from supplystar.functions import casts
 
 
-def project_rename(df: DataFrame, mapping: Mapping[str, str] | Sequence[tuple[str, str]]) -> DataFrame:
-    """Pick columns in order, renaming ``old`` to ``new``; names may hold spaces."""
-    pairs = mapping.items() if isinstance(mapping, Mapping) else mapping
-    return df.select(*[F.col(f"`{old}`").alias(new) for old, new in pairs])
-
-
-def project_star(df: DataFrame, first: Column | None = None) -> DataFrame:
-    """All columns, optionally after one computed column."""
-    return df.select(first, "*") if first is not None else df.select("*")
-
-
-def filter_not_null(df: DataFrame, col: str) -> DataFrame:
-    """Drop rows whose ``col`` is NULL."""
-    return df.where(F.col(col).isNotNull())
-
-
 def try_convert_column(c: Column, source: T.DataType, target: T.DataType) -> Column:
     """Conversion of one column from ``source`` to ``target``; NULL when a value does not convert."""
     if source == target:
@@ -49,11 +32,6 @@ def try_convert_column(c: Column, source: T.DataType, target: T.DataType) -> Col
     return c.try_cast(target)
 
 
-def convert_column(c: Column, source: T.DataType, target: T.DataType, name: str) -> Column:
-    """Strict conversion of one column from ``source`` to ``target`` type."""
-    return casts.strict(try_convert_column(c, source, target), c, name)
-
-
 def retype_columns(df: DataFrame, types: Mapping[str, T.DataType]) -> DataFrame:
     """Convert the named columns, keeping column order.
 
@@ -119,22 +97,6 @@ def keyed_dimension(
     return base.select(key_fn(F.col(label_name or label)).alias(key_name), label_name or label)
 
 
-def join_left(df: DataFrame, other: DataFrame, on: Column | str | Sequence[str]) -> DataFrame:
-    """Left outer equi-join: unmatched rows keep NULL attributes, duplicated
-    right keys multiply rows."""
-    return df.join(other, on, "left")
-
-
-def role_playing(dim: DataFrame, role: str, columns: Mapping[str, str]) -> DataFrame:
-    """One renamed projection of a dimension, for joining it under ``role``."""
-    return dim.select(*[F.col(src).alias(f"{role}_{dst}") for src, dst in columns.items()])
-
-
 def union_distinct(a: DataFrame, b: DataFrame) -> DataFrame:
     """Union by column name without duplicates."""
     return a.unionByName(b).distinct()
-
-
-def sort_rows(df: DataFrame, *cols: str) -> DataFrame:
-    """Ascending total order by the given columns."""
-    return df.orderBy(*cols)

@@ -70,13 +70,17 @@ def validate_suite(df: DataFrame, rules: DataFrame, as_of: dt.date | dt.datetime
     return reduce(lambda a, b: a.unionByName(b), parts).select(*RESULT_COLUMNS)
 
 
-def gate_verdict(results: DataFrame, suite: str | None = None) -> DataFrame:
-    """One row per suite: number of checks, failed checks (errors included) and success."""
-    grouped = results if suite is None else results.where(F.col("suite") == suite)
-    return grouped.groupBy("suite").agg(
+def gate_verdict(results: DataFrame, suite: str | None = None, overall: str | None = None) -> DataFrame:
+    """One row per suite: number of checks, failed checks (errors included) and success.
+
+    With ``overall`` a row of that name counts the checks of all suites.
+    """
+    chosen = results if suite is None else results.where(F.col("suite") == suite)
+    grouped = chosen.groupBy("suite") if overall is None else chosen.where("suite is not null").rollup("suite")
+    return grouped.agg(
         F.count(F.lit(1)).alias("checks"),
         F.count_if(~F.coalesce(F.col("success"), F.lit(False))).alias("failed"),
-    ).select("suite", "checks", "failed", (F.col("failed") == 0).alias("success"))
+    ).select(F.coalesce("suite", F.lit(overall)).alias("suite"), "checks", "failed", (F.col("failed") == 0).alias("success"))
 
 
 # First column of each core table: its key.

@@ -22,6 +22,8 @@ The parse is distributed end to end:
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -287,3 +289,44 @@ def upsert_staging(staging: DataFrame, parsed: DataFrame, key: str = "order_item
     known, unknown = (df.select(*columns).where(F.col(key).isNull()) for df in (staging, incoming))
     replaced = incoming.where(F.col(key).isNotNull()).select(*columns)
     return kept.select(*columns).unionByName(replaced).unionByName(unknown.exceptAll(known))
+
+
+def change_report(staging: DataFrame, parsed: DataFrame, key: str = "order_item_id") -> DataFrame:
+    """Per staging column, what merging the extract would change, without merging it.
+
+    An item counts as changed in a column if none of its staging rows holds
+    the extract's value, NULL being a value like others, and as emptied if
+    that value is NULL. ``matched_items`` and ``new_items`` are the keys on
+    both sides and those only in the extract.
+    """
+    columns = [c for c in staging.columns if c != key]
+    incoming = latest_extract_rows(parsed, key).where(F.col(key).isNotNull())
+    incoming = incoming.select(F.col(key).alias("__key"), *[F.col(c).alias(f"__{c}") for c in columns])
+    joined = incoming.join(staging, F.col("__key") == F.col(key), "left")
+
+    def as_bits(flags: list[Column]) -> Column:
+        """One number with a bit for each column."""
+        return reduce(Column.bitwiseOR, [F.when(flag, F.lit(1 << i)).otherwise(F.lit(0)).cast("bigint") for i, flag in enumerate(flags)])
+
+    per_item = joined.select(
+        "__key", F.col(key).isNotNull().alias("matched"),
+        as_bits([F.col(c).eqNullSafe(F.col(f"__{c}")) for c in columns]).alias("same"),
+        as_bits([F.col(f"__{c}").isNull() for c in columns]).alias("empty"),
+    ).groupBy("__key").agg(F.bool_or("matched").alias("matched"), F.bit_or("same").alias("same"), F.bit_or("empty").alias("empty"))
+
+    def counts(i: int) -> list[Column]:
+        changed = F.col("matched") & (F.getbit("same", F.lit(i)) == 0)
+        return [F.count_if(changed).alias(f"changed_{i}"), F.count_if(changed & (F.getbit("empty", F.lit(i)) == 1)).alias(f"emptied_{i}")]
+
+    totals = per_item.agg(
+        F.count_if("matched").alias("matched_items"), F.count_if(~F.col("matched")).alias("new_items"),
+        *[c for i in range(len(columns)) for c in counts(i)],
+    )
+    rows = [
+        F.struct(
+            F.lit(name).alias("column_name"), "matched_items", "new_items",
+            F.col(f"changed_{i}").alias("changed_items"), F.col(f"emptied_{i}").alias("emptied_items"),
+        )
+        for i, name in enumerate(columns)
+    ]
+    return totals.select(F.inline(F.array(*rows)))
