@@ -18,9 +18,11 @@ from supplystar.llm.scratch import checkpointed
 CALL = ["conv_id", "call_id"]
 
 
-def canonical_json(text: Column) -> Column:
-    """JSON with sorted keys and no blanks; null where the text isn't JSON."""
-    return F.to_json(F.try_parse_json(text))
+def json_or_text(arguments: Column) -> Column:
+    """Arguments as a variant: null ones as an empty object, those that aren't JSON as text."""
+    quoted = F.try_parse_json(F.to_json(F.struct(arguments.alias("text"))))
+    text = F.try_variant_get(quoted, "$.text", "variant")
+    return F.coalesce(F.try_parse_json(F.coalesce(arguments, F.lit("{}"))), text)
 
 
 def call_levels(calls: DataFrame) -> DataFrame:
@@ -74,11 +76,11 @@ def argument_faults(arguments: Column, parameters: Column) -> Column:
     text = F.coalesce(arguments, F.lit("{}"))
     value = F.try_parse_json(text)
     keys = F.json_object_keys(text)
+    values = F.from_json(text, "map<string,variant>")  # a name may hold any character, so it can't be part of a path
 
     def check(p: Column) -> Column:
         given = F.array_contains(keys, p["name"])
-        path = F.concat(F.lit("$['"), p["name"], F.lit("']"))
-        found = F.schema_of_variant(F.try_variant_get(value, path, "variant"))
+        found = F.schema_of_variant(F.try_element_at(values, p["name"]))
         return (
             F.when(~given & p["required"], F.concat(F.lit("missing "), p["name"]))
             .when(given & ~F.coalesce(_type_fits(p["type"], found), F.lit(False)), F.concat(F.lit("type of "), p["name"]))
@@ -103,7 +105,8 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) ->
     call_id, turn and content; ``schemas`` has tool, parameter, type and
     required, one row per parameter. Sorting a conversation by level puts each
     call after those it needs. ``message`` is the call with its result as
-    canonical JSON; arguments that are no JSON stay text.
+    canonical JSON; null arguments are an empty object, and arguments that are
+    no JSON stay text.
 
     Of several calls or results with one identifier the first by turn counts,
     then the smallest by content. Calls without conversation or identifier
@@ -123,7 +126,7 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) ->
     # the names of these fields are in alphabetical order, and so are the keys of all objects below them
     message = F.to_json(
         F.struct(
-            F.coalesce(F.try_parse_json("arguments"), F.to_variant_object(F.array("arguments"))).alias("arguments"),
+            json_or_text(F.col("arguments")).alias("arguments"),
             F.col("call_id").alias("id"), F.col("tool").alias("name"), F.col("answer.content").alias("result"),
         )
     )

@@ -76,6 +76,19 @@ def test_factor_one_finds_the_nearest_vectors(spark):
     assert [r.id for r in own] == [0, 0]
 
 
+def test_equal_scores_go_to_the_smallest_ids(spark):
+    """Different vectors with one cosine to the query, far more than are asked for."""
+    rnd = np.random.default_rng(5)
+    signs = np.where(rnd.random((700, 12)) < 0.5, -1.0, 1.0)
+    vectors = np.hstack([np.full((700, 1), 2.0), signs]) * 2.0 ** rnd.integers(-3, 4, 700)[:, None]
+    order = rnd.permutation(700)
+    rows = [(int(i) + 1, vectors[i].tolist()) for i in order] + [(0, [1.0] + [0.0] * 12)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = nearest_vectors(table, F.col("vec_id") == 0, k=5).collect()
+    assert sorted((r.rank, r.id) for r in found) == [(i, i) for i in range(1, 6)]
+    assert {r.score for r in found} == {0.5}
+
+
 def test_components_of_a_long_chain(spark):
     edges = [(i + 1, i) for i in range(40)] + [(100, 101), (101, 100), (7, 7)]
     roots = {r.node: r.root for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
@@ -105,4 +118,22 @@ def test_tool_calls(spark):
     assert found[1, "d"].faults == ["missing q"]
     assert found[1, "e"].faults == ["unknown tool"]
     assert found[2, "a"].faults == ["unknown w"]
-    assert json.loads(found[1, "c"].message)["arguments"] == ["no json"]
+    assert json.loads(found[1, "c"].message)["arguments"] == "no json"
+    assert json.loads(found[1, "d"].message)["arguments"] == {}
+
+
+def test_tool_arguments_of_any_name_and_kind(spark):
+    """Arguments and declarations are made up for the test."""
+    names = ["it's", "a.b", "$['x']", 'quo"te', "", "été"]
+    texts = [json.dumps(dict.fromkeys(names, 1)), json.dumps({n: "1" for n in names}), '{"a":1,"a":2}', "[1]", "3", '{"it\'s": null}', "", "{"]
+    calls = spark.createDataFrame(
+        [(1, str(i), i, "t", t, None) for i, t in enumerate(texts)],
+        "conv_id long, call_id string, turn long, tool string, arguments string, uses string",
+    )
+    schemas = spark.createDataFrame([("t", n, "integer", False) for n in names], "tool string, parameter string, type string, required boolean")
+    results = spark.createDataFrame([], "conv_id long, call_id string, turn long, content string")
+    found = {int(r.call_id): r for r in link_tool_calls(calls, results, schemas).collect()}
+    assert found[0].faults == [] and found[1].faults == sorted(f"type of {n}" for n in names)
+    assert [found[i].faults for i in (2, 3, 4, 6)] == [["not a JSON object"]] * 4 and found[5].faults == ["type of it's"]
+    written = {i: json.loads(r.message)["arguments"] for i, r in found.items()}
+    assert written[0] == json.loads(texts[0]) and [written[i] for i in (2, 3, 4, 6)] == ['{"a":1,"a":2}', [1], 3, ""]
