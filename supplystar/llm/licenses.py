@@ -35,6 +35,64 @@ GNU = (
     ("GPL-1.0", "General", "1"), ("GPL-2.0", "General", "2"), ("GPL-3.0", "General", "3"), ("LGPL-2.0", "Library General", "2"),
     ("LGPL-2.1", "Lesser General", "2.1"), ("LGPL-3.0", "Lesser General", "3"), ("AGPL-3.0", "Affero General", "3"),
 )
+# Titles of licenses, as headings and sentences name them.
+TITLES = (
+    *((name, f"{title} License") for name, title in (
+        ("MIT", "MIT"), ("ISC", "ISC"), ("Zlib", "zlib"), ("BSD-2-Clause", "BSD 2-Clause"), ("BSD-3-Clause", "BSD 3-Clause"),
+        ("Apache-2.0", "Apache 2.0"), ("MPL-2.0", "Mozilla Public 2.0"),
+    )),
+    *((f"Apache-{v}", f"Apache License {joint}{v}") for v in ("1.0", "1.1", "2.0") for joint in ("", "Version ")),
+    *((f"MPL-{v}", f"Mozilla Public License {joint}{v}") for v in ("1.0", "1.1", "2.0") for joint in ("", "Version ")),
+    *((f"EPL-{v}", f"Eclipse Public License {joint}{v}") for v in ("1.0", "2.0") for joint in ("", "Version ")),
+    *((name, f"GNU {kind} Public License {joint}{v}") for name, kind, v in GNU for joint in ("v", "Version ")),
+    ("BSL-1.0", "Boost Software License 1.0"),
+)
+NO_WARRANTY = (
+    " THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES"
+    " OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS"
+)
+MIT_OPENING = (
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and"
+    " associated documentation files (the \"Software\"), to deal in the Software without restriction"
+)
+MIT = (
+    MIT_OPENING + ", including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell"
+    " copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:"
+    " The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software."
+    + NO_WARRANTY + " OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR"
+    " OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."
+)
+ISC_OPENING = (
+    "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby"
+    " granted, provided that the above copyright notice and this permission notice appear in all copies."
+)
+ISC = (
+    ISC_OPENING + " THE SOFTWARE IS PROVIDED \"AS IS\" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL"
+    " IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR"
+    " CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT,"
+    " NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."
+)
+ZLIB_OPENING = (
+    "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held"
+    " liable for any damages arising from the use of this software."
+)
+ZLIB = (
+    ZLIB_OPENING + " Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter"
+    " it and redistribute it freely, subject to the following restrictions: 1. The origin of this software must not be misrepresented;"
+    " you must not claim that you wrote the original software. If you use this software in a product, an acknowledgment in the product"
+    " documentation would be appreciated but is not required. 2. Altered source versions must be plainly marked as such, and must not be"
+    " misrepresented as being the original software. 3. This notice may not be removed or altered from any source distribution."
+)
+UNLICENSE_OPENING = "This is free and unencumbered software released into the public domain."
+UNLICENSE = (
+    UNLICENSE_OPENING + " Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source code"
+    " form or as a compiled binary, for any purpose, commercial or non-commercial, and by any means. In jurisdictions that recognize"
+    " copyright laws, the author or authors of this software dedicate any and all copyright interest in the software to the public domain."
+    " We make this dedication for the benefit of the public at large and to the detriment of our heirs and successors. We intend this"
+    " dedication to be an overt act of relinquishment in perpetuity of all present and future rights to this software under copyright law."
+    + NO_WARRANTY + " BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING"
+    " FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."
+)
 BSD = (
     "Redistribution and use in source and binary forms, with or without modification, are permitted"
     " provided that the following conditions are met"
@@ -44,19 +102,21 @@ BSD_CLAUSES = (
     " Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following"
     " disclaimer in the documentation and/or other materials provided with the distribution."
 )
+BSD_THIRD = (
+    " Neither the name of the copyright holder nor the names of its contributors may be used"
+    " to endorse or promote products derived from this software without specific prior written permission."
+)
+BSD_DISCLAIMER = (
+    " THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT"
+    " NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE"
+    " COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES"
+    " (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION)"
+    " HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE)"
+    " ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."
+)
 
-# Notices by which works are put under common licenses, and openings of license texts.
-TEMPLATES = (
-    *((name, f"Released under the {title} License.") for name, title in (
-        ("MIT", "MIT"), ("ISC", "ISC"), ("Zlib", "zlib"), ("BSD-2-Clause", "BSD 2-Clause"), ("BSD-3-Clause", "BSD 3-Clause"),
-    )),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and"
-     " associated documentation files (the \"Software\"), to deal in the Software without restriction"),
-    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby"
-     " granted, provided that the above copyright notice and this permission notice appear in all copies."),
-    ("Zlib", "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held"
-     " liable for any damages arising from the use of this software."),
-    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+NOTICES = (
+    ("Unlicense", UNLICENSE_OPENING),
     *((f"Apache-{v}", f"Licensed under the Apache License, Version {v}.") for v in ("1.0", "1.1", "2.0")),
     ("Apache-2.0", "you may not use this file except in compliance with the License. You may obtain a copy of the License at"
      " http://www.apache.org/licenses/LICENSE-2.0"),
@@ -72,17 +132,28 @@ TEMPLATES = (
     *((f"CC-{code}-{v}", f"This work is licensed under a Creative Commons {title} {v} {edition} License.")
       for code, title in CREATIVE_COMMONS.items() for v, edition in EDITIONS.items()),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
+)
+TEXTS = (
+    ("MIT", MIT_OPENING), ("MIT", MIT), ("ISC", ISC_OPENING), ("ISC", ISC), ("Zlib", ZLIB_OPENING), ("Zlib", ZLIB), ("Unlicense", UNLICENSE),
     ("BSD", BSD),  # the opening alone doesn't tell how many clauses follow
-    ("BSD-2-Clause", BSD + BSD_CLAUSES + " This software is provided by"),
-    ("BSD-3-Clause", BSD + BSD_CLAUSES + " Neither the name of the copyright holder nor the names of its contributors may be used"
-     " to endorse or promote products derived from this software without specific prior written permission."),
+    ("BSD-2-Clause", BSD + BSD_CLAUSES + " This software is provided by"), ("BSD-2-Clause", BSD + BSD_CLAUSES + BSD_DISCLAIMER),
+    ("BSD-3-Clause", BSD + BSD_CLAUSES + BSD_THIRD), ("BSD-3-Clause", BSD + BSD_CLAUSES + BSD_THIRD + BSD_DISCLAIMER),
+)
+
+# Titles, sentences and machine-readable lines that put works under common licenses, and license texts with their openings.
+TEMPLATES = (
+    *TITLES, *((name, f"{verb} under the {title}.") for name, title in TITLES for verb in ("Released", "Licensed")), *NOTICES, *TEXTS,
+    *((name, f"SPDX-License-Identifier: {name}") for name in dict.fromkeys(name for name, _ in (*TITLES, *NOTICES, *TEXTS)) if name != "BSD"),
 )
 
 # Words that make a notice one of another license. Early Creative Commons titles say NoDerivs.
 TELLING = {w: w for w in (
     b"mit", b"isc", b"zlib", b"bsd", b"apache", b"mozilla", b"eclipse", b"boost", b"lesser", b"affero", b"by", b"nc", b"sa", b"nd",
     b"attribution", b"noncommercial", b"sharealike", b"noderivatives", *(b"%d" % n for n in range(1, 10)),
-)} | {b"noderivs": b"noderivatives"}
+)} | {b"noderivs": b"noderivatives"} | {b"v%d" % n: b"%d" % n for n in range(1, 10)}
+# Names that tell one license from another where they stand alone, but may also follow a full name.
+SHORT = {b"gpl", b"lgpl", b"agpl", b"mpl", b"epl", b"bsl", b"cc0", b"unlicense"}
+TELLING |= {w: w for w in SHORT}
 
 
 def telling(words: list[bytes]) -> list[bytes]:
@@ -133,29 +204,31 @@ class LicenseIndex:
             for value, place in fingerprints(word_hashes(b" ".join(words))) if words else ():
                 self.places.setdefault(value, []).append((t, place))
         self.values = np.array(sorted(self.places), np.uint64)
+        # Templates shorter than a run have one fingerprint of their whole length.
+        self.widths = sorted({min(len(words), RUN_WORDS) for words in self.words if words})
 
     def same_license(self, t: int, words: list[bytes], first: int, end: int) -> bool:
         """Whether the words found tell of the template's license; a version may go on after them."""
         if not self.telling[t]:
             return True
         goes_on = words[end - 1].isdigit() and words[end - 1] != b"0"
-        return telling(words[first : end + (goes_on and words[end : end + 1] != [] and words[end].isdigit())]) == self.telling[t]
+        found = telling(words[first : end + (goes_on and words[end : end + 1] != [] and words[end].isdigit())])
+        return [w for w in found if w not in SHORT or w in self.telling[t]] == self.telling[t]
 
     def scan(self, text: str | None) -> list[tuple[str, float, int, int]]:
         """(license, coverage, first word, word after the last), in text order, without overlaps."""
         words = plain_words(text)
-        if len(words) < RUN_WORDS or not len(self.values):
-            return []
-        runs = sliding_hashes(word_hashes(b" ".join(words)), RUN_WORDS)
-        at = np.minimum(np.searchsorted(self.values, runs), len(self.values) - 1)
-        hits = np.flatnonzero(self.values[at] == runs)
-        starts = {(t, int(p) - place) for p in hits for t, place in self.places[int(runs[p])]}
-        found, tried = [], {}
+        hashes, starts = word_hashes(b" ".join(words)), set()
+        for width in self.widths if len(words) else ():
+            runs = sliding_hashes(hashes, width)
+            at = np.minimum(np.searchsorted(self.values, runs), len(self.values) - 1)
+            hits = np.flatnonzero(self.values[at] == runs)
+            starts |= {(t, int(p) - place) for p in hits for t, place in self.places[int(runs[p])]}
+        found, done = [], {}
         for t, start in sorted(starts):
-            if start - tried.get(t, -2 * BAND) < BAND:
-                continue  # the same place, a few words shifted
-            tried[t] = start
-            low = max(0, start - BAND)
+            if start < done.get(t, start):
+                continue  # within the notice found before
+            low = max(0, start - BAND, done.get(t, 0))
             template = self.words[t]
             around = words[low : start + len(template) + BAND]
             if not {*self.telling[t]} <= {*telling(around)}:
@@ -165,6 +238,7 @@ class LicenseIndex:
             coverage, shift = matched / len(template), low - len(padding)
             first, end = first + shift, end + shift
             if coverage >= LEAST_COVERAGE and self.same_license(t, words, first, end):
+                done[t] = end
                 unmatched = len(template) + end - first - 2 * matched
                 found.append((coverage, matched - unmatched, first, end, self.names[t]))
         kept: list[tuple[str, float, int, int]] = []

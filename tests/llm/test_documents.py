@@ -13,7 +13,7 @@ from corpus_pipeline import drop_benchmark_texts
 from llm.texts import SCHEMA, make_documents, words_of
 from supplystar.llm.decontamination import find_benchmark_words, plain_words
 from supplystar.llm.language_model import score_texts, seat
-from supplystar.llm.licenses import TEMPLATES, LicenseIndex, scan_licenses
+from supplystar.llm.licenses import BAND, MIT_OPENING, TEMPLATES, LicenseIndex, align, scan_licenses
 from supplystar.llm.mixing import mix_sources, sampled_copies
 from supplystar.llm.near_duplicates import near_duplicates
 from supplystar.llm.repeated_passages import remove_repeated_passages
@@ -186,6 +186,15 @@ def test_license_notices(spark):
         ("Released under the ISC License.", "ISC"),
         ("Released under the Moon License.", None),
         ("Licensed under the Apache License, Version 2", "Apache-2.0"),
+        ("This project is licensed under the MIT License", "MIT"),
+        ("Licensed under the MIT license", "MIT"),
+        ("MIT License", "MIT"),
+        ("SPDX-License-Identifier: Apache-2.0", "Apache-2.0"),
+        ("SPDX-License-Identifier: GPL-2.0-or-later", "GPL-2.0"),
+        ("SPDX-License-Identifier: LGPL-3.0-only", "LGPL-3.0"),
+        ("GNU General Public License v3", "GPL-3.0"),
+        ("GNU Lesser General Public License v3", "LGPL-3.0"),
+        ("released under the GNU General Public License (GPL) version 3", "GPL-3.0"),
     ],
 )
 def test_license_variants_are_told_apart(text, license):
@@ -198,6 +207,30 @@ def test_each_notice_is_its_own_license():
     assert [[name for name, *_ in index.scan(text)] for _, text in TEMPLATES] == [[name] for name, _ in TEMPLATES]
 
 
+def test_adjacent_notices_give_a_row_each_and_whole_texts_one():
+    index = LicenseIndex(TEMPLATES)
+    assert [hit[2:] for hit in index.scan("Released under the MIT License. " * 3)] == [(0, 5), (5, 10), (10, 15)]
+    for name, text in TEMPLATES:
+        words = len(plain_words(text))
+        assert index.scan(f"so {text} {text} so") == [(name, 1.0, 1, words + 1), (name, 1.0, words + 1, 2 * words + 1)], text
+
+
+def test_alignment_matches_as_many_words_as_any_in_order():
+    """Against the longest common subsequence, with a few words changed, added or left out."""
+    rnd = np.random.default_rng(3)
+    template = plain_words(MIT_OPENING)
+    for _ in range(60):
+        words = template[:]
+        for _ in range(3):
+            at = int(rnd.integers(len(words)))
+            words[at : at + int(rnd.integers(2))] = [b"other"] * int(rnd.integers(2))
+        longest = [[0] * (len(words) + 1) for _ in range(len(template) + 1)]
+        for i, a in enumerate(template):
+            for j, b in enumerate(words):
+                longest[i + 1][j + 1] = longest[i][j] + 1 if a == b else max(longest[i][j + 1], longest[i + 1][j])
+        assert align(template, [b""] * BAND + words + [b""] * BAND)[0] == longest[-1][-1]
+
+
 def test_empty_tables(empty, spark):
     none = spark.createDataFrame([], "item_id long, text string")
     assert remove_repeated_passages(empty).count() == 0
