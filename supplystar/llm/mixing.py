@@ -87,16 +87,17 @@ def sampled_copies(
     classes = rows.groupBy("source", "kind").agg(F.count("*").alias("n"), F.sum("size").alias("words"))
     targets = source_targets(classes.groupBy("source").agg(F.sum("words").alias("source_size")), weights, share, most)
 
-    # Cells: parts of a class, by the rows' hash.
+    # Cells: parts of a class, by the rows' hash. A cell is named by one column: partitioned by
+    # several, its rows would stay where the join by source and kind left them, a whole class in one task.
     cells = classes.select("source", "kind", F.ceil(F.col("n") / CELL_ROWS).alias("cells"))
     dealt = rows.join(cells, ["source", "kind"]).withColumn("cell", F.pmod("order", "cells").cast("int"))
-    cell = ["source", "kind", "cell"]
-    earlier = Window.partitionBy("source").orderBy("kind", "cell").rowsBetween(Window.unboundedPreceding, -1)
-    counts = dealt.groupBy(*cell).agg(F.count("*").alias("n"))
-    starts = counts.select(*cell, F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("start")).join(targets, "source")
+    dealt = dealt.select("k1", "k2", "id", "size", "order", F.struct("source", "kind", "cell").alias("cell"))
+    earlier = Window.partitionBy("cell.source").orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
+    counts = dealt.groupBy("cell").agg(F.count("*").alias("n"))
+    starts = counts.select("cell", "cell.source", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("start")).join(targets, "source")
 
-    place = F.row_number().over(Window.partitionBy(*cell).orderBy("size", "order", "k2"))
-    placed = dealt.withColumn("place", place).join(starts, cell)
+    place = F.row_number().over(Window.partitionBy("cell").orderBy("size", "order", "k2"))
+    placed = dealt.withColumn("place", place).join(starts, "cell")
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     offset = F.pmod(F.xxhash64(F.lit(seed), "source"), F.lit(1 << 20)) / F.lit(float(1 << 20))
     upto = F.col("start") + F.col("place")

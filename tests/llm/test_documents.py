@@ -239,3 +239,23 @@ def test_empty_tables(empty, spark):
     assert mix_sources(empty).count() == 0
     assert score_texts(empty, held_out=F.lit(False)).count() == 0
     assert scan_licenses(empty).count() == 0
+
+
+def test_sources_share_the_mix_by_weight_up_to_their_limits(spark):
+    """Targets filled one by one: what a full source can't take is shared again among the others."""
+    sizes = {None: 4000, "a": 1000, "b": 9000, "c": 100, "d": 0, "é": 2500}
+    rows = [(i, "w " * (n // 20) or None, s) for s, n in sizes.items() for i in range(20)]
+    rows = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    order = sorted((s for s in sizes if s), key=lambda s: s) + [None]
+    weights = {s: (3, 1, 2)[i % 3] for i, s in enumerate(order)}
+    left, open_sources, expected = 1.5 * sum(sizes.values()), set(order), {}
+    while True:
+        share = {s: left * weights[s] / sum(weights[o] for o in open_sources) for s in open_sources}
+        full = {s for s in open_sources if share[s] > 2 * sizes[s]}
+        if not full:
+            expected |= share
+            break
+        expected |= {s: 2.0 * sizes[s] for s in full}
+        left, open_sources = left - sum(2 * sizes[s] for s in full), open_sources - full
+    found = {(r.source_size, round(r.target, 6)) for r in sampled_copies(rows).collect()}
+    assert found == {(sizes[s], round(t, 6)) for s, t in expected.items()}
