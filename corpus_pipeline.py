@@ -40,8 +40,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group linked by five-word shingles, the one with the smallest id."""
     chosen = near_duplicates(docs).where("chosen").select(F.col("k1").alias("__k1"), F.col("k2").alias("__k2"))
-    keyed = docs.select("*", *row_key("doc_id", "text"))
-    return keyed.join(chosen.distinct(), ["__k1", "__k2"]).dropDuplicates(["__k1", "__k2"]).select(*docs.columns)
+    found = docs.select("*", *row_key("doc_id", "text")).join(chosen.distinct(), ["__k1", "__k2"])
+    # rows with one id and text may differ elsewhere; reruns keep the same one
+    one = F.min_by(F.struct(*docs.columns), F.xxhash64(*docs.columns))
+    return found.groupBy("__k1", "__k2").agg(one.alias("row")).select("row.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -11,8 +11,9 @@ left joins whose small side Spark broadcasts once its measured size is known
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -242,10 +243,14 @@ def order_status_conflicts(stg: DataFrame) -> DataFrame:
 def customer_attribute_conflicts(stg: DataFrame) -> DataFrame:
     """Customer attributes holding two or more distinct non-NULL values for one id.
 
-    The ten attribute columns are unpivoted into (column, value) rows so one
-    grouping handles all of them; ``max_value`` is the column's own maximum
-    (numeric for the zip code), rendered as text.
+    Most customers have one value of each, which their smallest and greatest
+    values tell. Only the rows of the others are unpivoted into (column,
+    value) rows, so one grouping handles all ten columns; ``max_value`` is the
+    column's own maximum (numeric for the zip code), rendered as text.
     """
+    ends = stg.groupBy("customer_id").agg(*[(F.min(c) != F.max(c)).alias(c) for c in CUSTOMER_ATTRIBUTES])
+    several = ends.where(reduce(Column.__or__, [F.coalesce(c, F.lit(False)) for c in CUSTOMER_ATTRIBUTES])).select("customer_id")
+    stg = stg.join(several, "customer_id", "left_semi")
     types = {f.name: f.dataType for f in stg.schema.fields}
     vals = []
     for c in CUSTOMER_ATTRIBUTES:
@@ -327,9 +332,17 @@ def fact_key_coverage(
 
 
 def repeated_line_report(raw: DataFrame) -> DataFrame:
-    """Raw rows that occur more than once, identical in every column."""
+    """Raw rows that occur more than once, identical in every column.
+
+    Rows are first counted by 128 bits of hash; only those whose hash repeats
+    are compared in all columns.
+    """
+    hashes = {name: F.xxhash64(F.lit(seed), *raw.columns) for seed, name in enumerate(("__h1", "__h2"))}
+    hashed = raw.withColumns(hashes)
+    again = hashed.groupBy(*hashes).count().where("count > 1").select(*hashes)
     return (
-        raw.groupBy(*raw.columns)
+        hashed.join(again, [*hashes], "left_semi")
+        .groupBy(*raw.columns)
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
         .select("order_item_id", "copies")
