@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Standard error of the distinct counts; three times as much is still below 5%.
-DISTINCT_ERROR = 0.015
+# Sketches of this many (as a power of two) numbers count distinct values with a standard error of about 1%.
+SKETCH_SIZE = 13
 RANGES = {
     "min_number": "double", "max_number": "double", "mean_number": "double", "min_time": "timestamp_ntz",
     "max_time": "timestamp_ntz", "min_length": "int", "max_length": "int",
@@ -35,7 +35,9 @@ def profile_columns(df: DataFrame) -> DataFrame:
     measured, rows = [], []
     for i, field in enumerate(df.schema.fields):
         c = F.col(f"`{field.name}`")
-        found = {"null_count": F.count_if(c.isNull()), "distinct_count": F.approx_count_distinct(c, DISTINCT_ERROR)}
+        # hashes, as sketches take few types
+        sketch = F.hll_sketch_agg(F.when(c.isNotNull(), F.xxhash64(c)), F.lit(SKETCH_SIZE))
+        found = {"null_count": F.count_if(c.isNull()), "distinct_count": F.hll_sketch_estimate(sketch)}
         found |= _ranges(c, field.dataType)
         measured += [value.alias(f"{i}_{name}") for name, value in found.items()]
         types = {"null_count": "bigint", "distinct_count": "bigint", **RANGES}
