@@ -9,9 +9,11 @@ that agree in a band share a bucket.
 Within a bucket the candidate edges form a star around one hub, so their
 number grows with the bucket, not with its square. Only edges between
 documents not yet connected are tested, on the documents' full shingle sets.
-A hub may be unlike a member that another member resembles, so documents that
-are still apart are tried again, with new hubs in several sets of finer buckets
-(two bands agreeing).
+A hub may be unlike a member that another member resembles: many edited copies
+of one text resemble that text, but not each other. So buckets whose documents
+are still apart are tried again, first around their most central document, the
+one that shares its bands with most others, then with new hubs in several sets
+of finer buckets (two bands agreeing).
 """
 
 from __future__ import annotations
@@ -39,7 +41,7 @@ _ROW_FACTORS = np.array([3, 5, 7, 11], np.uint64)
 # share falls below it by chance about once in 100,000 pairs.
 LEAST_EQUAL = 0.62
 # The sets of buckets tried in each round: band alone, then with its neighbour this far on.
-ROUNDS = ((0,), (1, 2, 3, 4))
+ROUNDS = ((0,), (1, 2, 3, 4), (5, 6, 7, 8))
 # Hubs are the smallest node numbers after flipping these bits, so each set has others.
 _FLIPS = [0, *(int(x) for x in np.random.default_rng(11).integers(0, 2**62, 64))]
 
@@ -107,13 +109,34 @@ def _confirmed(width: int, percent: int):
     return run
 
 
-def _star_edges(nodes: DataFrame, turn: int) -> DataFrame:
-    """(a, b): each bucket's hub and its other members, without repeats."""
+def _members(nodes: DataFrame, turn: int, *columns: str) -> DataFrame:
+    """(n, bucket, *columns): each node in its buckets of one set."""
     bands = F.col("bands")
     keys = [
         F.xxhash64(F.lit(i), bands[i], *([bands[(i + turn) % BANDS]] if turn else [])) for i in range(BANDS)
     ]
-    members = nodes.select("n", F.explode(F.array(*keys)).alias("bucket"))
+    return nodes.select("n", *columns, F.explode(F.array(*keys)).alias("bucket"))
+
+
+def _still_apart(nodes: DataFrame, roots: DataFrame) -> DataFrame:
+    """The nodes that share a bucket with another component, with ``others``: how many nodes they meet there."""
+    rooted = nodes.join(roots.withColumnRenamed("node", "n"), "n", "left").withColumn("root", F.coalesce("root", "n"))
+    members = _members(rooted, 0, "root")
+    mixed = members.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("size"))
+    met = members.join(mixed.where("low != high"), "bucket").groupBy("n").agg(F.sum("size").alias("others"))
+    return checkpointed(nodes.select("n", "bands").join(met, "n"))
+
+
+def _central_edges(nodes: DataFrame) -> DataFrame:
+    """(a, b): each bucket's most central node and its other members, without repeats."""
+    members = _members(nodes, 0, "others")
+    hubs = members.groupBy("bucket").agg(F.max(F.struct("others", "n")).alias("hub")).select("bucket", F.col("hub.n").alias("a"))
+    return members.join(hubs, "bucket").where("n != a").select("a", F.col("n").alias("b")).distinct()
+
+
+def _star_edges(nodes: DataFrame, turn: int) -> DataFrame:
+    """(a, b): each bucket's hub and its other members, without repeats."""
+    members = _members(nodes, turn)
     flip = F.lit(_FLIPS[turn])
     hubs = (
         members.groupBy("bucket")
@@ -181,8 +204,11 @@ def near_duplicates(
     texts = scratch.keep(_texts_of(rows, nodes), "texts")
     roots = None
     for turns in ROUNDS:
-        edges = reduce(DataFrame.unionByName, [_star_edges(nodes, turn) for turn in turns])
-        if roots is not None:
+        if roots is None:
+            edges = reduce(DataFrame.unionByName, [_star_edges(nodes, turn) for turn in turns])
+        else:
+            apart = _still_apart(nodes, roots)
+            edges = reduce(DataFrame.unionByName, [_central_edges(apart), *[_star_edges(apart, turn) for turn in turns]])
             edges = _apart(edges.distinct(), roots)
         alike = checkpointed(_with_both(edges, nodes, "bits").mapInArrow(_alike, "a bigint, b bigint"))
         links = _with_both(alike, texts, "text").mapInArrow(_confirmed(words, percent), "a bigint, b bigint")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -80,6 +81,18 @@ def test_near_duplicates_are_linked_as_by_comparing_all(docs, width):
     assert len({(r.k1, r.k2) for r in found if r.chosen and r.n_shingles}) == len(filled)
 
 
+def test_edited_copies_unlike_each_other_meet_through_their_original(spark):
+    # made-up texts: each copy has 10 of 200 words replaced, so it resembles the original only
+    rnd = random.Random(5)
+    original = [f"w{i}" for i in range(200)]
+    texts = [list(original) for _ in range(80)]
+    for copy, text in enumerate(texts[:-1]):
+        for i in rnd.sample(range(1, 199, 2), 10):
+            text[i] = f"edit{copy}at{i}"
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert {r.component_id for r in near_duplicates(docs, words=2).collect()} == {0}
+
+
 def test_benchmark_words_are_found_as_by_comparing_all(spark, docs):
     long = next(r.text for r in docs.collect() if r.doc_id == 4)
     items = [(1, long), (2, "w1"), (3, "W2, w3"), (4, None), (5, ""), (6, "nowhere at all"), (None, "one"), (2, "w9 w8")]
