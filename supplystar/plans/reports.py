@@ -334,15 +334,17 @@ def fact_key_coverage(
 def repeated_line_report(raw: DataFrame) -> DataFrame:
     """Raw rows that occur more than once, identical in every column.
 
-    Rows are first counted by 128 bits of hash; only those whose hash repeats
-    are compared in all columns.
+    Rows are told apart by the SHA-256 digest of all their columns, so a
+    shuffled row is a few dozen bytes however wide the extract is. Zeros of
+    either sign are equal, as in any grouping; the hash keeps apart texts whose
+    bytes differ only where they are not valid UTF-8.
     """
-    hashes = {name: F.xxhash64(F.lit(seed), *raw.columns) for seed, name in enumerate(("__h1", "__h2"))}
-    hashed = raw.withColumns(hashes)
-    again = hashed.groupBy(*hashes).count().where("count > 1").select(*hashes)
+    doubles = {f.name for f in raw.schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))}
+    values = [F.when(F.col(c) == 0, F.abs(c)).otherwise(F.col(c)).alias(c) if c in doubles else F.col(c) for c in raw.columns]
+    row = F.struct(*values)
     return (
-        hashed.join(again, [*hashes], "left_semi")
-        .groupBy(*raw.columns)
+        raw.select("order_item_id", F.sha2(F.to_json(row), 256).alias("__digest"), F.xxhash64(row).alias("__hash"))
+        .groupBy("order_item_id", "__digest", "__hash")
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
         .select("order_item_id", "copies")

@@ -1,8 +1,20 @@
 """Reports on small tables, with answers written out."""
 
+import shutil
 from decimal import Decimal
 
-from supplystar.plans.reports import top_products_by_department
+from supplystar.jobs import pipeline, reports as jobs
+from supplystar.plans.core import CUSTOMER_ATTRIBUTES
+from supplystar.plans.reports import (
+    customer_attribute_conflicts,
+    delay_by_region_status,
+    repeated_line_report,
+    top_products_by_department,
+)
+
+
+def plan_of(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
 
 
 def test_a_product_with_two_departments_stands_in_the_greater_named_one(spark):
@@ -20,3 +32,10 @@ def test_a_product_with_two_departments_stands_in_the_greater_named_one(spark):
         ("Fitness", 1, 1, "Ball", Decimal(7)),
         ("Fitness", 2, 2, "Bet", Decimal(7)),
     ]
+
+
+def test_repeated_lines_are_counted_without_joining_whole_rows(spark):
+    rows = [(1, "a", 0.0), (1, "a", -0.0), (1, "a", None), (2, None, 1.5), (2, None, 1.5), (2, "", 1.5), (None, "b", 2.0), (None, "b", 2.0)]
+    found = repeated_line_report(spark.createDataFrame(rows, "order_item_id bigint, name string, price double"))
+    assert "Join" not in plan_of(found)
+    assert {tuple(r) for r in found.collect()} == {(1, 2), (2, 2), (None, 2)}
