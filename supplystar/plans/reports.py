@@ -11,9 +11,8 @@ left joins whose small side Spark broadcasts once its measured size is known
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -243,14 +242,13 @@ def order_status_conflicts(stg: DataFrame) -> DataFrame:
 def customer_attribute_conflicts(stg: DataFrame) -> DataFrame:
     """Customer attributes holding two or more distinct non-NULL values for one id.
 
-    Most customers have one value of each, which their smallest and greatest
-    values tell. Only the rows of the others are unpivoted into (column,
-    value) rows, so one grouping handles all ten columns; ``max_value`` is the
+    A customer's rows repeat the same attributes, so these are first reduced
+    to the different ones, before the shuffle and without gathering a frequent
+    customer's rows in one task. They are then unpivoted into (column, value)
+    rows, so one grouping handles all ten columns; ``max_value`` is the
     column's own maximum (numeric for the zip code), rendered as text.
     """
-    ends = stg.groupBy("customer_id").agg(*[(F.min(c) != F.max(c)).alias(c) for c in CUSTOMER_ATTRIBUTES])
-    several = ends.where(reduce(Column.__or__, [F.coalesce(c, F.lit(False)) for c in CUSTOMER_ATTRIBUTES])).select("customer_id")
-    stg = stg.join(several, "customer_id", "left_semi")
+    stg = stg.select("customer_id", *CUSTOMER_ATTRIBUTES).distinct()
     types = {f.name: f.dataType for f in stg.schema.fields}
     vals = []
     for c in CUSTOMER_ATTRIBUTES:

@@ -39,3 +39,14 @@ def test_repeated_lines_are_counted_without_joining_whole_rows(spark):
     found = repeated_line_report(spark.createDataFrame(rows, "order_item_id bigint, name string, price double"))
     assert "Join" not in plan_of(found)
     assert {tuple(r) for r in found.collect()} == {(1, 2), (2, 2), (None, 2)}
+
+
+def test_customer_conflicts_do_not_gather_a_frequent_customers_rows(spark):
+    # made-up customers: one has most of the rows and two cities
+    row = {c: "x" for c in CUSTOMER_ATTRIBUTES}
+    rows = [{"customer_id": 1, **row}] * 50 + [{"customer_id": 1, **row, "customer_city": "y"}, {"customer_id": 2, **row}]
+    columns = ["customer_id", *CUSTOMER_ATTRIBUTES]
+    stg = spark.createDataFrame([tuple(r[c] for c in columns) for r in rows], "customer_id bigint, " + ", ".join(f"{c} string" for c in CUSTOMER_ATTRIBUTES))
+    found = customer_attribute_conflicts(stg)
+    assert "Join" not in plan_of(found)
+    assert [tuple(r) for r in found.collect()] == [(1, "customer_city", 2, "y")]
