@@ -17,6 +17,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from supplystar.operators.ordering import checkpoint_folder
+
 LABELS = ["shipping_mode", "market", "order_region", "payment_type", "customer_segment", "category_name"]
 AMOUNTS = ["order_item_quantity", "order_item_product_price", "order_item_discount_rate"]
 HASHED_FEATURES = 1 << 12
@@ -50,7 +52,8 @@ def late_delivery_probabilities(stg: DataFrame, learn_until: dt.date) -> DataFra
     Orders without a time are neither learnt from nor scored. With no earlier
     order that has a risk flag there is nothing to learn from, which is an error.
     """
-    examples = order_examples(stg)
+    checkpoint_folder(stg.sparkSession)
+    examples = order_examples(stg).checkpoint()  # fitting reads them several times
     first_scored = F.lit(dt.datetime.combine(learn_until, dt.time())).cast("timestamp_ntz")
     features = [*LABELS, *AMOUNTS, "weekday", "hour"]
     hasher = FeatureHasher(inputCols=features, outputCol="features", numFeatures=HASHED_FEATURES)
