@@ -81,9 +81,9 @@ def publish_table(spark: SparkSession, folder: str) -> DataFrame:
     """Publish typed staging twice into a fresh layer root and return the
     publication log: the second version replaces the first for readers."""
     root = scratch_folder(spark, "publish")
-    stg = typed_staging(spark, folder)
-    for _ in range(2):
-        publish.publish_tables({pipeline.STAGING_TABLE: stg}, root, pipeline.STAGING_LAYER)
+    publish.publish_tables({pipeline.STAGING_TABLE: typed_staging(spark, folder)}, root, pipeline.STAGING_LAYER)
+    first = publish.read_published(spark, root, pipeline.STAGING_LAYER, pipeline.STAGING_TABLE)
+    publish.publish_tables({pipeline.STAGING_TABLE: first}, root, pipeline.STAGING_LAYER)
     log = publish.publication_log(spark, root, pipeline.STAGING_LAYER)
     current = publish.current_path(spark, root, pipeline.STAGING_LAYER, pipeline.STAGING_TABLE)
     return log.select(
