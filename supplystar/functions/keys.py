@@ -46,15 +46,13 @@ def _with_precision(x: Column, digits: Column) -> Column:
     return F.call_function("format_string", fmt, x)
 
 
-def _shortest_scientific(x: Column, s: Column, n: Column) -> Column:
+def _shortest_scientific(x: Column, n: Column, shorter2: Column, shorter1: Column) -> Column:
     """The shortest scientific text of ``x`` that reads back to ``x``.
 
     Spark's text has at most one or two digits more than needed (the JVM's
     double printing is not always minimal), so the two shorter candidates
     are tried first and kept when they read back to the same double.
     """
-    shorter2 = _with_precision(x, n - 2)
-    shorter1 = _with_precision(x, n - 1)
     return (
         F.when((n >= 3) & (shorter2.try_cast("double") == x), shorter2)
         .when((n >= 2) & (shorter1.try_cast("double") == x), shorter1)
@@ -62,8 +60,7 @@ def _shortest_scientific(x: Column, s: Column, n: Column) -> Column:
     )
 
 
-def _double_text_parts(x: Column, s: Column) -> list[tuple[str, Column]]:
-    sci = _shortest_scientific(x, s, _significant_digits(s))
+def _double_text_parts(x: Column, s: Column, sci: Column) -> list[tuple[str, Column]]:
     return [
         ("finite", s.rlike(_FINITE)),
         ("zero", x == 0),
@@ -113,7 +110,9 @@ def double_text(x: Column) -> Column:
     the work in projections and keeps generated code small.
     """
     s = x.cast("string")
-    parts = dict(_double_text_parts(x, s))
+    n = _significant_digits(s)
+    sci = _shortest_scientific(x, n, _with_precision(x, n - 2), _with_precision(x, n - 1))
+    parts = dict(_double_text_parts(x, s, sci))
     return _double_text_final(
         s, parts["finite"], parts["zero"], parts["sign"], parts["lead"], parts["frac"], parts["exp"]
     )
@@ -122,18 +121,23 @@ def double_text(x: Column) -> Column:
 def with_double_texts(df: DataFrame, cols: Sequence[str], prefix: str = "__text_") -> DataFrame:
     """Add ``prefix + col`` holding :func:`double_text` of each column.
 
-    The rendering runs as three narrow projections so each intermediate is
-    computed once per row.
+    The rendering runs as a chain of projections so each intermediate, above
+    all each formatted number, is computed once per row.
     """
-    tmp = df.select("*", *[F.col(c).cast("string").alias(f"{prefix}{c}__s") for c in cols])
-    tmp = tmp.select(
-        "*",
-        *[
-            expr.alias(f"{prefix}{c}__{name}")
-            for c in cols
-            for name, expr in _double_text_parts(F.col(c), F.col(f"{prefix}{c}__s"))
-        ],
-    )
+
+    def step(name: str, c: str) -> Column:
+        return F.col(f"{prefix}{c}__{name}")
+
+    steps = [
+        lambda c: [("s", F.col(c).cast("string"))],
+        lambda c: [("n", _significant_digits(step("s", c)))],
+        lambda c: [(f"shorter{k}", _with_precision(F.col(c), step("n", c) - k)) for k in (2, 1)],
+        lambda c: [("sci", _shortest_scientific(F.col(c), *[step(k, c) for k in ("n", "shorter2", "shorter1")]))],
+        lambda c: _double_text_parts(F.col(c), step("s", c), step("sci", c)),
+    ]
+    tmp = df
+    for named in steps:
+        tmp = tmp.select("*", *[value.alias(f"{prefix}{c}__{name}") for c in cols for name, value in named(c)])
     finals = [
         _double_text_final(
             *[F.col(f"{prefix}{c}__{k}") for k in ("s", "finite", "zero", "sign", "lead", "frac", "exp")]

@@ -1,13 +1,16 @@
 """Layer builds, publication and the gated refresh as jobs.
 
-``layers`` builds and publishes staging, core and mart once per session and
-input folder (rebuilt when the export file changes), so the checks and
-reports of a session read materialised tables instead of re-deriving the
-layers from the raw export each time.
+``layers`` builds and publishes tables of the staging, core and mart layers
+once per session and input folder (again when the export file changes), so the
+checks and reports of a session read materialised tables. A table is built
+when a job first asks for it or for one derived from it, so a single report
+does not wait for the whole warehouse.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,21 +35,40 @@ def _source_stamp(spark: SparkSession, folder: str) -> tuple:
     return tuple(sorted(found))
 
 
-def layers(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """Typed staging, core and mart tables, built and published once per
-    session and export version, read back from their published versions."""
+CORE_NAMES = [f"core_{n}" for n in core.CORE_TABLES]
+ALL_TABLES = [pipeline.STAGING_TABLE, *CORE_NAMES, *mart.MART_TABLES]
+
+
+def layers(spark: SparkSession, folder: str, names: Collection[str] = ALL_TABLES) -> dict[str, DataFrame]:
+    """The named tables of typed staging, core (``core_`` and the table's name)
+    and mart, each built and published once per session and export version,
+    read back from their published versions."""
     key = (spark.sparkContext.applicationId, *_source_stamp(spark, folder))
     if key not in _BUILT:
-        root = scratch_folder(spark, "warehouse")
-        version = publish.new_version()
-        staged = publish.publish_tables({pipeline.STAGING_TABLE: typed_staging(spark, folder)}, root, pipeline.STAGING_LAYER, version)
-        stg = spark.read.parquet(staged[pipeline.STAGING_TABLE])
-        core_written = pipeline.build_core_layer(stg, root, version)
-        core_tables = {n: spark.read.parquet(p) for n, p in core_written.items()}
-        mart_written = pipeline.build_mart_layer(core_tables, root, version)
-        _BUILT[key] = (root, {**staged, **{f"core_{n}": p for n, p in core_written.items()}, **mart_written})
-    _, paths = _BUILT[key]
-    return {name: spark.read.parquet(path) for name, path in paths.items()}
+        _BUILT[key] = (scratch_folder(spark, "warehouse"), {})
+    root, paths = _BUILT[key]
+    version = publish.new_version()
+    stg = typed_staging(spark, folder)
+    if pipeline.STAGING_TABLE in names and pipeline.STAGING_TABLE not in paths:
+        paths.update(publish.publish_tables({pipeline.STAGING_TABLE: stg}, root, pipeline.STAGING_LAYER, version))
+    if pipeline.STAGING_TABLE in paths:
+        stg = spark.read.parquet(paths[pipeline.STAGING_TABLE])
+
+    marts = [n for n in mart.MART_TABLES if n in names and n not in paths]
+    needed = {n for n in core.CORE_TABLES if f"core_{n}" in names}.union(*[mart.MART_SOURCES[n][1] for n in marts])
+    if "orders" in needed:
+        needed.add("location")
+    cores = [n for n in core.CORE_TABLES if n in needed and f"core_{n}" not in paths]
+    if cores:
+        written = pipeline.write_core(stg, root, version, cores, paths.get("core_location"))
+        publish.publish(spark, root, pipeline.CORE_LAYER, written, version)
+        paths.update({f"core_{n}": path for n, path in written.items()})
+    if marts:
+        built = {n: spark.read.parquet(paths[f"core_{n}"]) for n in core.CORE_TABLES if f"core_{n}" in paths}
+        written = pipeline.write_mart(built, root, version, marts)
+        publish.publish(spark, root, pipeline.MART_LAYER, written, version)
+        paths.update(written)
+    return {name: spark.read.parquet(paths[name]) for name in names}
 
 
 def core_of(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -73,13 +95,14 @@ def build_core_layer(spark: SparkSession, folder: str) -> DataFrame:
 def build_mart_layer(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild the nine mart tables from the published core layer and publish them."""
     root = scratch_folder(spark, "mart-build")
-    written = pipeline.build_mart_layer(core_of(layers(spark, folder)), root)
+    written = pipeline.build_mart_layer(core_of(layers(spark, folder, CORE_NAMES)), root)
     return _summary(spark, written, pipeline.MART_LAYER)
 
 
 def publish_table(spark: SparkSession, folder: str) -> DataFrame:
     """Publish typed staging twice into a fresh layer root and return the
-    publication log: the second version replaces the first for readers."""
+    publication log: the second version, written from the first so that the
+    export is typed once, replaces it for readers."""
     root = scratch_folder(spark, "publish")
     publish.publish_tables({pipeline.STAGING_TABLE: typed_staging(spark, folder)}, root, pipeline.STAGING_LAYER)
     first = publish.read_published(spark, root, pipeline.STAGING_LAYER, pipeline.STAGING_TABLE)

@@ -101,16 +101,17 @@ def order_headers(stg: DataFrame) -> DataFrame:
     )
 
 
-def orders(stg: DataFrame, location_table: DataFrame) -> DataFrame:
+def orders(stg: DataFrame, location_table: DataFrame, places: DataFrame | None = None) -> DataFrame:
     """Distinct order headers, each with the key of its location.
 
     Rendering a place as text and hashing it is costly, so it is done once for
     each distinct place, and the headers take the hash over. It is then looked
     up in the location table: a hash held by several location rows gives one
     header row per match, and a hash the table lacks gives NULL. An order
-    whose items disagree yields one row per version.
+    whose items disagree yields one row per version. ``places`` is
+    :func:`location` of the same staging rows where that is already stored.
     """
-    places = location(stg).select(F.col("location_id").alias("location_hash"), *[F.col(c).alias(f"__{c}") for c in LOCATION_FIELDS])
+    places = (location(stg) if places is None else places).select(F.col("location_id").alias("location_hash"), *[F.col(c).alias(f"__{c}") for c in LOCATION_FIELDS])
     same_place = [F.col(c).eqNullSafe(F.col(f"__{c}")) for c in LOCATION_FIELDS]
     columns = ["order_id", "customer_id", "order_date", "order_status", "transaction_type"]
     headers = order_headers(stg).distinct().join(places, same_place, "left").select(*columns, "location_hash").distinct()

@@ -13,6 +13,8 @@ joins against given dimension tables, for dimensions built elsewhere.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -233,31 +235,22 @@ def fct_shipping_orders(
     )
 
 
-def build(core: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """All nine mart tables from the core tables."""
-    dd = dim_date(core["orders"], core["shipping"])
-    ds = dim_order_status(core["orders"])
-    return {
-        "dim_customer": dim_customer(core["customers"]),
-        "dim_product": dim_product(core["products"], core["categories"], core["departments"]),
-        "dim_location": dim_location(core["location"]),
-        "dim_date": dd,
-        "dim_order_status": ds,
-        "dim_shipping_mode": dim_shipping_mode(core["shipping_mode"]),
-        "dim_delivery_status": dim_delivery_status(core["delivery_status"]),
-        "fct_sales_items": fct_sales_items(core["order_items"], core["orders"]),
-        "fct_shipping_orders": fct_shipping_orders(core["shipping"], core["orders"]),
-    }
-
-
-MART_TABLES = [
-    "dim_customer",
-    "dim_product",
-    "dim_location",
-    "dim_date",
-    "dim_order_status",
-    "dim_shipping_mode",
-    "dim_delivery_status",
-    "fct_sales_items",
-    "fct_shipping_orders",
-]
+# Each mart table with its builder and the core tables it is built from.
+MART_SOURCES = {
+    "dim_customer": (dim_customer, ["customers"]),
+    "dim_product": (dim_product, ["products", "categories", "departments"]),
+    "dim_location": (dim_location, ["location"]),
+    "dim_date": (dim_date, ["orders", "shipping"]),
+    "dim_order_status": (dim_order_status, ["orders"]),
+    "dim_shipping_mode": (dim_shipping_mode, ["shipping_mode"]),
+    "dim_delivery_status": (dim_delivery_status, ["delivery_status"]),
+    "fct_sales_items": (fct_sales_items, ["order_items", "orders"]),
+    "fct_shipping_orders": (fct_shipping_orders, ["shipping", "orders"]),
+}
+MART_TABLES = list(MART_SOURCES)
+
+
+def build(core: dict[str, DataFrame], names: Iterable[str] = MART_TABLES) -> dict[str, DataFrame]:
+    """The named mart tables, all nine by default, from the core tables."""
+    chosen = {name: MART_SOURCES[name] for name in names}
+    return {name: builder(*[core[t] for t in sources]) for name, (builder, sources) in chosen.items()}

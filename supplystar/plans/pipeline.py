@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 from pyspark.errors import PySparkException
@@ -71,30 +71,32 @@ def build_core_layer(stg: DataFrame, root: str, version: str | None = None) -> d
     return written
 
 
-def write_core(stg: DataFrame, root: str, version: str) -> dict[str, str]:
-    spark = stg.sparkSession
+def write_core(
+    stg: DataFrame, root: str, version: str, names: Collection[str] = core.CORE_TABLES, location: str | None = None
+) -> dict[str, str]:
+    """Write the named core tables. Orders read the location table written here, or else at ``location``."""
     first = {
-        "location": core.location(stg),
-        "departments": core.departments(stg),
-        "categories": core.categories(stg),
-        "products": core.products(stg),
-        "customers": core.customers(stg),
-        "shipping_mode": core.shipping_mode(stg),
-        "delivery_status": core.delivery_status(stg),
-    }
-    written = write_layer(first, root, CORE_LAYER, version)
-    loc = spark.read.parquet(written["location"])
-    rest = {
-        "orders": core.orders(stg, loc),
-        "shipping": core.shipping(stg),
-        "order_items": core.order_items(stg),
+        "location": core.location,
+        "departments": core.departments,
+        "categories": core.categories,
+        "products": core.products,
+        "customers": core.customers,
+        "shipping_mode": core.shipping_mode,
+        "delivery_status": core.delivery_status,
     }
+    written = write_layer({n: build(stg) for n, build in first.items() if n in names}, root, CORE_LAYER, version)
+    rest = {n: build(stg) for n, build in {"shipping": core.shipping, "order_items": core.order_items}.items() if n in names}
+    if "orders" in names:
+        places = stg.sparkSession.read.parquet(written.get("location", location))
+        rest = {"orders": core.orders(stg, places, places), **rest}
     written.update(write_layer(rest, root, CORE_LAYER, version))
-    return {name: written[name] for name in core.CORE_TABLES}
+    return {name: written[name] for name in core.CORE_TABLES if name in names}
 
 
-def write_mart(core_tables: dict[str, DataFrame], root: str, version: str) -> dict[str, str]:
-    return write_layer(mart.build(core_tables), root, MART_LAYER, version)
+def write_mart(
+    core_tables: dict[str, DataFrame], root: str, version: str, names: Collection[str] = mart.MART_TABLES
+) -> dict[str, str]:
+    return write_layer(mart.build(core_tables, names), root, MART_LAYER, version)
 
 
 def build_mart_layer(core_tables: dict[str, DataFrame], root: str, version: str | None = None) -> dict[str, str]:

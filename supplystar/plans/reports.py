@@ -63,17 +63,30 @@ def late_delivery_by_mode(fct_ship: DataFrame, dim_mode: DataFrame) -> DataFrame
 
 
 def delay_by_region_status(fct_ship: DataFrame, dim_location: DataFrame, dim_status: DataFrame) -> DataFrame:
-    """Mean and worst shipping delay per order region and delivery status."""
+    """Mean and worst shipping delay per order region and delivery status.
+
+    Delays are summed per location key and status before they meet the
+    dimensions, so a frequent location is a few rows in the join.
+    """
+    variance = F.col("shipping_days_variance")
+    summed = fct_ship.groupBy("location_key", "delivery_status_id").agg(
+        F.count(F.lit(1)).alias("__orders"),
+        F.sum(variance).alias("__variance"),
+        F.count(variance).alias("__known"),
+        F.max(variance).alias("__worst"),
+        F.sum("days_for_shipment_scheduled").alias("__scheduled"),
+    )
     loc = dim_location.select(F.col("location_id").alias("__loc"), "order_region")
     st = dim_status.select(F.col("delivery_status_id").alias("__st"), "delivery_status_name")
-    joined = fct_ship.join(loc, F.col("location_key") == F.col("__loc"), "left").join(
+    joined = summed.join(loc, F.col("location_key") == F.col("__loc"), "left").join(
         st, F.col("delivery_status_id") == F.col("__st"), "left"
     )
+    known = F.sum("__known")
     return joined.groupBy("order_region", "delivery_status_name").agg(
-        F.count(F.lit(1)).alias("orders"),
-        F.avg("shipping_days_variance").cast("double").alias("mean_variance"),
-        F.max("shipping_days_variance").cast("int").alias("max_variance"),
-        F.sum("days_for_shipment_scheduled").cast("bigint").alias("scheduled_days"),
+        F.sum("__orders").alias("orders"),
+        F.when(known > 0, F.sum("__variance").cast("double") / known).alias("mean_variance"),
+        F.max("__worst").cast("int").alias("max_variance"),
+        F.sum("__scheduled").cast("bigint").alias("scheduled_days"),
     )
 
 

@@ -50,3 +50,24 @@ def test_customer_conflicts_do_not_gather_a_frequent_customers_rows(spark):
     found = customer_attribute_conflicts(stg)
     assert "Join" not in plan_of(found)
     assert [tuple(r) for r in found.collect()] == [(1, "customer_city", 2, "y")]
+
+
+def test_delays_are_summed_before_they_meet_the_locations(spark):
+    facts = spark.createDataFrame([("a", "s", 1, 4), ("a", "s", None, 2), ("b", "s", 4, None), (None, None, None, None)],
+                                  "location_key string, delivery_status_id string, shipping_days_variance int, days_for_shipment_scheduled int")
+    places = spark.createDataFrame([("a", "East"), ("b", "East"), ("b", "West")], "location_id string, order_region string")
+    found = delay_by_region_status(facts, places, spark.createDataFrame([("s", "Late")], "delivery_status_id string, delivery_status_name string"))
+    assert plan_of(found).rindex("Aggregate") > plan_of(found).index("Join")
+    assert {tuple(r) for r in found.collect()} == {("East", "Late", 3, 2.5, 4, 6), ("West", "Late", 1, 4.0, 4, None), (None, None, 1, None, None, None)}
+
+
+def test_a_report_builds_only_the_tables_it_reads(spark, sf001, tmp_path):
+    shutil.copy(f"{sf001}/order_lines.parquet", tmp_path)
+    before = set(pipeline._BUILT)
+    jobs.approx_customers_by_market(spark, str(tmp_path))
+    assert set(pipeline._BUILT) == before
+    jobs.profit_by_discount_rate(spark, str(tmp_path))
+    (new,) = set(pipeline._BUILT) - before
+    assert set(pipeline._BUILT[new][1]) == {"core_order_items"}
+    jobs.delay_by_region_status(spark, str(tmp_path))
+    assert pipeline.pipeline.STAGING_TABLE not in pipeline._BUILT[new][1]
