@@ -450,8 +450,12 @@ def monthly_late_rate_trend(fct_ship: DataFrame, dim_date: DataFrame) -> DataFra
 
 
 def approx_customers_by_market(stg: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """Approximate distinct ordering customers per market (HyperLogLog++)."""
-    return stg.groupBy("market").agg(
+    """Approximate distinct ordering customers per market (HyperLogLog++).
+
+    Repeats don't change an estimate, so they are dropped first: the wide
+    estimator then takes each customer of a market once, not each item.
+    """
+    return stg.select("market", "order_customer_id").distinct().groupBy("market").agg(
         F.approx_count_distinct("order_customer_id", relative_error).cast("bigint").alias("customers")
     )
 

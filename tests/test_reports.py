@@ -6,6 +6,7 @@ from decimal import Decimal
 from supplystar.jobs import pipeline, reports as jobs
 from supplystar.plans.core import CUSTOMER_ATTRIBUTES
 from supplystar.plans.reports import (
+    approx_customers_by_market,
     customer_attribute_conflicts,
     delay_by_region_status,
     repeated_line_report,
@@ -71,3 +72,10 @@ def test_a_report_builds_only_the_tables_it_reads(spark, sf001, tmp_path):
     assert set(pipeline._BUILT[new][1]) == {"core_order_items"}
     jobs.delay_by_region_status(spark, str(tmp_path))
     assert pipeline.pipeline.STAGING_TABLE not in pipeline._BUILT[new][1]
+
+
+def test_the_estimate_takes_each_customer_of_a_market_once(spark):
+    rows = [("Europe", 1)] * 20 + [("Europe", 2), ("Europe", None), (None, 3), ("Africa", None)]
+    found = approx_customers_by_market(spark.createDataFrame(rows, "market string, order_customer_id bigint"))
+    assert plan_of(found).count("Aggregate") == 2
+    assert {tuple(r) for r in found.collect()} == {("Europe", 2), (None, 1), ("Africa", 0)}
