@@ -208,6 +208,7 @@ def parse_extract(lines: DataFrame, schema: T.StructType = STAGING_SCHEMA) -> tu
         F.array(*[F.array_position("__header", F.lit(f.name)) for f in schema.fields]).alias("__places"),
         F.filter(F.array(*[F.lit(f.name) for f in schema.fields]), lambda name: F.size(F.filter("__header", lambda h: h == name)) > 1)
         .alias("__repeated"),
+        F.concat_ws(",", *[F.when(~F.array_contains("__header", F.lit(f.name)), F.lit(f.name)) for f in schema.fields]).alias("__missing"),
     )
     body = records.where(F.col("source_line") > 1).select(
         "*", split_fields(F.col("record")).alias("__fields"), well_formed(F.col("record")).alias("__whole")
@@ -224,6 +225,7 @@ def parse_extract(lines: DataFrame, schema: T.StructType = STAGING_SCHEMA) -> tu
         "record",
         "__header",
         "__repeated",
+        "__missing",
         "__whole",
         fits.alias("__fits"),
         F.size("__header").alias("__n_header"),
@@ -234,16 +236,12 @@ def parse_extract(lines: DataFrame, schema: T.StructType = STAGING_SCHEMA) -> tu
         "*",
         F.struct(*[_convert(F.col(f"__raw.{f.name}"), f.dataType).alias(f.name) for f in schema.fields]).alias("__t"),
     )
-    missing = F.array_compact(
-        F.array(*[F.when(~F.array_contains(F.col("__header"), F.lit(f.name)), F.lit(f.name)) for f in schema.fields])
-    )
-    failed = F.array_compact(
-        F.array(
-            *[
-                F.when(F.col(f"__raw.{f.name}").isNotNull() & F.col(f"__t.{f.name}").isNull(), F.lit(f.name))
-                for f in schema.fields
-            ]
-        )
+    failed = F.concat_ws(
+        ",",
+        *[
+            F.when(F.col(f"__raw.{f.name}").isNotNull() & F.col(f"__t.{f.name}").isNull(), F.lit(f.name))
+            for f in schema.fields
+        ],
     )
     reason = (
         F.when(F.col("__header").isNull(), F.lit("no header"))
@@ -253,10 +251,12 @@ def parse_extract(lines: DataFrame, schema: T.StructType = STAGING_SCHEMA) -> tu
             F.format_string("expected %d fields, found %d", F.col("__n_header"), F.col("__n_fields")),
         )
         .when(F.size("__repeated") > 0, F.concat(F.lit("repeated column: "), F.array_join("__repeated", ",")))
-        .when(F.size(missing) > 0, F.concat(F.lit("missing column: "), F.array_join(missing, ",")))
-        .when(F.size(failed) > 0, F.concat(F.lit("bad value: "), F.array_join(failed, ",")))
+        .when(F.col("__missing") != "", F.concat(F.lit("missing column: "), F.col("__missing")))
+        .when(failed != "", F.concat(F.lit("bad value: "), failed))
     )
+    # only a quarantined record keeps its text beside its values
     checked = typed.select("source_file", "source_line", "record", reason.alias("reason"), "__t")
+    checked = checked.withColumn("record", F.when(F.col("reason").isNotNull(), F.col("record")))
     checked = checked.checkpoint()
     good = checked.where(F.col("reason").isNull()).select(
         *[F.col(f"__t.{f.name}").alias(f.name) for f in schema.fields],

@@ -5,6 +5,7 @@ import io
 
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.classic.dataframe import DataFrame
 
 from supplystar.plans.staging import STAGING_COLUMNS
 from supplystar.sources import extract
@@ -139,3 +140,13 @@ def test_odd_headers_and_open_quotes_concern_their_own_file_only(spark):
         ("repeated.csv", 2): "repeated column: market",
         ("open.csv", 3): "quotes don't match",
     }
+
+
+def test_only_quarantined_records_are_stored_with_their_text(spark, monkeypatch):
+    # made-up extract: one good record, one with a bad number
+    lines = [("f", 1, "order_item_id,market"), ("f", 2, "1,Europe"), ("f", 3, "x,Africa")]
+    stored, store = [], DataFrame.checkpoint
+    monkeypatch.setattr(DataFrame, "checkpoint", lambda df: stored.append(store(df)) or stored[-1])
+    schema = T.StructType([T.StructField("order_item_id", T.LongType()), T.StructField("market", T.StringType())])
+    extract.parse_extract(spark.createDataFrame(lines, "file_name string, line_number bigint, line string"), schema)
+    assert {(r.source_line, r.reason, r.record) for r in stored[-1].collect()} == {(2, None, None), (3, "bad value: order_item_id", "x,Africa")}
