@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from supplystar.llm.scratch import checkpointed
+from supplystar.llm.scratch import checkpointed, shuffles_removed
 
 
 def _smallest(edges: DataFrame) -> DataFrame:
@@ -43,8 +43,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )
         stars = checkpointed(stars)
         # done when each node has one edge and no node is both a root and below one
-        below = stars.groupBy("a").agg(F.count("*").alias("edges"))
-        if below.where("edges > 1").isEmpty() and stars.join(stars.select(F.col("b").alias("a")).distinct(), "a").isEmpty():
+        below = stars.groupBy("a").agg(F.count("*").alias("edges")).where("edges > 1")
+        with shuffles_removed(stars.sparkSession):
+            done = below.isEmpty() and stars.join(stars.select(F.col("b").alias("a")).distinct(), "a").isEmpty()
+        if done:
             break
     roots = stars.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct()
     return roots.unionByName(stars.select(F.col("a").alias("node"), F.col("b").alias("root")))

@@ -19,8 +19,7 @@ of finer buckets (two bands agreeing).
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
-from functools import reduce
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -109,19 +108,18 @@ def _confirmed(width: int, percent: int):
     return run
 
 
-def _members(nodes: DataFrame, turn: int, *columns: str) -> DataFrame:
-    """(n, bucket, *columns): each node in its buckets of one set."""
-    bands = F.col("bands")
-    keys = [
-        F.xxhash64(F.lit(i), bands[i], *([bands[(i + turn) % BANDS]] if turn else [])) for i in range(BANDS)
-    ]
-    return nodes.select("n", *columns, F.explode(F.array(*keys)).alias("bucket"))
+def _members(nodes: DataFrame, turns: Sequence[int], *columns: str) -> DataFrame:
+    """(n, turn, bucket, *columns): each node in its buckets of each set."""
+    bands = nodes.select("n", *columns, "bands", F.posexplode("bands").alias("i", "band"))
+    each = bands.withColumn("turn", F.explode(F.array(*map(F.lit, turns))))
+    neighbour = F.col("bands")[(F.col("i") + F.col("turn")) % BANDS]
+    return each.select("n", "turn", *columns, F.xxhash64("turn", "i", "band", neighbour).alias("bucket"))
 
 
 def _still_apart(nodes: DataFrame, roots: DataFrame) -> DataFrame:
     """The nodes that share a bucket with another component, with ``others``: how many nodes they meet there."""
     rooted = nodes.join(roots.withColumnRenamed("node", "n"), "n", "left").withColumn("root", F.coalesce("root", "n"))
-    members = _members(rooted, 0, "root")
+    members = _members(rooted, (0,), "root")
     mixed = members.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("size"))
     met = members.join(mixed.where("low != high"), "bucket").groupBy("n").agg(F.sum("size").alias("others"))
     return checkpointed(nodes.select("n", "bands").join(met, "n"))
@@ -129,18 +127,18 @@ def _still_apart(nodes: DataFrame, roots: DataFrame) -> DataFrame:
 
 def _central_edges(nodes: DataFrame) -> DataFrame:
     """(a, b): each bucket's most central node and its other members, without repeats."""
-    members = _members(nodes, 0, "others")
+    members = _members(nodes, (0,), "others")
     hubs = members.groupBy("bucket").agg(F.max(F.struct("others", "n")).alias("hub")).select("bucket", F.col("hub.n").alias("a"))
     return members.join(hubs, "bucket").where("n != a").select("a", F.col("n").alias("b")).distinct()
 
 
-def _star_edges(nodes: DataFrame, turn: int) -> DataFrame:
-    """(a, b): each bucket's hub and its other members, without repeats."""
-    members = _members(nodes, turn)
-    flip = F.lit(_FLIPS[turn])
+def _star_edges(nodes: DataFrame, turns: Sequence[int]) -> DataFrame:
+    """(a, b): the hub of each bucket of these sets and its other members, without repeats."""
+    members = _members(nodes, turns)
+    flip = F.array(*map(F.lit, _FLIPS[: max(turns) + 1]))[F.col("turn")]
     hubs = (
         members.groupBy("bucket")
-        .agg(F.min(F.col("n").bitwiseXOR(flip)).alias("hub"), F.count("*").alias("size"))
+        .agg(F.min(F.col("n").bitwiseXOR(flip)).alias("hub"), F.max("turn").alias("turn"), F.count("*").alias("size"))
         .where("size > 1")
         .select("bucket", F.col("hub").bitwiseXOR(flip).alias("a"))
     )
@@ -205,11 +203,10 @@ def near_duplicates(
     roots = None
     for turns in ROUNDS:
         if roots is None:
-            edges = reduce(DataFrame.unionByName, [_star_edges(nodes, turn) for turn in turns])
+            edges = _star_edges(nodes, turns)
         else:
             apart = _still_apart(nodes, roots)
-            edges = reduce(DataFrame.unionByName, [_central_edges(apart), *[_star_edges(apart, turn) for turn in turns]])
-            edges = _apart(edges.distinct(), roots)
+            edges = _apart(_central_edges(apart).unionByName(_star_edges(apart, turns)).distinct(), roots)
         alike = checkpointed(_with_both(edges, nodes, "bits").mapInArrow(_alike, "a bigint, b bigint"))
         links = _with_both(alike, texts, "text").mapInArrow(_confirmed(words, percent), "a bigint, b bigint")
         if roots is not None:
@@ -221,7 +218,7 @@ def near_duplicates(
 
 def _texts_of(rows: DataFrame, nodes: DataFrame) -> DataFrame:
     """The text of each node that shares a bucket with another."""
-    first = _star_edges(nodes, 0)
+    first = _star_edges(nodes, (0,))
     needed = first.select(F.col("a").alias("n")).union(first.select("b")).distinct()
     keys = nodes.select("n", "key.k1", "key.k2").join(needed, "n")
     found = rows.select("k1", "k2", "text").join(keys, ["k1", "k2"])
