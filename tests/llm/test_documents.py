@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -159,6 +160,21 @@ def test_rare_words_are_contexts_of_their_own(spark):
     assert scores[len(texts)] > scores[len(texts) + 1] + 1
 
 
+def test_language_model_keeps_few_bytes_for_each_token(spark):
+    """Made-up words, most of whose pairs are seen once: the case with the most to store."""
+    random = np.random.default_rng(5)
+    texts = [" ".join(f"w{i}" for i in random.integers(0, 20000, 400)) for _ in range(250)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    folder = Path(spark.conf.get("spark.checkpoint.dir").removeprefix("file:"))
+
+    def stored() -> int:
+        return sum(f.stat().st_size for f in folder.rglob("*") if f.is_file())
+
+    before = stored()
+    score_texts(docs, held_out=F.lit(False))
+    assert stored() - before < 20 * 250 * 401
+
+
 def test_tables_follow_the_seating_rule():
     random = np.random.default_rng(0)
     customers, base = np.full(4000, 60), np.full(4000, 0.3)
